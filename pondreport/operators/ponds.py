@@ -37,6 +37,40 @@ def with_harvest_flags(log: DataFrame) -> DataFrame:
     return log.withColumns({"effective_type": effective_harvest_type(), "partial": mentions_partial()})
 
 
+def pond_state_partials(log: DataFrame) -> DataFrame:
+    """Per pond key: the latest dated record as a (ts, row_no, effective_type)
+    struct (null when the pond has no dated row yet) and the partial flag.
+
+    Both parts merge with max and logical or, so states built from any split
+    of the log combine into the same result, and merging a batch twice
+    changes nothing.  That makes this the state of the streaming and upsert
+    forms of the snapshot.
+    """
+    rows = with_harvest_flags(log)
+    latest = F.max(F.when(F.col("ts").isNotNull(), F.struct("ts", "row_no", "effective_type")))
+    return rows.groupBy(*POND_KEY).agg(latest.alias("latest"), F.bool_or("partial").alias("has_partial"))
+
+
+def merge_pond_states(*states: DataFrame) -> DataFrame:
+    """Combine pond states (as from :func:`pond_state_partials`) key by key."""
+    union = states[0]
+    for other in states[1:]:
+        union = union.unionByName(other)
+    return union.groupBy(*POND_KEY).agg(F.max("latest").alias("latest"), F.bool_or("has_partial").alias("has_partial"))
+
+
+def status_from_state(state: DataFrame) -> DataFrame:
+    """Pond status rows from pond states; ponds without a dated record are left out."""
+    return state.where(F.col("latest").isNotNull()).select(
+        *POND_KEY,
+        F.col("latest.row_no").alias("latest_row_no"),
+        F.col("latest.ts").alias("latest_ts"),
+        F.col("latest.effective_type").alias("effective_type"),
+        F.col("has_partial"),
+        classify_status("latest.effective_type", "has_partial").alias("status"),
+    )
+
+
 def pond_status(log: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Current status of every pond with at least one dated visible row.
 
@@ -46,19 +80,9 @@ def pond_status(log: DataFrame, as_of: dt.date | str | Column | None = None) ->
     or not.  With ``as_of``, dated rows after that day are ignored for both;
     undated rows always count toward partial history.
     """
-    rows = with_harvest_flags(log)
     if as_of is not None:
-        rows = rows.where(F.col("ts").isNull() | (F.col("ts") < _end_of_day(as_of)))
-    latest = F.max(F.when(F.col("ts").isNotNull(), F.struct("ts", "row_no", "effective_type")))
-    agg = rows.groupBy(*POND_KEY).agg(latest.alias("_latest"), F.bool_or("partial").alias("has_partial"))
-    return agg.where(F.col("_latest").isNotNull()).select(
-        *POND_KEY,
-        F.col("_latest.row_no").alias("latest_row_no"),
-        F.col("_latest.ts").alias("latest_ts"),
-        F.col("_latest.effective_type").alias("effective_type"),
-        F.col("has_partial"),
-        classify_status("_latest.effective_type", "has_partial").alias("status"),
-    )
+        log = log.where(F.col("ts").isNull() | (F.col("ts") < _end_of_day(as_of)))
+    return status_from_state(pond_state_partials(log))
 
 
 def latest_pond_record(log: DataFrame, columns: list[str]) -> DataFrame:

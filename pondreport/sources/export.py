@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from pondreport.sources.files import _fs
 
 # CSV options that reproduce minimal quoting with doubled quotes and keep cells as they are.
 CSV_OPTIONS = {
@@ -17,12 +19,6 @@ CSV_OPTIONS = {
 }
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def write_text_file(lines: DataFrame, folder: str, file_name: str) -> str:
     """Write ``line`` values ordered by ``line_no`` as one text file ``folder/file_name``.
 
