@@ -25,19 +25,18 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 QUANTITY_TYPE = T.DecimalType(28, 6)
 
 
-def _make_ts(parts: Column, year: int, month: int, day: int) -> Column:
-    """Build a zone-free timestamp from split date parts; impossible dates give null."""
-
-    def part(i: int) -> Column:
-        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
-
-    return F.try_make_timestamp_ntz(part(year), part(month), part(day), part(3), part(4), part(5))
+US_TO_ISO = (r"^(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2")
 
 
 def _parse_two_formats(c: Column, iso_pattern: str, us_pattern: str) -> Column:
-    iso = _make_ts(F.split(c, "[- :]"), 0, 1, 2)
-    us = _make_ts(F.split(c, "[/ :]"), 2, 0, 1)
-    return F.when(c.rlike(iso_pattern), iso).when(c.rlike(us_pattern), us).cast(T.TimestampNTZType())
+    """Check the exact shape with a regex, rewrite M/d/yyyy as yyyy-M-d, then cast.
+
+    Spark's text-to-``timestamp_ntz`` cast accepts one- or two-digit fields and
+    rejects impossible dates; ``try_cast`` turns a rejection into null.  The
+    cast involves no time zone, so daylight-saving gaps cannot shift a value.
+    """
+    iso = F.when(c.rlike(iso_pattern), c).when(c.rlike(us_pattern), F.regexp_replace(c, *US_TO_ISO))
+    return iso.try_cast(T.TimestampNTZType())
 
 
 def parse_sheet_timestamp(c: Column | str) -> Column:

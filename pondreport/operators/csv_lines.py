@@ -41,6 +41,47 @@ def item_cell(item: str) -> Column:
     return F.coalesce(F.element_at("qty_by_item", F.lit(item)), F.lit(0).cast("decimal(38,6)"))
 
 
+def _farm_cells(item_labels: list[tuple[str, str]]) -> Column:
+    cells = [csv_cell(F.col("customer")), csv_cell(F.col("farm"))]
+    cells += [plain_number(item_cell(item)) for item, _ in item_labels] + [plain_number(F.col("total"))]
+    return F.concat_ws(",", *cells)
+
+
+def _header(item_labels: list[tuple[str, str]]) -> str:
+    labels = [label for _, label in item_labels]
+    return ",".join(csv_cell_text(h) for h in ["Customer Name", "Farm Name with Code", *labels, "Total"])
+
+
+def _title(start: dt.date, end: dt.date) -> str:
+    return f"Selected Date Range,{start.isoformat()} to {end.isoformat()}"
+
+
+def ordered_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start: dt.date, end: dt.date) -> DataFrame:
+    """Export lines with sort keys (section, kind, customer, farm) instead of numbers.
+
+    Sorting by the keys gives the file's line order; this is all a file
+    writer needs, so no numbering pass is spent on it.
+    """
+    spark = rows.sparkSession
+    key = "section int, kind int, customer string, farm string, line string"
+    farm_lines = rows.select(
+        F.col("zone_pos").cast("int").alias("section"), F.lit(2).alias("kind"), "customer", "farm", _farm_cells(item_labels).alias("line")
+    )
+    zones = rows.select("zone", "zone_pos").distinct()
+    zone_lines = zones.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("kind"), csv_cell(F.col("zone")).alias("line")),
+                F.struct(F.lit(1).alias("kind"), F.lit(_header(item_labels)).alias("line")),
+                F.struct(F.lit(3).alias("kind"), F.lit("").alias("line")),
+            )
+        ).alias("l"),
+        F.col("zone_pos").cast("int").alias("section"),
+    ).select("section", "l.kind", F.lit("").alias("customer"), F.lit("").alias("farm"), "l.line")
+    title = spark.createDataFrame([(0, 0, "", "", _title(start, end)), (0, 1, "", "", "")], key)
+    return title.where(rows.exists()).unionByName(zone_lines).unionByName(farm_lines)
+
+
 def sectioned_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start: dt.date, end: dt.date) -> DataFrame:
     """Numbered lines of the export from the farm rows of a report run
     (zone, zone_pos, customer, farm, qty_by_item, total).
@@ -49,30 +90,24 @@ def sectioned_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start:
     name, so labels that differ only in case stay distinct.
     """
     spark = rows.sparkSession
-    labels = [label for _, label in item_labels]
-    cells = [csv_cell(F.col("customer")), csv_cell(F.col("farm"))]
-    cells += [plain_number(item_cell(item)) for item, _ in item_labels] + [plain_number(F.col("total"))]
-    farm_lines = rows.select("zone_pos", "customer", "farm", F.concat_ws(",", *cells).alias("line"))
+    farm_lines = rows.select("zone_pos", "customer", "farm", _farm_cells(item_labels).alias("line"))
     numbered = number_rows(farm_lines, ["zone_pos", "customer", "farm"], "_g")
     farm_out = numbered.select((F.col("_g") + 3 * F.col("zone_pos") + 1).alias("line_no"), "line")
 
     per_zone = rows.groupBy("zone", "zone_pos").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.orderBy("zone_pos").rowsBetween(Window.unboundedPreceding, 0)
     per_zone = per_zone.withColumn("_cum", F.sum("_n").over(upto))
-    header = ",".join(csv_cell_text(h) for h in ["Customer Name", "Farm Name with Code", *labels, "Total"])
     name_line = 3 * F.col("zone_pos") + F.col("_cum") - F.col("_n")
     zone_out = per_zone.select(
         F.explode(
             F.array(
                 F.struct(name_line.alias("line_no"), csv_cell(F.col("zone")).alias("line")),
-                F.struct((name_line + 1).alias("line_no"), F.lit(header).alias("line")),
+                F.struct((name_line + 1).alias("line_no"), F.lit(_header(item_labels)).alias("line")),
                 F.struct((3 * F.col("zone_pos") + 2 + F.col("_cum")).alias("line_no"), F.lit("").alias("line")),
             )
         ).alias("l")
     ).select("l.line_no", "l.line")
-    title = spark.createDataFrame(
-        [(1, f"Selected Date Range,{start.isoformat()} to {end.isoformat()}"), (2, "")], "line_no long, line string"
-    )
+    title = spark.createDataFrame([(1, _title(start, end)), (2, "")], "line_no long, line string")
     lines = title.where(rows.exists()).unionByName(zone_out).unionByName(farm_out)
     return lines.select(F.col("line_no").cast("long"), "line")
 

@@ -110,16 +110,30 @@ def probiotic_sales_in_range(
     )
 
 
-def quantity_by_code_item(lines: DataFrame, trim_items: bool = False) -> DataFrame:
-    """Summed quantity per raw customer code and raw item description.
+def code_item_sums(lines: DataFrame) -> DataFrame:
+    """Per raw customer code and raw description: quantity, lines and first sheet row.
 
-    Keys are compared exactly as text, so ' C1' and 'C1' are different groups
-    and '' is a group.  With ``trim_items`` descriptions are stripped first.
-    Partial aggregation keeps a code that holds a large share of lines cheap.
+    This one pass over the in-range lines feeds both the report cells and the
+    item column order.  Keys are compared exactly as text, so ' C1' and 'C1'
+    are different groups and '' is a group.  Partial aggregation keeps a code
+    that holds a large share of lines cheap.
     """
-    desc = strip("item_description") if trim_items else F.col("item_description")
-    return lines.groupBy("customer_code", desc.alias("item_description")).agg(
-        F.sum("quantity_value").alias("quantity"), F.count(F.lit(1)).alias("n_lines")
+    return lines.groupBy("customer_code", "item_description").agg(
+        F.sum("quantity_value").alias("quantity"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("row_no").alias("first_row_no"),
+    )
+
+
+def quantity_by_code_item(sums: DataFrame, trim_items: bool = False) -> DataFrame:
+    """Summed quantity per raw customer code and item description, from :func:`code_item_sums`.
+
+    With ``trim_items`` descriptions are stripped before grouping.
+    """
+    if not trim_items:
+        return sums.select("customer_code", "item_description", "quantity", "n_lines")
+    return sums.groupBy("customer_code", strip("item_description").alias("item_description")).agg(
+        F.sum("quantity").alias("quantity"), F.sum("n_lines").cast("long").alias("n_lines")
     )
 
 
@@ -129,13 +143,13 @@ def safe_label(item: Column, item_pos: Column) -> Column:
     return F.when(collides, F.concat(item, F.lit("_"), item_pos.cast("string"))).otherwise(item)
 
 
-def item_columns(lines: DataFrame) -> DataFrame:
+def item_columns(sums: DataFrame) -> DataFrame:
     """Distinct stripped descriptions, numbered in order of their first sheet row.
 
-    The numbering window runs over the aggregated item list (one row per
-    item), never over sales lines.
+    Built from :func:`code_item_sums`; the numbering window runs over the
+    aggregated item list (one row per item), never over sales lines.
     """
-    first = lines.groupBy(F.col("item")).agg(F.min("row_no").alias("first_row_no"))
+    first = sums.groupBy(strip("item_description").alias("item")).agg(F.min("first_row_no").alias("first_row_no"))
     pos = F.row_number().over(Window.orderBy("first_row_no")).cast("int")
     numbered = first.withColumn("item_pos", pos)
     return numbered.select("item_pos", "item", safe_label(F.col("item"), F.col("item_pos")).alias("label"), "first_row_no")

@@ -13,7 +13,7 @@ from pondreport.functions import strip as strip_col
 
 from pondreport.operators import checks, csv_lines, report, sales
 from pondreport.plans.inputs import SheetInputs, load
-from pondreport.session import fresh_run_dir
+from pondreport.session import fresh_run_dir, materialize
 from pondreport.sources import export
 
 LONG_SCHEMA = "zone string, zone_pos int, customer string, farm string, item_pos int, item string, quantity double, total double"
@@ -60,13 +60,23 @@ class ZoneReport:
         """In-range probiotic sales lines."""
         return sales.probiotic_sales_in_range(self.inputs.sales, self.start, self.end, self.prefix, self.whole_end_day)
 
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Per (code, description) sums of the in-range lines, computed once per run."""
+        return materialize(sales.code_item_sums(self.lines))
+
     @cached_property
     def quantities(self) -> DataFrame:
-        return sales.quantity_by_code_item(self.lines, self.trim_items)
+        return sales.quantity_by_code_item(self.sums, self.trim_items)
 
     @cached_property
     def items(self) -> DataFrame:
-        return sales.item_columns(self.lines)
+        return sales.item_columns(self.sums)
+
+    @cached_property
+    def running(self) -> DataFrame:
+        """Running farms with zone and code, computed once per run."""
+        return materialize(self.inputs.running)
 
     @cached_property
     def item_labels(self) -> list[tuple[str, str]]:
@@ -83,13 +93,13 @@ class ZoneReport:
 
     @cached_property
     def farms(self) -> DataFrame:
-        return report.reported_farms(self.inputs.running, self.zones)
+        return report.reported_farms(self.running, self.zones)
 
     @cached_property
     def rows(self) -> DataFrame:
         """One row per reported farm with its code's item map and total; empty without items."""
         per_code = report.code_quantities(self.quantities)
-        return report.farm_rows(self.farms, per_code).where(self.items.exists())
+        return materialize(report.farm_rows(self.farms, per_code).where(self.items.exists()))
 
     def long(self) -> DataFrame:
         if self.empty:
@@ -114,12 +124,18 @@ class ZoneReport:
     def export_file_name(self) -> str:
         return f"zone_sales_{self.start.isoformat()}_to_{self.end.isoformat()}.csv"
 
-    def write_csv(self, folder: str) -> str | None:
-        """Write the sectioned CSV as ``folder/zone_sales_<start>_to_<end>.csv``; nothing when empty."""
+    def write_csv(self, folder: str, numbered_lines: DataFrame | None = None) -> str | None:
+        """Write the sectioned CSV as ``folder/zone_sales_<start>_to_<end>.csv``; nothing when empty.
+
+        Already numbered lines are reused when given; otherwise the lines are
+        only sorted by section, never numbered.
+        """
         if self.empty or not self.item_labels:
             return None
-        lines = self.csv_lines()
-        return export.write_text_file(lines, folder, self.export_file_name())
+        if numbered_lines is not None:
+            return export.write_text_file(numbered_lines, folder, self.export_file_name())
+        lines = csv_lines.ordered_lines(self.rows, self.item_labels, self.start, self.end)
+        return export.write_text_file(lines, folder, self.export_file_name(), ["section", "kind", "customer", "farm"])
 
     def write_zone_csv(self, path: str) -> None:
         """Each zone's table as its own CSV folder (``zone=<name>``); nothing when empty."""
@@ -152,8 +168,9 @@ def zone_sales_report_wide(spark: SparkSession, data_dir: str, **params) -> Data
 def sectioned_csv_export(spark: SparkSession, data_dir: str, export_dir: str | None = None, **params) -> DataFrame:
     """The numbered lines of the downloadable CSV; also writes them as one file named with both dates."""
     run = build_report(spark, data_dir, **params)
-    run.write_csv(export_dir or fresh_run_dir(spark, "exports"))
-    return run.csv_lines()
+    lines = run.csv_lines()
+    run.write_csv(export_dir or fresh_run_dir(spark, "exports"), lines)
+    return lines
 
 
 def zone_csv_export(spark: SparkSession, data_dir: str, export_dir: str | None = None, **params) -> DataFrame:

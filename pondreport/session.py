@@ -70,3 +70,15 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small, dimension-sized intermediates (running farms, per-code
+    sums, report rows) that several outputs of one run read: they are then
+    computed once, and a lost executor cannot force the upstream scans of
+    the fact tables to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
