@@ -130,16 +130,20 @@ class ZoneReport:
         Already numbered lines are reused when given; otherwise the lines are
         only sorted by section, never numbered.
         """
-        if self.empty or not self.item_labels:
+        if self.is_empty():
             return None
         if numbered_lines is not None:
             return export.write_text_file(numbered_lines, folder, self.export_file_name())
         lines = csv_lines.ordered_lines(self.rows, self.item_labels, self.start, self.end)
         return export.write_text_file(lines, folder, self.export_file_name(), ["section", "kind", "customer", "farm"])
 
+    def is_empty(self) -> bool:
+        """True when the report has no rows (no sales, no running farm, no matching sale or no zone)."""
+        return self.empty or not self.item_labels or self.rows.isEmpty()
+
     def write_zone_csv(self, path: str) -> None:
         """Each zone's table as its own CSV folder (``zone=<name>``); nothing when empty."""
-        if self.empty or not self.item_labels:
+        if self.is_empty():
             return
         export.write_zone_csv(csv_lines.zone_table_rows(self.rows, self.item_labels), path)
 
