@@ -251,3 +251,27 @@ def zone_report_period_comparison(
         "zone", "customer", "farm", ta.cast("double").alias("total_a"), tb.cast("double").alias("total_b"),
         (tb - ta).cast("double").alias("change"),
     )
+
+
+def unmatched_probiotic_sales(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """In-range probiotic sales that no running farm shows, per raw customer code, with the reason.
+
+    'blank_code' for '', 'farm_not_running' when a listed farm carries the
+    code but does not run, else 'unknown_code' (padding or another spelling
+    makes a code unknown).
+    """
+    run = build_report(spark, data_dir, **params)
+    if run.empty:
+        return spark.createDataFrame([], "customer_code string, reason string, n_lines bigint, quantity decimal(38,6)")
+    per_code = run.sums.groupBy("customer_code").agg(
+        F.sum("n_lines").cast("long").alias("n_lines"), F.sum("quantity").cast("decimal(38,6)").alias("quantity")
+    )
+    running_codes = run.running.where(F.col("customer_code") != "").select("customer_code").distinct()
+    listed_codes = run.inputs.dimension.where(F.col("customer_code") != "").select("customer_code").distinct().withColumn("_listed", F.lit(True))
+    lost = per_code.join(running_codes, "customer_code", "left_anti").join(listed_codes, "customer_code", "left")
+    reason = (
+        F.when(F.col("customer_code") == "", F.lit("blank_code"))
+        .when(F.col("_listed"), F.lit("farm_not_running"))
+        .otherwise(F.lit("unknown_code"))
+    )
+    return lost.select("customer_code", reason.alias("reason"), "n_lines", "quantity")

@@ -132,4 +132,25 @@ farm_totals AS (
                      WHERE q.customer_code = f.customer_code AND f.customer_code <> ''
                        AND q.item_description IN (SELECT item FROM items)), 0) AS total
     FROM reported f WHERE EXISTS (SELECT 1 FROM items)
+),
+months AS (
+    SELECT CAST(m AS DATE) AS month
+    FROM (SELECT range AS m FROM range((SELECT date_trunc('month', min(ts)) FROM log_vis),
+                                       (SELECT date_trunc('month', max(ts)) FROM log_vis) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))
+),
+as_of_state AS (
+    SELECT m.month, l.customer, l.farm, l.pond,
+           arg_max(l.effective_type, (l.ts, l.row_no)) FILTER (WHERE l.ts IS NOT NULL) AS effective_type,
+           bool_or(l.partial) AS has_partial
+    FROM months m JOIN log_vis l
+      ON l.ts IS NULL OR l.ts < CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMP)
+    GROUP BY m.month, l.customer, l.farm, l.pond
+    HAVING count(l.ts) > 0
+),
+as_of_status AS (
+    SELECT month, customer, farm, pond,
+           CASE WHEN effective_type LIKE '%full%' THEN 'Full H'
+                WHEN effective_type LIKE '%partial%' OR has_partial THEN 'Partial H'
+                ELSE 'Running' END AS status
+    FROM as_of_state
 )
