@@ -12,6 +12,16 @@ log_all AS (
            coalesce(nullif(harvest_type, 'nan'), '') AS harvest_type,
            coalesce(nullif(harvest_type_2, 'nan'), '') AS harvest_type_2,
            coalesce(nullif(technician, 'nan'), '') AS technician,
+           coalesce(nullif(doc, 'nan'), '') AS doc,
+           coalesce(nullif(density, 'nan'), '') AS density,
+           coalesce(nullif(abw, 'nan'), '') AS abw,
+           coalesce(nullif(feed_per_day, 'nan'), '') AS feed_per_day,
+           coalesce(nullif(water_color, 'nan'), '') AS water_color,
+           coalesce(nullif(remark, 'nan'), '') AS remark,
+           coalesce(nullif(harvest_date, 'nan'), '') AS harvest_date,
+           coalesce(nullif(harvest_kg, 'nan'), '') AS harvest_kg,
+           coalesce(nullif(harvest_date_2, 'nan'), '') AS harvest_date_2,
+           coalesce(nullif(harvest_kg_2, 'nan'), '') AS harvest_kg_2,
            coalesce(nullif(deleted, 'nan'), '') AS deleted,
            coalesce(nullif(harvest_status, 'nan'), '') AS harvest_status
     FROM pond_log
