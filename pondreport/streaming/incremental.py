@@ -48,9 +48,10 @@ class IncrementalLoad:
         mark = self.high_water_mark(spark, batch_id)
         new = raw.where(F.col("row_no") > mark)
         conformed = conform(new)
-        self.data.write(conformed, batch_id)
+        self.data.write(conformed, batch_id, replace=True)
         if quarantine is not None:
-            self.quarantine.write(quarantine(self.data.read(spark).where(F.col("batch_id") == batch_id).drop("batch_id")), batch_id)
+            written = spark.read.parquet(self.data.folder(batch_id))
+            self.quarantine.write(quarantine(written), batch_id, replace=True)
         summary = raw.agg(F.coalesce(F.max("row_no"), F.lit(mark)).alias("max_row_no"), F.count(F.lit(1)).alias("n_rows"))
         summary = summary.select(F.greatest("max_row_no", F.lit(mark)).alias("max_row_no"), "n_rows")
         self.progress.write(summary, batch_id)
