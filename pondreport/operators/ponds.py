@@ -135,16 +135,33 @@ def row_statuses(log: DataFrame) -> DataFrame:
     )
 
 
+CHUNK_KEY = POND_KEY + ["_day"]
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    """Add the observation day, the chunk inside which row order is resolved by a window."""
+    return rows.withColumn("_day", F.to_date("ts"))
+
+
 def pond_status_changes(log: DataFrame) -> DataFrame:
     """Rows of each pond where its status differs from the status after the previous row.
 
     The first dated row of each pond is always a change, with ``prev_status`` ''.
+    Order is resolved in two levels so that no task holds all rows of a busy
+    pond: a window over each (pond, day) finds the previous row inside the
+    day, and the status at the end of the pond's previous day (one row per
+    pond-day, windowed per pond) covers each day's first row.
     """
-    statuses = row_statuses(log)
-    order = Window.partitionBy(*POND_KEY).orderBy("ts", "row_no")
-    prev = F.coalesce(F.lag("status").over(order), F.lit(""))
+    statuses = _with_day(row_statuses(log))
+    in_day = Window.partitionBy(*CHUNK_KEY).orderBy("ts", "row_no")
+    statuses = statuses.withColumn("_prev_in_day", F.lag("status").over(in_day))
+    day_end = statuses.groupBy(*CHUNK_KEY).agg(F.max(F.struct("ts", "row_no", "status"))["status"].alias("_day_status"))
+    by_day = Window.partitionBy(*POND_KEY).orderBy("_day")
+    carried = day_end.select(*CHUNK_KEY, F.lag("_day_status").over(by_day).alias("_prev_day_status"))
+    joined = statuses.join(carried, CHUNK_KEY, "left")
+    prev = F.coalesce("_prev_in_day", "_prev_day_status", F.lit(""))
     return (
-        statuses.withColumn("prev_status", prev)
+        joined.withColumn("prev_status", prev)
         .where(F.col("status") != F.col("prev_status"))
         .select(*POND_KEY, "row_no", "ts", "prev_status", "status")
     )
@@ -153,18 +170,26 @@ def pond_status_changes(log: DataFrame) -> DataFrame:
 def pond_cycles(log: DataFrame) -> DataFrame:
     """Culture cycles of each pond: a row whose effective type says full ends its cycle.
 
-    ``cycle_no`` is one plus the number of full-harvest rows before the row,
-    a running count over the pond's (ts, row_no) order.
+    ``cycle_no`` is one plus the number of full-harvest rows before the row.
+    That running count is split in two levels: full rows of earlier days
+    (a prefix sum over one row per pond-day) plus full rows earlier the same
+    day (a window over one pond-day), so a busy pond is spread over tasks.
     """
-    rows = with_harvest_flags(log).where(F.col("ts").isNotNull())
-    rows = rows.withColumn("_ends", F.col("effective_type").contains("full"))
-    before = Window.partitionBy(*POND_KEY).orderBy("ts", "row_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("cycle_no", (F.coalesce(F.sum(F.col("_ends").cast("int")).over(before), F.lit(0)) + 1).cast("int"))
+    rows = _with_day(with_harvest_flags(log).where(F.col("ts").isNotNull()))
+    rows = rows.withColumn("_ends", F.col("effective_type").contains("full").cast("int"))
+    in_day = Window.partitionBy(*CHUNK_KEY).orderBy("ts", "row_no").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before_in_day", F.coalesce(F.sum("_ends").over(in_day), F.lit(0)))
+    per_day = rows.groupBy(*CHUNK_KEY).agg(F.sum("_ends").alias("_day_ends"))
+    earlier = Window.partitionBy(*POND_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(*CHUNK_KEY, F.coalesce(F.sum("_day_ends").over(earlier), F.lit(0)).alias("_before_day"))
+    rows = rows.join(per_day, CHUNK_KEY).withColumn(
+        "cycle_no", (F.col("_before_day") + F.col("_before_in_day") + 1).cast("int")
+    )
     return rows.groupBy(*POND_KEY, "cycle_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.max(F.struct("ts", "row_no", "_ends"))["_ends"].alias("ended_full"),
+        (F.max(F.struct("ts", "row_no", "_ends"))["_ends"] == 1).alias("ended_full"),
         F.bool_or("partial").alias("has_partial"),
     )
 

@@ -54,3 +54,5 @@ def test_pond_windows_are_partitioned(spark, sf001):
     arguments = re.findall(r"\(\d+\) Window\nInput[^\n]*\nArguments: ([^\n]*)", text)
     assert arguments
     assert all("windowspecdefinition(customer" in a for a in arguments)
+    # Row-level windows are split by day as well as by pond.
+    assert any("_day" in a and "row_no" in a for a in arguments)
