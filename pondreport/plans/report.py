@@ -275,3 +275,32 @@ def unmatched_probiotic_sales(spark: SparkSession, data_dir: str, **params) -> D
         .otherwise(F.lit("unknown_code"))
     )
     return lost.select("customer_code", reason.alias("reason"), "n_lines", "quantity")
+
+
+def zone_item_totals(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Per reported zone and item: the quantity shown across the zone's farms and how many bought it.
+
+    This is the column total the display leaves out.  Like the report, a
+    code shared by several farms counts once per farm.
+    """
+    run = build_report(spark, data_dir, **params)
+    long = run.long()
+    return long.groupBy("zone", "zone_pos", "item_pos", "item").agg(
+        F.sum("quantity").alias("quantity"), F.count_if(F.col("quantity") != 0).alias("n_buying_farms")
+    )
+
+
+def probiotic_use_per_open_pond(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Each reported farm's probiotic total divided by its ponds still in culture.
+
+    Ponds in culture are those not fully harvested; a running farm has at
+    least one, so the ratio is always defined.  It puts large and small farms
+    on one scale when comparing dosing.
+    """
+    run = build_report(spark, data_dir, **params)
+    if run.empty:
+        return spark.createDataFrame([], "zone string, customer string, farm string, total double, open_ponds bigint, quantity_per_open_pond double")
+    open_ponds = run.inputs.farm_summary.select("customer", "farm", (F.col("n_ponds") - F.col("n_full")).alias("open_ponds"))
+    rows = run.rows.select("zone", "customer", "farm", F.col("total").cast("double").alias("total"))
+    joined = rows.join(open_ponds, ["customer", "farm"])
+    return joined.select("zone", "customer", "farm", "total", "open_ponds", (F.col("total") / F.col("open_ponds")).alias("quantity_per_open_pond"))
