@@ -30,7 +30,11 @@ def py_quantity(text):
     s = text.strip().replace(",", "")
     if not DECIMAL_RE.fullmatch(s):
         return decimal.Decimal(0)
-    value = decimal.Decimal(s).quantize(decimal.Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP)
+    context = decimal.Context(prec=200, rounding=decimal.ROUND_HALF_UP, Emax=10**6, Emin=-(10**6))
+    try:
+        value = context.quantize(decimal.Decimal(s), decimal.Decimal("0.000001"))
+    except decimal.InvalidOperation:
+        return decimal.Decimal(0)
     return decimal.Decimal(0) if abs(value) >= decimal.Decimal(10) ** 22 else value
 
 
@@ -53,7 +57,7 @@ def py_timestamp(text):
 numbers = st.one_of(
     st.decimals(allow_nan=False, allow_infinity=False, places=8, min_value=-10**12, max_value=10**12).map(str),
     st.integers(-10**25, 10**25).map(str),
-    st.sampled_from(["n/a", "", " 7 ", "1,200", "5d", "inf", "nan", "1e3", "-2.5", "12 kg", ".5", "5.", "+4", "1.2345675"]),
+    st.sampled_from(["n/a", "", " 7 ", "1,200", "5d", "inf", "nan", "1e3", "-2.5", "12 kg", ".5", "5.", "+4", "1.2345675", "2.0000005", "-2.0000005"]),
     st.text(alphabet="0123456789.,eE+- kgd", max_size=8),
 )
 dates = st.one_of(
