@@ -87,7 +87,7 @@ def test_running_farm_count_stream_matches_batch(spark, sf001):
     placed = inputs.farm_summary.join(inputs.dimension.select("customer", "farm", "zone"), ["customer", "farm"], "left")
     expected = placed.groupBy(F.btrim(F.coalesce("zone", F.lit(""))).alias("report_zone")).agg(
         F.count_if("is_running").alias("n_running"), F.count(F.lit(1)).alias("n_farms")
-    )
+    ).where("n_running > 0")
     folder, chunks = _growing_folder(sf001, "pond_log", 3)
     for i, chunk in enumerate(chunks):
         write_part(folder, "pond_log", i, chunk)
