@@ -89,9 +89,12 @@ def test_running_farm_count_stream_matches_batch(spark, sf001):
         F.count_if("is_running").alias("n_running"), F.count(F.lit(1)).alias("n_farms")
     ).where("n_running > 0")
     folder, chunks = _growing_folder(sf001, "pond_log", 3)
-    for i, chunk in enumerate(chunks):
+    run_dir = tempfile.mkdtemp(prefix="stream-run-")
+    write_part(folder, "pond_log", 0, chunks[0])
+    jobs.running_farm_count_stream(spark, folder, run_dir=run_dir)
+    for i, chunk in enumerate(chunks[1:], start=1):
         write_part(folder, "pond_log", i, chunk)
-    got = jobs.running_farm_count_stream(spark, folder, max_files_per_trigger=1)
+    got = jobs.running_farm_count_stream(spark, folder, run_dir=run_dir, max_files_per_trigger=1)
     _same(got, expected)
 
 
