@@ -52,6 +52,12 @@ sales_c AS (
                 THEN try_strptime("date", ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y']) END AS ts
     FROM sales_details
 ),
+cust_ids AS (
+    SELECT *, CASE WHEN customer_id IS NULL OR isnan(customer_id) THEN ''
+                   WHEN customer_id = floor(customer_id) THEN CAST(CAST(customer_id AS HUGEINT) AS VARCHAR)
+                   ELSE CAST(customer_id AS VARCHAR) END AS customer_id_text
+    FROM customer_list
+),
 cust_c AS (
     SELECT row_no,
            coalesce(customer_name, '') AS customer,
@@ -59,17 +65,21 @@ cust_c AS (
            coalesce(zone, '') AS zone,
            CASE
                WHEN lower(trim(coalesce(customer_code, ''), __WS__)) NOT IN ('', 'nan') THEN trim(customer_code, __WS__)
-               WHEN customer_id IS NOT NULL AND NOT isnan(customer_id)
-                    AND lower(trim(CASE WHEN customer_id = floor(customer_id) THEN CAST(CAST(customer_id AS HUGEINT) AS VARCHAR) ELSE CAST(customer_id AS VARCHAR) END, __WS__)) NOT IN ('', 'nan')
-                   THEN CASE WHEN customer_id = floor(customer_id) THEN CAST(CAST(customer_id AS HUGEINT) AS VARCHAR) ELSE CAST(customer_id AS VARCHAR) END
+               WHEN lower(trim(customer_id_text, __WS__)) NOT IN ('', 'nan') THEN trim(customer_id_text, __WS__)
                WHEN lower(trim(coalesce(customer_code_with_code, ''), __WS__)) NOT IN ('', 'nan') THEN trim(customer_code_with_code, __WS__)
-               ELSE '' END AS customer_code
-    FROM customer_list
+               ELSE '' END AS customer_code,
+           CASE
+               WHEN lower(trim(coalesce(customer_code, ''), __WS__)) NOT IN ('', 'nan') THEN 'customer_code'
+               WHEN lower(trim(customer_id_text, __WS__)) NOT IN ('', 'nan') THEN 'customer_id'
+               WHEN lower(trim(coalesce(customer_code_with_code, ''), __WS__)) NOT IN ('', 'nan') THEN 'customer_code_with_code'
+               ELSE '' END AS code_source
+    FROM cust_ids
 ),
 dim AS (
     SELECT customer, farm,
            arg_min(zone, row_no) AS zone,
            arg_min(customer_code, row_no) AS customer_code,
+           arg_min(code_source, row_no) AS code_source,
            min(row_no) AS first_row_no,
            count(*) AS n_rows
     FROM cust_c GROUP BY customer, farm

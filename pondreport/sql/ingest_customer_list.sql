@@ -1 +1 @@
-SELECT row_no, customer, farm, zone, customer_code FROM cust_c
+SELECT row_no, customer, farm, zone, customer_code, code_source FROM cust_c
