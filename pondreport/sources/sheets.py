@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The pond log layout: the 29 columns of the entry sheet, in sheet order.
@@ -85,18 +85,13 @@ def _with_row_no(df: DataFrame, fmt: str) -> DataFrame:
     else:
         within = F.monotonically_increasing_id()
     path = F.col("_metadata.file_path")
-    # The high bits hold a hash-free file rank: file paths are ordered, and
-    # each file gets a 2^40-row range, so the composite keeps sheet order.
+    # The high bits hold the file's rank among the export's files (ordered by
+    # path, one row per file), each file gets a 2^40-row range, so the
+    # composite keeps sheet order.
     with_pos = df.select("*", path.alias("_file"), within.alias("_within"))
     files = with_pos.select("_file").distinct()
-    ranked = files.select("_file", F.dense_rank().over(_file_window()).alias("_file_rank"))
+    ranked = files.select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_file_rank"))
     out = with_pos.join(ranked, "_file").withColumn(
         "row_no", (F.col("_file_rank").cast("long") * F.lit(1 << 40) + F.col("_within") + 1).cast("long")
     )
     return out.drop("_file", "_within", "_file_rank")
-
-
-def _file_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_file")
