@@ -48,6 +48,11 @@ def drop_hidden_harvests(df: DataFrame, column: str = "harvest_status") -> DataF
     return df.where(F.upper(strip(null_to_blank(column))) != F.lit(HIDDEN_STATUS))
 
 
+def drop_undated(df: DataFrame) -> DataFrame:
+    """Rows whose date parsed; only these can be a pond's latest record."""
+    return df.where(F.col("ts").isNotNull())
+
+
 def conform_pond_log(raw: DataFrame, visible_only: bool = True) -> DataFrame:
     """The pond log in its layout, with text cells cleaned and ``ts`` parsed from ``date``.
 
@@ -129,6 +134,7 @@ __all__ = [
     "conform_sales",
     "drop_hidden_harvests",
     "drop_soft_deleted",
+    "drop_undated",
     "missing_customer_columns",
     "pad_missing_columns",
     "require_customer_columns",

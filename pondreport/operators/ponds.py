@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pondreport.operators.cleaning import drop_undated
 from pondreport.functions import (
     FULL_STATUS,
     PARTIAL_STATUS,
@@ -125,8 +126,7 @@ def row_statuses(log: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or(F.when(F.col("ts").isNull(), F.col("partial"))), F.lit(False)).alias("_undated_partial"),
         F.min(F.when(F.col("ts").isNotNull() & F.col("partial"), F.col("_pos"))).alias("_first_partial"),
     )
-    dated = rows.where(F.col("ts").isNotNull())
-    joined = dated.join(history, POND_KEY, "left")
+    joined = drop_undated(rows).join(history, POND_KEY, "left")
     has_partial = F.col("_undated_partial") | F.coalesce(F.col("_first_partial") <= F.col("_pos"), F.lit(False))
     return joined.select(
         *POND_KEY, "row_no", "ts", "effective_type",
@@ -175,7 +175,7 @@ def pond_cycles(log: DataFrame) -> DataFrame:
     (a prefix sum over one row per pond-day) plus full rows earlier the same
     day (a window over one pond-day), so a busy pond is spread over tasks.
     """
-    rows = _with_day(with_harvest_flags(log).where(F.col("ts").isNotNull()))
+    rows = _with_day(drop_undated(with_harvest_flags(log)))
     rows = rows.withColumn("_ends", F.col("effective_type").contains("full").cast("int"))
     in_day = Window.partitionBy(*CHUNK_KEY).orderBy("ts", "row_no").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before_in_day", F.coalesce(F.sum("_ends").over(in_day), F.lit(0)))

@@ -99,11 +99,21 @@ def range_filter(start: dt.date, end: dt.date, whole_end_day: bool = False) -> C
     return (F.col("ts") >= lo) & (F.col("ts") <= hi)
 
 
+def filter_item_prefix(sales: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Sales lines whose stripped, upper-cased item number starts with ``prefix``."""
+    return sales.where(is_probiotic(prefix))
+
+
+def filter_date_range(sales: DataFrame, start: dt.date, end: dt.date, whole_end_day: bool = False) -> DataFrame:
+    """Sales lines dated from ``start`` at midnight to ``end`` at midnight (or the whole end day)."""
+    return sales.where(range_filter(start, end, whole_end_day))
+
+
 def probiotic_sales_in_range(
     sales: DataFrame, start: dt.date, end: dt.date, prefix: str = DEFAULT_PREFIX, whole_end_day: bool = False
 ) -> DataFrame:
     """Probiotic lines dated inside the range; undated lines never qualify."""
-    lines = sales.where(is_probiotic(prefix) & range_filter(start, end, whole_end_day))
+    lines = filter_date_range(filter_item_prefix(sales, prefix), start, end, whole_end_day)
     return lines.select(
         "row_no", "ts", "item_no", "item_description", strip("item_description").alias("item"),
         "customer_code", "quantity_value",
