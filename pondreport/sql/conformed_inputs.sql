@@ -1,6 +1,6 @@
 -- Conformed views of the three sheets in DuckDB, shared by the reference queries.
 -- The white-space placeholder is replaced by the characters Python strips.
-WITH
+WITH RECURSIVE
 log_all AS (
     SELECT row_no,
            coalesce(nullif(customer, 'nan'), '') AS customer,
