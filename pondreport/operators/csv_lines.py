@@ -112,18 +112,29 @@ def sectioned_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start:
     return lines.select(F.col("line_no").cast("long"), "line")
 
 
-def zone_table_rows(rows: DataFrame, item_labels: list[tuple[str, str]]) -> DataFrame:
-    """Per-zone table rows as text cells (customer, farm, items, Total), with ``zone``.
+def unique_column_names(labels: list[str]) -> list[str]:
+    """Labels as column names that stay unique when compared ignoring case.
 
-    Numbers use the same plain notation as the sectioned export.  Columns are
-    positional: duplicate-in-case labels are made unique with ``_<pos>``.
+    A label equal, ignoring case, to an earlier one gets ``_<position>``
+    appended (positions start at 1), because Spark and most file formats
+    resolve column names without regard to case.
     """
-    seen: set[str] = set()
+    seen: set[str] = {"zone", "customer name", "farm name with code", "total"}
     names = []
-    for pos, (_, label) in enumerate(item_labels, start=1):
+    for pos, label in enumerate(labels, start=1):
         name = label if label.lower() not in seen else f"{label}_{pos}"
         seen.add(name.lower())
         names.append(name)
+    return names
+
+
+def zone_table_rows(rows: DataFrame, item_labels: list[tuple[str, str]]) -> DataFrame:
+    """Per-zone table rows as text cells (customer, farm, items, Total), with ``zone``.
+
+    Numbers use the same plain notation as the sectioned export.  Columns are
+    positional: duplicate-in-case labels are made unique with ``_<pos>``.
+    """
+    names = unique_column_names([label for _, label in item_labels])
     cells = [plain_number(item_cell(item)).alias(name) for (item, _), name in zip(item_labels, names)]
     return rows.select(
         "zone", F.col("customer").alias("Customer Name"), F.col("farm").alias("Farm Name with Code"),

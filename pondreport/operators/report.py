@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pondreport.functions import strip
+from pondreport.operators.csv_lines import unique_column_names
 from pondreport.operators.dimension import usable_zone
 from pondreport.operators.ponds import FARM_KEY
 
@@ -108,11 +109,13 @@ def zone_sales_report_long(rows: DataFrame, items: DataFrame) -> DataFrame:
 def zone_sales_report_wide(rows: DataFrame, item_labels: list[tuple[str, str]], numeric: bool = True) -> DataFrame:
     """The display form: one row per farm, one column per item label, then Total.
 
-    ``item_labels`` holds (item, label) pairs in item order; labels are unique
-    and never collide with the fixed columns.
+    ``item_labels`` holds (item, label) pairs in item order.  Labels never
+    collide with the fixed columns; a label equal to an earlier one ignoring
+    case gets ``_<item_pos>`` so that the columns can be resolved and written.
     """
+    names = unique_column_names([label for _, label in item_labels])
     cells = []
-    for item, label in item_labels:
+    for (item, _), label in zip(item_labels, names):
         v = F.coalesce(F.element_at("qty_by_item", F.lit(item)), F.lit(0).cast("decimal(38,6)"))
         cells.append((v.cast(QUANTITY_OUT) if numeric else v).alias(label))
     total = F.col("total").cast(QUANTITY_OUT) if numeric else F.col("total")

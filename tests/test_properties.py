@@ -151,3 +151,13 @@ def test_enrichment_never_adds_farms(spark, sf001):
 
     inputs = load(spark, sf001)
     assert inputs.running.count() == inputs.farm_summary.where("is_running").count()
+
+
+def test_wide_form_writes_with_case_duplicate_labels(spark, sf001):
+    run = report.build_report(spark, sf001)
+    wide = run.wide()
+    lowered = [c.lower() for c in wide.columns]
+    assert len(lowered) == len(set(lowered))
+    out = tempfile.mkdtemp(prefix="wide-")
+    wide.write.mode("overwrite").parquet(out + "/t")
+    assert spark.read.parquet(out + "/t").count() == wide.count()
