@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pondreport.operators import cleaning, ponds, quality
 from pondreport.session import fresh_run_dir
@@ -56,8 +57,8 @@ class IncrementalLoad:
         summary = summary.select(F.greatest("max_row_no", F.lit(mark)).alias("max_row_no"), "n_rows")
         self.progress.write(summary, batch_id)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        return self.data.read(spark).drop("batch_id")
+    def table(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        return self.data.read(spark, schema).drop("batch_id")
 
 
 def pond_log_incremental_append(
@@ -71,7 +72,7 @@ def pond_log_incremental_append(
         load.load_batch(df, batch_id, cleaning.conform_pond_log)
 
     run_available(raw.writeStream.foreachBatch(batch), f"{load.root}/checkpoint")
-    return load.table(spark).select(*POND_LOG_TARGET_COLUMNS)
+    return load.table(spark, cleaning.conform_pond_log(raw).schema).select(*POND_LOG_TARGET_COLUMNS)
 
 
 def sales_incremental_append(
@@ -87,7 +88,7 @@ def sales_incremental_append(
         load.load_batch(df, batch_id, cleaning.conform_sales, quality.sales_quarantine)
 
     run_available(raw.writeStream.foreachBatch(batch), f"{load.root}/checkpoint")
-    return load.table(spark).select(*SALES_TARGET_COLUMNS)
+    return load.table(spark, cleaning.conform_sales(raw).schema).select(*SALES_TARGET_COLUMNS)
 
 
 class PondStateTable:
@@ -126,8 +127,12 @@ class PondStateTable:
             merged = ponds.merge_pond_states(touched, incoming)
         self.changes.write(merged, batch_id)
 
+    STATUS_SCHEMA = "customer string, farm string, pond string, latest_row_no bigint, latest_ts timestamp_ntz, has_partial boolean, status string"
+
     def statuses(self, spark: SparkSession) -> DataFrame:
         state = self.current(spark)
+        if state is None:
+            return spark.createDataFrame([], self.STATUS_SCHEMA)
         return ponds.status_from_state(state).select(*ponds.POND_KEY, "latest_row_no", "latest_ts", "has_partial", "status")
 
 

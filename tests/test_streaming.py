@@ -139,3 +139,15 @@ def test_pond_state_merge_any_split_and_replay(spark, sf001):
     table.merge(parts[1], 1)
     table.merge(parts[0], 3)
     _same(table.statuses(spark), expected)
+
+
+def test_streams_over_empty_sheets_give_empty_results(spark):
+    from tests.fixtures import Sheets
+
+    sheets = Sheets()
+    sheets.log, sheets.sales = [], []
+    folder = sheets.write()
+    for job in (jobs.pond_status_stream, jobs.probiotic_quantity_stream, jobs.daily_item_sales_stream, jobs.late_log_rows_stream,
+                jobs.running_farm_count_stream, incremental.pond_log_incremental_append, incremental.sales_incremental_append,
+                incremental.pond_state_upsert):
+        assert job(spark, folder).count() == 0, job.__name__
