@@ -39,7 +39,8 @@ def repeated_rows(raw: DataFrame, shown: list[str], key: str = "row_no") -> Data
     """
     columns = [c for c in raw.columns if c != key]
     agg = raw.groupBy(*columns).agg(F.min(key).alias("first_row_no"), F.count(F.lit(1)).alias("n_rows"))
-    return agg.where(F.col("n_rows") >= 2).select("first_row_no", "n_rows", *shown)
+    cells = [F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in shown]
+    return agg.where(F.col("n_rows") >= 2).select("first_row_no", "n_rows", *cells)
 
 
 def key_spelling_variants(log: DataFrame, dimension: DataFrame) -> DataFrame:

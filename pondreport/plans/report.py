@@ -57,7 +57,10 @@ class ZoneReport:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """In-range probiotic sales lines."""
+        """In-range probiotic sales lines (none when the sheet has no lines)."""
+        if self.empty:
+            day = dt.date.min
+            return sales.probiotic_sales_in_range(self.inputs.sales, day, day, self.prefix).where(F.lit(False))
         return sales.probiotic_sales_in_range(self.inputs.sales, self.start, self.end, self.prefix, self.whole_end_day)
 
     @cached_property
@@ -231,6 +234,8 @@ def zone_report_period_comparison(
     inputs = load(spark, data_dir)
     checks.raise_for_missing_customer_columns(inputs.raw_customers)
     bounds = sales.SalesBounds.of(inputs.sales)
+    if bounds.n_lines == 0:
+        return spark.createDataFrame([], "zone string, customer string, farm string, total_a double, total_b double, change double")
     if bounds.n_dated == 0:
         raise ValueError("no valid dates found in the sales date column")
     mid = bounds.data_start + (bounds.data_end - bounds.data_start) / 2
