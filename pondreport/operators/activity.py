@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pondreport.functions import parse_saved_at, parse_sheet_timestamp, read_decimal, strip
 from pondreport.functions.parse import DECIMAL_PATTERN
-from pondreport.operators.ponds import FARM_KEY, POND_KEY
+from pondreport.operators.ponds import FARM_KEY, POND_KEY, rows_with_cycle
 from pondreport.operators.sales import is_probiotic
 
 SECONDS_PER_DAY = 86400.0
@@ -189,3 +189,35 @@ def farm_monthly_probiotic_quantity(sales: DataFrame, dimension: DataFrame, pref
     )
     farms = dimension.where(F.col("customer_code") != "").select(*FARM_KEY, "customer_code")
     return farms.join(per_code, "customer_code").select(*FARM_KEY, "month", "quantity", "n_lines", "n_items")
+
+
+def pond_feed_conversion(log: DataFrame) -> DataFrame:
+    """Feed given against kilograms harvested, per pond culture cycle.
+
+    Within a cycle the daily feed rate is the ``feed_per_day`` of the day's
+    last dated row (its leading number), and it holds until the next
+    observed day of the cycle; the last observed day counts once.  Harvested
+    kilograms are the readable kilograms of both harvest entries on the
+    cycle's rows.  ``fcr`` is feed over harvest, null without a harvest.
+    The day window runs over one row per observed day of a cycle.
+    """
+    rows = rows_with_cycle(log).withColumns({
+        "_feed": F.regexp_extract(F.regexp_replace(strip("feed_per_day"), ",", ""), r"^\d+(\.\d*)?", 0),
+        "_kg": F.coalesce(read_decimal("harvest_kg"), F.lit(0)) * (strip("harvest_type") != "").cast("int")
+        + F.coalesce(read_decimal("harvest_kg_2"), F.lit(0)) * (strip("harvest_type_2") != "").cast("int"),
+    })
+    cycle = [*POND_KEY, "cycle_no"]
+    per_day = rows.groupBy(*cycle, "_day").agg(
+        F.max(F.struct("ts", "row_no", F.nullif("_feed", F.lit("")).cast("double").alias("rate")))["rate"].alias("rate"),
+        F.sum("_kg").alias("kg"),
+    )
+    following = F.lead("_day").over(Window.partitionBy(*cycle).orderBy("_day"))
+    per_day = per_day.withColumn("days", F.coalesce(F.datediff(following, "_day"), F.lit(1)))
+    agg = per_day.groupBy(*cycle).agg(
+        F.min("_day").alias("start_date"),
+        F.max("_day").alias("end_date"),
+        F.sum(F.coalesce("rate", F.lit(0.0)) * F.col("days")).alias("feed_kg"),
+        F.sum("kg").cast("double").alias("harvest_kg"),
+    )
+    fcr = F.when(F.col("harvest_kg") > 0, F.col("feed_kg") / F.col("harvest_kg"))
+    return agg.select(*cycle, "start_date", "end_date", "feed_kg", "harvest_kg", fcr.alias("fcr"))

@@ -167,10 +167,9 @@ def pond_status_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def pond_cycles(log: DataFrame) -> DataFrame:
-    """Culture cycles of each pond: a row whose effective type says full ends its cycle.
+def rows_with_cycle(log: DataFrame) -> DataFrame:
+    """Dated visible rows with ``cycle_no``: one plus the full-harvest rows before the row.
 
-    ``cycle_no`` is one plus the number of full-harvest rows before the row.
     That running count is split in two levels: full rows of earlier days
     (a prefix sum over one row per pond-day) plus full rows earlier the same
     day (a window over one pond-day), so a busy pond is spread over tasks.
@@ -182,9 +181,14 @@ def pond_cycles(log: DataFrame) -> DataFrame:
     per_day = rows.groupBy(*CHUNK_KEY).agg(F.sum("_ends").alias("_day_ends"))
     earlier = Window.partitionBy(*POND_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.select(*CHUNK_KEY, F.coalesce(F.sum("_day_ends").over(earlier), F.lit(0)).alias("_before_day"))
-    rows = rows.join(per_day, CHUNK_KEY).withColumn(
+    return rows.join(per_day, CHUNK_KEY).withColumn(
         "cycle_no", (F.col("_before_day") + F.col("_before_in_day") + 1).cast("int")
     )
+
+
+def pond_cycles(log: DataFrame) -> DataFrame:
+    """Culture cycles of each pond: a row whose effective type says full ends its cycle."""
+    rows = rows_with_cycle(log)
     return rows.groupBy(*POND_KEY, "cycle_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),

@@ -66,3 +66,8 @@ def approx_active_ponds_per_month(spark: SparkSession, data_dir: str) -> DataFra
 def approx_entry_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of entry lag per month."""
     return approx.approx_entry_lag_quantiles(load(spark, data_dir).pond_log)
+
+
+def pond_feed_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed given against kilograms harvested, per pond culture cycle (feed conversion ratio)."""
+    return activity.pond_feed_conversion(load(spark, data_dir).pond_log)

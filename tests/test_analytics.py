@@ -179,3 +179,25 @@ def test_demand_forecast_beats_last_month(spark, sf001):
     backtest = models.demand_backtest(series)
     error = models.held_out_error(backtest, "quantity", "prediction", F.col("lag_1"))
     assert error.n > 100 and error.model_mae < error.baseline_mae
+
+
+def test_feed_conversion_by_hand(spark):
+    from pondreport.operators.activity import pond_feed_conversion
+    from pondreport.operators.cleaning import conform_pond_log
+
+    # Invented log: one pond, two cycles.  Cycle 1: feed 10/day from Jan 1 to Jan 4,
+    # 20/day from Jan 4 (two rows that day, the later one counts) to the full harvest
+    # on Jan 6 (counted once, 30/day), 500 kg harvested.  Cycle 2: one row, no harvest.
+    cols = ["row_no", "customer", "farm", "pond", "date", "feed_per_day", "harvest_type", "harvest_kg", "harvest_type_2", "harvest_kg_2"]
+    rows = [
+        (1, "C", "F", "1", "2024-01-01", "10", "", "", "", ""),
+        (2, "C", "F", "1", "2024-01-04", "15", "", "", "", ""),
+        (3, "C", "F", "1", "2024-01-04", "20", "partial", "100", "partial", "n/a"),
+        (4, "C", "F", "1", "2024-01-06", "30", "Full", "1,000", "", ""),
+        (5, "C", "F", "1", "2024-01-09", "5 kg", "", "", "", ""),
+        (6, "C", "F", "1", "bad", "99", "", "", "", ""),
+    ]
+    log = conform_pond_log(spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c == 'row_no' else 'string'}" for c in cols)))
+    got = {r["cycle_no"]: (r["feed_kg"], r["harvest_kg"], r["fcr"]) for r in pond_feed_conversion(log).collect()}
+    assert got[1] == (10 * 3 + 20 * 2 + 30 * 1, 1100.0, 100 / 1100)
+    assert got[2] == (5.0, 0.0, None)
