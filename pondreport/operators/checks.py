@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pondreport.operators import cleaning
-from pondreport.operators.sales import DEFAULT_PREFIX, _as_date, is_probiotic
+from pondreport.operators.sales import DEFAULT_PREFIX, as_date, is_probiotic
 
 
 def raise_for_missing_customer_columns(raw_customers: DataFrame) -> None:
@@ -35,8 +35,8 @@ def input_checks(
     n_missing = len(cleaning.missing_customer_columns(raw_customers))
     lo_default = sales.select(F.min("ts").cast("date")).scalar()
     hi_default = sales.select(F.max("ts").cast("date")).scalar()
-    lo = F.lit(_as_date(start)).cast("date") if start is not None else lo_default
-    hi = F.lit(_as_date(end)).cast("date") if end is not None else hi_default
+    lo = F.lit(as_date(start)).cast("date") if start is not None else lo_default
+    hi = F.lit(as_date(end)).cast("date") if end is not None else hi_default
     in_range = (F.col("ts") >= lo.cast("timestamp_ntz")) & (F.col("ts") <= hi.cast("timestamp_ntz"))
     n_running = farm_summary.select(F.count_if("is_running")).scalar()
     counts = sales.agg(

@@ -30,7 +30,7 @@ def date_bounds(sales: DataFrame) -> DataFrame:
     )
 
 
-def _as_date(value: dt.date | str | None) -> dt.date | None:
+def as_date(value: dt.date | str | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
@@ -54,8 +54,8 @@ class SalesBounds:
         """Default each bound to the data's own bound and reject reversed or outside ranges."""
         if self.n_dated == 0:
             raise ValueError("no valid dates found in the sales date column")
-        start_d = _as_date(start) or self.data_start
-        end_d = _as_date(end) or self.data_end
+        start_d = as_date(start) or self.data_start
+        end_d = as_date(end) or self.data_end
         if start_d > end_d:
             raise ValueError(f"start date {start_d} is after end date {end_d}")
         for name, value in (("start", start_d), ("end", end_d)):
@@ -72,8 +72,8 @@ def report_date_range(sales: DataFrame, start: dt.date | str | None = None, end:
     cluster with the rest of the plan.
     """
     b = date_bounds(sales)
-    start_c = F.coalesce(F.lit(_as_date(start)).cast("date"), F.col("data_start"))
-    end_c = F.coalesce(F.lit(_as_date(end)).cast("date"), F.col("data_end"))
+    start_c = F.coalesce(F.lit(as_date(start)).cast("date"), F.col("data_start"))
+    end_c = F.coalesce(F.lit(as_date(end)).cast("date"), F.col("data_end"))
     check = (
         F.when(F.col("n_dated") == 0, F.raise_error(F.lit("no valid dates found in the sales date column")))
         .when(start_c > end_c, F.raise_error(F.concat(F.lit("start date "), start_c.cast("string"), F.lit(" is after end date "), end_c.cast("string"))))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pondreport.functions import strip as strip_col
-
 from pondreport.operators import checks, csv_lines, report, sales
 from pondreport.plans.inputs import SheetInputs, load
 from pondreport.session import fresh_run_dir, materialize
@@ -238,9 +237,9 @@ def zone_report_period_comparison(
         return spark.createDataFrame([], "zone string, customer string, farm string, total_a double, total_b double, change double")
     if bounds.n_dated == 0:
         raise ValueError("no valid dates found in the sales date column")
-    mid = bounds.data_start + (bounds.data_end - bounds.data_start) / 2
-    a = (sales._as_date(a_start) or bounds.data_start, sales._as_date(a_end) or mid)
-    b = (sales._as_date(b_start) or mid + dt.timedelta(days=1), sales._as_date(b_end) or bounds.data_end)
+    mid = bounds.data_start + dt.timedelta(days=(bounds.data_end - bounds.data_start).days // 2)
+    a = (sales.as_date(a_start) or bounds.data_start, sales.as_date(a_end) or mid)
+    b = (sales.as_date(b_start) or mid + dt.timedelta(days=1), sales.as_date(b_end) or bounds.data_end)
     lines = inputs.sales.where(
         sales.is_probiotic(prefix) & (F.col("customer_code") != "") & (F.col("item_description") == strip_col("item_description"))
     )
@@ -248,7 +247,7 @@ def zone_report_period_comparison(
         F.sum(F.when(sales.range_filter(*a), F.col("quantity_value"))).alias("qa"),
         F.sum(F.when(sales.range_filter(*b), F.col("quantity_value"))).alias("qb"),
     )
-    farms = report.reported_farms(inputs.running, zones)
+    farms = report.reported_farms(materialize(inputs.running), zones)
     joined = farms.join(per_code, "customer_code", "left")
     zero = F.lit(0).cast("decimal(38,6)")
     ta, tb = F.coalesce("qa", zero), F.coalesce("qb", zero)
