@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pondreport.functions import is_blank_or_nan, is_readable_quantity, strip
@@ -84,3 +84,30 @@ def log_zone_mismatch(log: DataFrame, dimension: DataFrame) -> DataFrame:
     joined = per_farm.join(listed, FARM_KEY, "left").withColumn("list_zone", F.coalesce("list_zone", F.lit("")))
     out = joined.select(*FARM_KEY, F.col("_top.z").alias("log_zone"), "list_zone", F.col("n_rows").cast("long"), "n_log_zones")
     return out.where(F.col("log_zone") != F.col("list_zone"))
+
+
+def normal_code(c: str) -> Column:
+    """A customer code compared loosely: stripped, upper-cased, and bare digits written as
+    'C' plus six zero-padded digits ('1804' -> 'C001804')."""
+    text = F.upper(strip(c))
+    return F.when(text.rlike(r"^\d{1,6}$"), F.concat(F.lit("C"), F.lpad(text, 6, "0"))).otherwise(text)
+
+
+def code_spelling_candidates(sales: DataFrame, dimension: DataFrame, prefix: str = "PRO") -> DataFrame:
+    """Sales codes that match no listed code exactly but do after loose comparison.
+
+    Per raw code of the probiotic lines (any date): the listed codes it most
+    likely means, how many there are, and the lines and quantity the report
+    cannot show because of the spelling.  Both sides are reduced to distinct
+    codes before the equi-join on the loose form.
+    """
+    lines = sales.where(is_probiotic(prefix) & (F.col("customer_code") != ""))
+    per_code = lines.groupBy("customer_code").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity_value").cast("decimal(38,6)").alias("quantity")
+    )
+    listed = dimension.where(F.col("customer_code") != "").select(F.col("customer_code").alias("listed_code")).distinct()
+    unmatched = per_code.join(listed, per_code["customer_code"] == listed["listed_code"], "left_anti")
+    loose = listed.withColumn("_norm", normal_code("listed_code"))
+    candidates = unmatched.withColumn("_norm", normal_code("customer_code")).join(loose, "_norm")
+    counted = candidates.withColumn("n_candidates", F.count(F.lit(1)).over(Window.partitionBy("customer_code")))
+    return counted.select("customer_code", F.col("listed_code").alias("candidate_code"), "n_candidates", "n_lines", "quantity")

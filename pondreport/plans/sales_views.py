@@ -76,3 +76,9 @@ def approx_buyers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantity_quantiles_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of line quantity per probiotic item."""
     return approx.approx_quantity_quantiles_per_item(load(spark, data_dir).sales)
+
+
+def code_spelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales codes that miss every listed code only by padding, case or bare digits, with what they lose."""
+    inputs = load(spark, data_dir)
+    return quality.code_spelling_candidates(inputs.sales, inputs.dimension)

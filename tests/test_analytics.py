@@ -201,3 +201,16 @@ def test_feed_conversion_by_hand(spark):
     got = {r["cycle_no"]: (r["feed_kg"], r["harvest_kg"], r["fcr"]) for r in pond_feed_conversion(log).collect()}
     assert got[1] == (10 * 3 + 20 * 2 + 30 * 1, 1100.0, 100 / 1100)
     assert got[2] == (5.0, 0.0, None)
+
+
+def test_code_spelling_candidates(spark):
+    from pondreport.operators.quality import code_spelling_candidates
+
+    # Invented codes: '1804' and ' c001804' mean C001804; '77' matches nothing; 'C9' is exact.
+    sales = spark.createDataFrame(
+        [("PRO-1", "1804", 2), ("PRO-1", " c001804", 3), ("PRO-2", "77", 1), ("PRO-2", "C9", 5), ("FEED-1", "1804", 9)],
+        "item_no string, customer_code string, q int",
+    ).selectExpr("item_no", "customer_code", "CAST(q AS DECIMAL(28,6)) AS quantity_value")
+    dim = spark.createDataFrame([("C001804",), ("C9",), ("",)], "customer_code string")
+    got = {(r["customer_code"], r["candidate_code"]): (r["n_candidates"], r["n_lines"], float(r["quantity"])) for r in code_spelling_candidates(sales, dim).collect()}
+    assert got == {("1804", "C001804"): (1, 1, 2.0), (" c001804", "C001804"): (1, 1, 3.0)}
