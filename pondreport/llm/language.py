@@ -14,6 +14,7 @@ learn from, every text gets ``und``.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -137,7 +138,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(inside, data[np.minimum(at, max(len(data) - 1, 0))], _SPACE) if len(owner) else np.zeros((0, SEGMENT), np.uint8), owner
 
 
-def train(texts: list[str], languages: list[str], hidden: int = HIDDEN, rounds: int = 350, lanes: int = 384, seed: int = 7) -> Network:
+def train(texts: list[str], languages: list[str], hidden: int = HIDDEN, rounds: int = 200, lanes: int = 256, seed: int = 7) -> Network:
     """Fit the network with Adam; every round sees equally many segments of each language."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
@@ -180,20 +181,27 @@ def classify(network: Network, column: pa.Array) -> np.ndarray:
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-30)
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list:
-    """Excerpts of at most ``per_language`` labelled documents of each language, chosen by
-    a hash of their id (``docs``: doc_id, text, lang)."""
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """Excerpts (text, lang) of at most ``per_language`` labelled documents of each language,
+    chosen by a hash of their id (``docs``: doc_id, text, lang)."""
     known = docs.where("text is not null and lang is not null and doc_id is not null")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id").distinct()
     start = F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     excerpts = known.join(F.broadcast(chosen), "doc_id", "left_semi")
-    return excerpts.select(F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"), "lang").sort("lang", "text").collect()
+    return excerpts.select(F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"), F.col("lang").cast("string").alias("lang"))
 
 
 def train_on(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Network:
-    rows = labelled_sample(docs, per_language)
-    return train([r.text for r in rows], [r.lang for r in rows])
+    """Fit the network to the labelled sample, in one task (the sample is bounded)."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["text"], row["lang"]) for batch in batches for row in batch.to_pylist())
+        network = train([text for text, _ in rows], [name for _, name in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network)], pa.binary())], ["network"])
+
+    fitted = labelled_sample(docs, per_language).repartition(1).mapInArrow(fit, "network binary").first()
+    return pickle.loads(fitted.network) if fitted else train([], [])
 
 
 def labels_of(network: Network, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

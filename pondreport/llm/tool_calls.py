@@ -147,9 +147,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     """
     first = calls.groupBy(*KEY).agg(F.min(F.struct("turn", "name", "arguments")).alias("call"), (F.count("*") - 1).alias("repeats"))
     answer = results.groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("answer"))
-    same = [first[k].eqNullSafe(answer[k]) for k in KEY]
+    answer = answer.withColumnsRenamed({k: f"to_{k}" for k in KEY})
+    same = [F.col(k).eqNullSafe(F.col(f"to_{k}")) for k in KEY]
     linked = first.join(answer, same, "full_outer").select(
-        *(F.coalesce(first[k], answer[k]).alias(k) for k in KEY),
+        *(F.coalesce(k, f"to_{k}").alias(k) for k in KEY),
         F.coalesce("call.turn", "answer.turn").alias("turn"),
         F.col("call.name").alias("name"),
         "call.arguments",
