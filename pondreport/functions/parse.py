@@ -14,13 +14,13 @@ from pondreport.functions.text import _col, strip
 
 # Accepted observation and sale dates: yyyy-M-d or M/d/yyyy, each optionally
 # followed by one space and H:mm:ss.
-ISO_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:[0-5]\d:[0-5]\d)?$"
-US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:[0-5]\d:[0-5]\d)?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:[0-5]\d:[0-5]\d)?\z"
+US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:[0-5]\d:[0-5]\d)?\z"
 # Save times always carry the time of day.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:[0-5]\d:[0-5]\d$"
-US_DATETIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d:[0-5]\d$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:[0-5]\d:[0-5]\d\z"
+US_DATETIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d:[0-5]\d\z"
 # A decimal number: optional sign, digits, optional point and fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 QUANTITY_TYPE = T.DecimalType(28, 6)
 
@@ -58,10 +58,21 @@ def _number_text(c: Column | str) -> Column:
     return F.regexp_replace(strip(_col(c).cast("string")), ",", "")
 
 
+def decimal_of(text: Column, data_type: T.DataType | str) -> Column:
+    """``text`` as a decimal, null when it is not one or does not fit.
+
+    Exponents of four digits or more are cut to 999 first: the value is then 0 or too
+    large either way, and a cast would write out all of its digits.
+    """
+    plain_zero = F.regexp_replace(text, r"^([+-]?[0.]+)[eE].*", "$1")  # a zero needs no exponent
+    bounded = F.regexp_replace(F.regexp_replace(plain_zero, r"[eE]-0*[1-9]\d{3,}\z", "e-999"), r"[eE]\+?0*[1-9]\d{3,}\z", "e999")
+    return F.when(text.rlike(DECIMAL_PATTERN), bounded.try_cast(data_type))
+
+
 def is_readable_quantity(c: Column | str) -> Column:
     """True when the quantity text reads as a decimal that fits ``decimal(28,6)``."""
     s = _number_text(c)
-    return F.coalesce(s.rlike(DECIMAL_PATTERN) & s.try_cast(QUANTITY_TYPE).isNotNull(), F.lit(False))
+    return decimal_of(s, QUANTITY_TYPE).isNotNull()
 
 
 def parse_quantity(c: Column | str) -> Column:
@@ -72,14 +83,13 @@ def parse_quantity(c: Column | str) -> Column:
     digits all give 0.  Decimal arithmetic keeps sums independent of partitioning.
     """
     s = _number_text(c)
-    value = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(QUANTITY_TYPE))
-    return F.coalesce(value, F.lit(0).cast(QUANTITY_TYPE))
+    return F.coalesce(decimal_of(s, QUANTITY_TYPE), F.lit(0).cast(QUANTITY_TYPE))
 
 
 def read_decimal(c: Column | str, data_type: str = "decimal(38,9)") -> Column:
     """A stripped, comma-free decimal number, or null when the text is not one."""
     s = _number_text(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(data_type))
+    return decimal_of(s, data_type)
 
 
 def normalize_key(c: Column | str, data_type: T.DataType) -> Column:

@@ -5,44 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pondreport.operators.components import connected_components
 from pondreport.operators.ponds import FARM_KEY
-from pondreport.session import ensure_checkpoint_dir
+from pondreport.session import materialize
 
-MAX_ROUNDS = 64
 
+def farm_code_groups(dimension: DataFrame) -> DataFrame:
+    """Accounts: connected components of farms that share a non-blank code or customer name.
 
-def farm_code_groups(dimension: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of farms, found by min-label propagation to a fixed point.
-
-    Farms and link values (a non-blank code, a non-blank customer name) form a
-    bipartite graph.  Each round, every link value takes the smallest label of
-    its farms and every farm the smallest label of its link values; labels
-    start as the farm key itself, so a component ends labelled by its
-    smallest (customer, farm).  Each round is two aggregations keyed by link
-    value and by farm, so a hot code or name is combined map-side.  Labels are
-    checkpointed every round to keep the lineage short; the loop stops when a
-    round changes no label.
+    Farms with a value in common are each linked to the smallest of them, so a hot code or
+    name gives one link per farm.  A component is labelled by its smallest (customer, farm).
     """
-    spark = dimension.sparkSession
-    ensure_checkpoint_dir(spark)
     farms = dimension.select(*FARM_KEY, "customer_code")
     node = F.struct(F.col("customer").alias("c"), F.col("farm").alias("f"))
-    links = farms.select(node.alias("node"), F.explode(F.array(
+    values = materialize(farms.select(node.alias("node"), F.explode(F.array(
         F.when(F.col("customer_code") != "", F.concat(F.lit("code:"), F.col("customer_code"))),
         F.when(F.col("customer") != "", F.concat(F.lit("name:"), F.col("customer"))),
-    )).alias("link")).where(F.col("link").isNotNull())
-    links = links.checkpoint(eager=True)
-    labels = farms.select(node.alias("node"), node.alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_label = links.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        offered = links.join(link_label, "link").select("node", "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"account grouping did not converge in {max_rounds} rounds")
+    )).alias("value")).where(F.col("value").isNotNull()))
+    smallest = values.groupBy("value").agg(F.min("node").alias("smallest"))
+    components = connected_components(values.join(smallest, "value"), "node", "smallest")
+    labels = farms.select(node.alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     with_code = labels.join(farms.select(node.alias("node"), "customer_code"), "node")
     groups = with_code.groupBy("label").agg(
         F.count(F.lit(1)).alias("group_size"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pondreport.functions import parse_saved_at, parse_sheet_timestamp, read_decimal, strip
-from pondreport.functions.parse import DECIMAL_PATTERN
+from pondreport.functions.parse import decimal_of
 from pondreport.operators.ponds import FARM_KEY, POND_KEY, rows_with_cycle
 from pondreport.operators.sales import is_probiotic
 
@@ -46,8 +46,7 @@ def harvest_yield_by_farm_month(log: DataFrame) -> DataFrame:
 
 
 def _plain_decimal(c: str) -> Column:
-    s = strip(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,9)")).cast("double")
+    return decimal_of(strip(c), "decimal(38,9)").cast("double")
 
 
 def pond_growth_rate(log: DataFrame) -> DataFrame:

@@ -23,12 +23,6 @@ def csv_cell(c: Column) -> Column:
     return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
 
 
-def csv_cell_text(value: str) -> str:
-    if any(ch in value for ch in ',"\r\n'):
-        return '"' + value.replace('"', '""') + '"'
-    return value
-
-
 def plain_number(c: Column) -> Column:
     """Decimal as text in plain notation without trailing zeros: '7', '2.5', '-3', '0'."""
     text = c.cast("decimal(38,6)").cast("string")
@@ -36,27 +30,33 @@ def plain_number(c: Column) -> Column:
     return F.when(text.contains("."), trimmed).otherwise(text)
 
 
-def item_cell(item: str) -> Column:
-    """Decimal quantity of one item in a farm row's item map, 0 when absent."""
-    return F.coalesce(F.element_at("qty_by_item", F.lit(item)), F.lit(0).cast("decimal(38,6)"))
+def item_quantities() -> Column:
+    """A farm row's quantity of every item, in item order, from what its code
+    ``bought`` and the number of items, ``n_items``."""
+    none = F.lit(0).cast("decimal(38,6)")
+    bought = F.col("bought")
+    position = lambda i: F.coalesce(F.get(bought, i)["item_pos"], F.lit(0))
+    filled = F.flatten(F.transform(bought, lambda x, i: F.concat(F.array_repeat(none, x["item_pos"] - position(i - 1) - 1), F.array(x["quantity"].cast("decimal(38,6)")))))
+    return F.coalesce(F.concat(filled, F.array_repeat(none, (F.col("n_items") - position(F.size(bought) - 1)).cast("int"))), F.array_repeat(none, F.col("n_items")))
 
 
-def _farm_cells(item_labels: list[tuple[str, str]]) -> Column:
-    cells = [csv_cell(F.col("customer")), csv_cell(F.col("farm"))]
-    cells += [plain_number(item_cell(item)) for item, _ in item_labels] + [plain_number(F.col("total"))]
-    return F.concat_ws(",", *cells)
+def _farm_cells() -> Column:
+    quantities = F.array_join(F.transform(item_quantities(), plain_number), ",")
+    return F.concat_ws(",", csv_cell(F.col("customer")), csv_cell(F.col("farm")), quantities, plain_number(F.col("total")))
 
 
-def _header(item_labels: list[tuple[str, str]]) -> str:
-    labels = [label for _, label in item_labels]
-    return ",".join(csv_cell_text(h) for h in ["Customer Name", "Farm Name with Code", *labels, "Total"])
+def _header(items: DataFrame) -> Column:
+    """The header line; it holds every item label, as one line of the file must."""
+    labels = F.array_sort(F.collect_list(F.struct("item_pos", csv_cell(F.col("label")).alias("cell"))))
+    line = F.concat_ws(",", F.lit("Customer Name"), F.lit("Farm Name with Code"), F.transform(labels, lambda x: x["cell"]), F.lit("Total"))
+    return items.select(line).scalar()
 
 
 def _title(start: dt.date, end: dt.date) -> str:
     return f"Selected Date Range,{start.isoformat()} to {end.isoformat()}"
 
 
-def ordered_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start: dt.date, end: dt.date) -> DataFrame:
+def ordered_lines(rows: DataFrame, items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Export lines with sort keys (section, kind, customer, farm) instead of numbers.
 
     Sorting by the keys gives the file's line order; this is all a file
@@ -65,14 +65,14 @@ def ordered_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start: dt
     spark = rows.sparkSession
     key = "section int, kind int, customer string, farm string, line string"
     farm_lines = rows.select(
-        F.col("zone_pos").cast("int").alias("section"), F.lit(2).alias("kind"), "customer", "farm", _farm_cells(item_labels).alias("line")
+        F.col("zone_pos").cast("int").alias("section"), F.lit(2).alias("kind"), "customer", "farm", _farm_cells().alias("line")
     )
     zones = rows.select("zone", "zone_pos").distinct()
     zone_lines = zones.select(
         F.explode(
             F.array(
                 F.struct(F.lit(0).alias("kind"), csv_cell(F.col("zone")).alias("line")),
-                F.struct(F.lit(1).alias("kind"), F.lit(_header(item_labels)).alias("line")),
+                F.struct(F.lit(1).alias("kind"), _header(items).alias("line")),
                 F.struct(F.lit(3).alias("kind"), F.lit("").alias("line")),
             )
         ).alias("l"),
@@ -82,15 +82,15 @@ def ordered_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start: dt
     return title.where(rows.exists()).unionByName(zone_lines).unionByName(farm_lines)
 
 
-def sectioned_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start: dt.date, end: dt.date) -> DataFrame:
+def sectioned_lines(rows: DataFrame, items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Numbered lines of the export from the farm rows of a report run
-    (zone, zone_pos, customer, farm, qty_by_item, total).
+    (zone, zone_pos, customer, farm, bought, n_items, total).
 
-    Cells are taken from each farm's item map by item, never by column
+    Cells are taken from each farm's quantities by position, never by column
     name, so labels that differ only in case stay distinct.
     """
     spark = rows.sparkSession
-    farm_lines = rows.select("zone_pos", "customer", "farm", _farm_cells(item_labels).alias("line"))
+    farm_lines = rows.select("zone_pos", "customer", "farm", _farm_cells().alias("line"))
     numbered = number_rows(farm_lines, ["zone_pos", "customer", "farm"], "_g")
     farm_out = numbered.select((F.col("_g") + 3 * F.col("zone_pos") + 1).alias("line_no"), "line")
 
@@ -102,7 +102,7 @@ def sectioned_lines(rows: DataFrame, item_labels: list[tuple[str, str]], start:
         F.explode(
             F.array(
                 F.struct(name_line.alias("line_no"), csv_cell(F.col("zone")).alias("line")),
-                F.struct((name_line + 1).alias("line_no"), F.lit(_header(item_labels)).alias("line")),
+                F.struct((name_line + 1).alias("line_no"), _header(items).alias("line")),
                 F.struct((3 * F.col("zone_pos") + 2 + F.col("_cum")).alias("line_no"), F.lit("").alias("line")),
             )
         ).alias("l")
@@ -135,8 +135,8 @@ def zone_table_rows(rows: DataFrame, item_labels: list[tuple[str, str]]) -> Data
     positional: duplicate-in-case labels are made unique with ``_<pos>``.
     """
     names = unique_column_names([label for _, label in item_labels])
-    cells = [plain_number(item_cell(item)).alias(name) for (item, _), name in zip(item_labels, names)]
-    return rows.select(
+    cells = [plain_number(F.col("_cells")[i]).alias(name) for i, name in enumerate(names)]
+    return rows.withColumn("_cells", item_quantities()).select(
         "zone", F.col("customer").alias("Customer Name"), F.col("farm").alias("Farm Name with Code"),
         *cells, plain_number(F.col("total")).alias("Total"),
     )

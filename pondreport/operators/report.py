@@ -4,11 +4,11 @@ Shape of the plan, whatever the data size:
 
 * sales are filtered and summed per (customer code, description) before any
   join, so a code holding a large share of lines is collapsed map-side;
-* per code, the item quantities become one map (bounded by the number of
-  items) plus the code's total;
+* per code, the item quantities become one array in item order, plus the
+  code's total;
 * running farms join that per-code row once; the farm x item grid is only
-  produced afterwards by exploding the item list, so no cross join and no
-  shuffle of the grid ever happens.
+  produced afterwards by exploding that array, filled with zeros, so there is
+  no cross join and no limit on the number of items.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pondreport.functions import strip
-from pondreport.operators.csv_lines import unique_column_names
+from pondreport.operators.csv_lines import item_quantities, unique_column_names
 from pondreport.operators.dimension import usable_zone
 from pondreport.operators.ponds import FARM_KEY
 
@@ -63,45 +63,37 @@ def reported_farms(running: DataFrame, zones: list[str] | None = None) -> DataFr
     return zoned.unionByName(fallback)
 
 
-def code_quantities(quantities: DataFrame) -> DataFrame:
-    """Per non-blank customer code: a map from item to quantity and the code's total.
+def code_quantities(quantities: DataFrame, items: DataFrame) -> DataFrame:
+    """Per non-blank customer code: the quantities of the items it bought, in item order,
+    and their total.
 
-    Only unpadded descriptions can equal an item label, so padded ones are
-    dropped here and contribute to neither a cell nor the total.  Each map
-    holds at most one entry per item.
+    Only unpadded descriptions equal an item, so padded ones contribute to neither.
     """
-    matched = quantities.where((F.col("customer_code") != "") & (F.col("item_description") == strip("item_description")))
+    matched = quantities.where(F.col("customer_code") != "").join(items.select("item_pos", F.col("item").alias("item_description")), "item_description")
     return matched.groupBy("customer_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("item_description", "quantity"))).alias("qty_by_item"),
+        F.array_sort(F.collect_list(F.struct("item_pos", "quantity"))).alias("bought"),
         F.sum("quantity").alias("code_total"),
     )
 
 
-def farm_rows(farms: DataFrame, per_code: DataFrame) -> DataFrame:
-    """Reported farms with their code's item map and total (0 when nothing matched)."""
+def farm_rows(farms: DataFrame, per_code: DataFrame, items: DataFrame) -> DataFrame:
+    """Reported farms with their code's quantities and total (0 when nothing matched)."""
     joined = farms.join(per_code, "customer_code", "left")
-    return joined.withColumn("total", F.coalesce("code_total", F.lit(0).cast("decimal(38,6)"))).drop("code_total")
-
-
-def items_array(items: DataFrame) -> Column:
-    """All items as one sorted array, computed once as a scalar subquery.
-
-    Its size is the number of item columns, the same bound a pivot has.
-    """
-    return items.select(F.array_sort(F.collect_list(F.struct("item_pos", "item"))).alias("a")).scalar()
+    return joined.withColumn("total", F.coalesce("code_total", F.lit(0).cast("decimal(38,6)"))).drop("code_total").withColumn(
+        "n_items", items.select(F.coalesce(F.max("item_pos"), F.lit(0))).scalar()
+    )
 
 
 def zone_sales_report_long(rows: DataFrame, items: DataFrame) -> DataFrame:
     """One row per (reported farm, item): the quantity its code bought and the farm total."""
-    exploded = rows.select("zone", "zone_pos", *FARM_KEY, "qty_by_item", "total", F.explode(items_array(items)).alias("_it"))
-    qty = F.coalesce(F.element_at("qty_by_item", F.col("_it.item")), F.lit(0).cast("decimal(38,6)"))
-    return exploded.select(
+    exploded = rows.select("zone", "zone_pos", *FARM_KEY, "total", F.posexplode(item_quantities()).alias("_i", "_quantity"))
+    return exploded.join(items.select("item_pos", "item"), F.col("item_pos") == F.col("_i") + 1).select(
         "zone",
         F.col("zone_pos").cast("int").alias("zone_pos"),
         *FARM_KEY,
-        F.col("_it.item_pos").cast("int").alias("item_pos"),
-        F.col("_it.item").alias("item"),
-        qty.cast(QUANTITY_OUT).alias("quantity"),
+        F.col("item_pos").cast("int").alias("item_pos"),
+        "item",
+        F.col("_quantity").cast(QUANTITY_OUT).alias("quantity"),
         F.col("total").cast(QUANTITY_OUT).alias("total"),
     )
 
@@ -114,15 +106,12 @@ def zone_sales_report_wide(rows: DataFrame, item_labels: list[tuple[str, str]],
     case gets ``_<item_pos>`` so that the columns can be resolved and written.
     """
     names = unique_column_names([label for _, label in item_labels])
-    cells = []
-    for (item, _), label in zip(item_labels, names):
-        v = F.coalesce(F.element_at("qty_by_item", F.lit(item)), F.lit(0).cast("decimal(38,6)"))
-        cells.append((v.cast(QUANTITY_OUT) if numeric else v).alias(label))
-    total = F.col("total").cast(QUANTITY_OUT) if numeric else F.col("total")
-    return rows.select(
+    out = QUANTITY_OUT if numeric else "decimal(38,6)"
+    cells = [F.col("_cells")[i].cast(out).alias(label) for i, label in enumerate(names)]
+    return rows.withColumn("_cells", item_quantities()).select(
         "zone", F.col("zone_pos").cast("int").alias("zone_pos"),
         F.col("customer").alias("Customer Name"), F.col("farm").alias("Farm Name with Code"),
-        *cells, total.alias("Total"),
+        *cells, F.col("total").cast(out).alias("Total"),
     )
 
 

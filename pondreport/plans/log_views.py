@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pondreport.operators import accounts, activity, approx, quality
 from pondreport.operators import dimension as dim_ops
 from pondreport.plans.inputs import load
+from pondreport.sources.sheets import POND_LOG_ALIASES
 
 
 def duplicate_log_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows submitted more than once (equal in every column but the sheet row)."""
     raw = load(spark, data_dir).raw_pond_log
+    raw = raw.withColumnsRenamed({a: b for a, b in POND_LOG_ALIASES.items() if b not in raw.columns})
     return quality.repeated_rows(raw, ["customer", "farm", "pond", "date"])
 
 

@@ -73,7 +73,7 @@ class ZoneReport:
 
     @cached_property
     def items(self) -> DataFrame:
-        return sales.item_columns(self.sums)
+        return materialize(sales.item_columns(self.sums))
 
     @cached_property
     def running(self) -> DataFrame:
@@ -82,16 +82,8 @@ class ZoneReport:
 
     @cached_property
     def item_labels(self) -> list[tuple[str, str]]:
-        """(item, label) pairs in item order; the wide form needs them as column names.
-
-        Bounded by ``spark.sql.pivotMaxValues``, the limit Spark itself places
-        on the columns of a pivot.
-        """
-        limit = int(self.inputs.spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-        rows = self.items.orderBy("item_pos").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"the report would have more than {limit} item columns; use the long form")
-        return [(r["item"], r["label"]) for r in rows]
+        """(item, label) pairs in item order; only the wide forms need them, as column names."""
+        return [(r["item"], r["label"]) for r in self.items.orderBy("item_pos").collect()]
 
     @cached_property
     def farms(self) -> DataFrame:
@@ -99,9 +91,9 @@ class ZoneReport:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """One row per reported farm with its code's item map and total; empty without items."""
-        per_code = report.code_quantities(self.quantities)
-        return materialize(report.farm_rows(self.farms, per_code).where(self.items.exists()))
+        """One row per reported farm with its code's quantities and total; empty without items."""
+        per_code = report.code_quantities(self.quantities, self.items)
+        return materialize(report.farm_rows(self.farms, per_code, self.items).where(self.items.exists()))
 
     def long(self) -> DataFrame:
         if self.empty:
@@ -121,7 +113,7 @@ class ZoneReport:
     def csv_lines(self) -> DataFrame:
         if self.empty:
             return self.inputs.spark.createDataFrame([], "line_no bigint, line string")
-        return csv_lines.sectioned_lines(self.rows, self.item_labels, self.start, self.end)
+        return csv_lines.sectioned_lines(self.rows, self.items, self.start, self.end)
 
     def export_file_name(self) -> str:
         return f"zone_sales_{self.start.isoformat()}_to_{self.end.isoformat()}.csv"
@@ -136,12 +128,12 @@ class ZoneReport:
             return None
         if numbered_lines is not None:
             return export.write_text_file(numbered_lines, folder, self.export_file_name())
-        lines = csv_lines.ordered_lines(self.rows, self.item_labels, self.start, self.end)
+        lines = csv_lines.ordered_lines(self.rows, self.items, self.start, self.end)
         return export.write_text_file(lines, folder, self.export_file_name(), ["section", "kind", "customer", "farm"])
 
     def is_empty(self) -> bool:
         """True when the report has no rows (no sales, no running farm, no matching sale or no zone)."""
-        return self.empty or not self.item_labels or self.rows.isEmpty()
+        return self.empty or self.rows.isEmpty()
 
     def write_zone_csv(self, path: str) -> None:
         """Each zone's table as its own CSV folder (``zone=<name>``); nothing when empty."""

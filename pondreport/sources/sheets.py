@@ -41,6 +41,10 @@ SHEET_FILES = {
 }
 
 
+# Every cell stays text; quotes inside quotes are doubled.
+READER_OPTIONS = {"csv": {"header": "true", "inferSchema": "false", "escape": '"'}}
+
+
 def snake_case(header: str) -> str:
     """``Item No.`` -> ``item_no``; ``Expect Harvest (KG)`` -> ``expect_harvest_kg``."""
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
@@ -59,9 +63,7 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     When the export has no ``row_no``, one is derived from the file order and
     the row index inside each Parquet file, or from the scan order otherwise.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false").option("escape", '"')
+    reader = spark.read.format(fmt).options(**READER_OPTIONS.get(fmt, {}))
     for key, value in options.items():
         reader = reader.option(key, value)
     df = reader.load(path)
@@ -74,24 +76,17 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet", **options:
 
 
 def _with_row_no(df: DataFrame, fmt: str) -> DataFrame:
-    """Attach a unique ``row_no`` that follows the export's order.
+    """Number the rows in the order of the export: by file path, then by place in the file.
 
-    Files are ranked by path; inside a Parquet file the row index is exact.
-    For other formats the scan's monotonically increasing id, taken at the
-    scan, keeps the order of rows within and across the splits of a file.
+    Parquet gives each row's index in its file.  Other formats are read in splits, in which
+    the scan's row ids ascend.  Counting the rows of each file or split and adding up the
+    counts before it gives unique numbers; only one row per split is ever sorted.
     """
-    if fmt == "parquet":
-        within = F.col("_metadata.row_index")
-    else:
-        within = F.monotonically_increasing_id()
-    path = F.col("_metadata.file_path")
-    # The high bits hold the file's rank among the export's files (ordered by
-    # path, one row per file), each file gets a 2^40-row range, so the
-    # composite keeps sheet order.
-    with_pos = df.select("*", path.alias("_file"), within.alias("_within"))
-    files = with_pos.select("_file").distinct()
-    ranked = files.select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_file_rank"))
-    out = with_pos.join(ranked, "_file").withColumn(
-        "row_no", (F.col("_file_rank").cast("long") * F.lit(1 << 40) + F.col("_within") + 1).cast("long")
-    )
-    return out.drop("_file", "_within", "_file_rank")
+    block = F.lit(0) if fmt == "parquet" else F.col("_metadata.file_block_start")
+    within = F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id()
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), block.cast("long").alias("_block"), within.alias("_within"))
+    splits = placed.groupBy("_file", "_block").agg(F.min("_within").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    numbered = placed.join(F.broadcast(splits), ["_file", "_block"]).withColumn("row_no", F.col("_within") + F.col("_offset"))
+    return numbered.drop("_file", "_block", "_within", "_offset")

@@ -1,23 +1,21 @@
 """Incremental loads of the growing sheets and the keyed pond-state merge.
 
-A load run reads the sheet export folder as a file stream (so only files
-not seen before are read), keeps rows above the high-water mark of sheet
-rows already loaded (so a re-exported sheet does not load twice), conforms
-them and writes them as one batch folder.  The batch's progress record is
-written after its data; a batch whose progress record exists is never
-written again, so a stop at any point and a restart load every row once.
+A load reads the current export of a sheet and adds the rows whose ``row_no`` the target
+does not hold yet, whatever file they are in and in whatever order; a sheet saved again
+under the same name is picked up as well.  Each run writes one batch folder.  The commit
+marker of the folder is the record of progress, so a stop at any point and a restart load
+every row once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pondreport.operators import cleaning, ponds, quality
 from pondreport.session import fresh_run_dir
 from pondreport.sources.files import is_committed, path_exists
-from pondreport.sources.sheets import sheet_path
+from pondreport.sources.sheets import read_sheet, sheet_path
 from pondreport.streaming.batch_table import BatchTable, latest_per_key
 from pondreport.streaming.jobs import run_available, stream_sheet
 
@@ -26,69 +24,45 @@ SALES_TARGET_COLUMNS = ["row_no", "ts", "item_no", "item_description", "customer
 
 
 class IncrementalLoad:
-    """Target table, quarantine and progress records of one incremental load under ``root``."""
+    """Target table and quarantine of one incremental load under ``root``."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.data = BatchTable(f"{self.root}/data")
         self.quarantine = BatchTable(f"{self.root}/quarantine")
-        self.progress = BatchTable(f"{self.root}/progress")
-
-    def high_water_mark(self, spark: SparkSession, before_batch: int) -> int:
-        """Largest sheet row loaded by committed batches before ``before_batch`` (0 when none)."""
-        if not path_exists(spark, self.progress.path):
-            return 0
-        done = self.progress.read(spark, "max_row_no bigint, n_rows bigint")
-        value = done.where(F.col("batch_id") < before_batch).agg(F.max("max_row_no")).first()[0]
-        return value or 0
-
-    def load_batch(self, raw: DataFrame, batch_id: int, conform, quarantine=None) -> None:
-        spark = raw.sparkSession
-        if is_committed(spark, self.progress.folder(batch_id)):
-            return
-        mark = self.high_water_mark(spark, batch_id)
-        new = raw.where(F.col("row_no") > mark)
-        conformed = conform(new)
-        self.data.write(conformed, batch_id, replace=True)
-        if quarantine is not None:
-            written = spark.read.parquet(self.data.folder(batch_id))
-            self.quarantine.write(quarantine(written), batch_id, replace=True)
-        summary = raw.agg(F.coalesce(F.max("row_no"), F.lit(mark)).alias("max_row_no"), F.count(F.lit(1)).alias("n_rows"))
-        summary = summary.select(F.greatest("max_row_no", F.lit(mark)).alias("max_row_no"), "n_rows")
-        self.progress.write(summary, batch_id)
-
-    def table(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return self.data.read(spark, schema).drop("batch_id")
-
-
-def pond_log_incremental_append(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, fmt: str = "parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Load newly saved log rows, conformed and visible, into ``<target_dir>/data`` exactly once."""
-    load = IncrementalLoad(target_dir or fresh_run_dir(spark, "pond_log_incremental_append"))
-    raw = stream_sheet(spark, sheet_path(data_dir, "pond_log", fmt), fmt, max_files_per_trigger)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        load.load_batch(df, batch_id, cleaning.conform_pond_log)
 
-    run_available(raw.writeStream.foreachBatch(batch), f"{load.root}/checkpoint")
-    return load.table(spark, cleaning.conform_pond_log(raw).schema).select(*POND_LOG_TARGET_COLUMNS)
+    def load(self, raw: DataFrame, conform, quarantine=None) -> None:
+        """Add the rows of ``raw`` that are not loaded yet as the next batch."""
+        spark, batch_id = raw.sparkSession, 0
+        while is_committed(spark, self.data.folder(batch_id)):
+            batch_id += 1
+        new = raw.dropDuplicates(["row_no"])
+        if batch_id:
+            loaded = self.data.read(spark).where(F.col("batch_id") < batch_id).select("row_no")
+            new = new.join(loaded, "row_no", "left_anti")
+        self.data.write(conform(new), batch_id, replace=True)
+        for done in range(batch_id + 1) if quarantine else ():
+            if not is_committed(spark, self.quarantine.folder(done)):
+                self.quarantine.write(quarantine(spark.read.parquet(self.data.folder(done))), done, replace=True)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return self.data.read(spark).drop("batch_id")
+
+
+def pond_log_incremental_append(spark: SparkSession, data_dir: str, target_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Load newly saved log rows, conformed and visible, into ``<target_dir>/data`` exactly once."""
+    target = IncrementalLoad(target_dir or fresh_run_dir(spark, "pond_log_incremental_append"))
+    target.load(read_sheet(spark, sheet_path(data_dir, "pond_log", fmt), fmt), cleaning.conform_pond_log)
+    return target.table(spark).select(*POND_LOG_TARGET_COLUMNS)
 
 
-def sales_incremental_append(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, fmt: str = "parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
+def sales_incremental_append(spark: SparkSession, data_dir: str, target_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Load newly entered sales lines into ``<target_dir>/data`` exactly once; unreadable
     lines are also written to ``<target_dir>/quarantine``.  Back-entered lines
     with old dates load like any other."""
-    load = IncrementalLoad(target_dir or fresh_run_dir(spark, "sales_incremental_append"))
-    raw = stream_sheet(spark, sheet_path(data_dir, "sales", fmt), fmt, max_files_per_trigger)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        load.load_batch(df, batch_id, cleaning.conform_sales, quality.sales_quarantine)
-
-    run_available(raw.writeStream.foreachBatch(batch), f"{load.root}/checkpoint")
-    return load.table(spark, cleaning.conform_sales(raw).schema).select(*SALES_TARGET_COLUMNS)
+    target = IncrementalLoad(target_dir or fresh_run_dir(spark, "sales_incremental_append"))
+    target.load(read_sheet(spark, sheet_path(data_dir, "sales", fmt), fmt), cleaning.conform_sales, quality.sales_quarantine)
+    return target.table(spark).select(*SALES_TARGET_COLUMNS)
 
 
 class PondStateTable:
@@ -140,7 +114,8 @@ def pond_state_upsert(spark: SparkSession, data_dir: str, state_dir: str | None
     """Keep a pond state table current by merging each micro-batch of new log rows into it.
 
     The log is read as a file stream; every batch is merged by pond key into
-    the state table under ``state_dir``.
+    the state table under ``state_dir``.  Only new files are read: a sheet saved
+    again under the same name needs a new ``state_dir``.
     """
     root = (state_dir or fresh_run_dir(spark, "pond_state_upsert")).rstrip("/")
     table = PondStateTable(root)

@@ -151,3 +151,39 @@ def test_streams_over_empty_sheets_give_empty_results(spark):
                 jobs.running_farm_count_stream, incremental.pond_log_incremental_append, incremental.sales_incremental_append,
                 incremental.pond_state_upsert):
         assert job(spark, folder).count() == 0, job.__name__
+
+
+def test_incremental_append_takes_files_in_any_order_and_replaced_sheets(spark, sf001):
+    expected = tables.ingest_pond_log(spark, sf001).select(*incremental.POND_LOG_TARGET_COLUMNS)
+    folder, chunks = _growing_folder(sf001, "pond_log", 2, by_row_no=True)
+    target = tempfile.mkdtemp(prefix="append-")
+    write_part(folder, "pond_log", 0, chunks[1])
+    incremental.pond_log_incremental_append(spark, folder, target_dir=target)
+    import pyarrow as pa
+
+    write_part(folder, "pond_log", 0, pa.concat_tables(chunks))
+    _same(incremental.pond_log_incremental_append(spark, folder, target_dir=target), expected)
+
+
+def test_running_counts_end_when_the_last_farm_finishes(spark):
+    import pyarrow.parquet as pq
+
+    from tests.fixtures import Sheets
+
+    sheets = Sheets()
+    sheets.log = [[1, "Ash", "A1", "1", "2024-01-01", "", "", "", ""], [2, "Ash", "A1", "1", "2024-02-01", "Full", "", "", ""]]
+    source = sheets.write()
+    table = pq.read_table(os.path.join(source, "pond_log.parquet")).sort_by("row_no")
+    folder, run_dir = tempfile.mkdtemp(prefix="growing-"), tempfile.mkdtemp(prefix="stream-run-")
+    copy_sheet(source, folder, "customer_list")
+    write_part(folder, "pond_log", 0, table.slice(0, 1))
+    assert jobs.running_farm_count_stream(spark, folder, run_dir=run_dir).count() == 1
+    write_part(folder, "pond_log", 1, table.slice(1, 1))
+    assert jobs.running_farm_count_stream(spark, folder, run_dir=run_dir).count() == 0
+
+
+def test_csv_stream_gives_the_batch_result(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    spark.read.parquet(f"{sf001}/pond_log.parquet").where("remark is null or not remark rlike '[\\n\\r]'").limit(500).write.option("escape", '"').option("header", "true").csv(f"{folder}/pond_log.csv")
+    expected = ponds.pond_status(load(spark, folder, "csv").pond_log).select("customer", "farm", "pond", "latest_row_no", "status")
+    _same(jobs.pond_status_stream(spark, folder, fmt="csv"), expected)
