@@ -31,7 +31,7 @@ SEGMENT = 64
 HIDDEN = 8
 LANES = 4096
 # Below this score no language stands out and a document is rejected.
-LEAST_SCORE = 0.4
+LEAST_SCORE = 0.3
 _SPACE = 0x20
 # ASCII letters, and the bytes of all characters outside ASCII.
 _LETTER = np.zeros(256, bool)

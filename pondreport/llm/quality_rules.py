@@ -31,7 +31,7 @@ MEASURES = {
     "symbols_per_word": ("n_symbols / n_words", 0.05),
     "chars_per_word": ("word_chars / n_words", 0.75),
     "repeated_words": ("n_repeat_words / n_words", 0.08),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.08),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.125),
 }
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"[#*$%&|<>]"[1:-1])] = True
