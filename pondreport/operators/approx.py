@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pondreport.functions import strip
 from pondreport.operators.activity import month_of, with_entry_lag
-from pondreport.operators.ponds import FARM_KEY, POND_KEY
+from pondreport.operators.ponds import FARM_KEY
 from pondreport.operators.sales import is_probiotic
 
 DISTINCT_RSD = 0.01
@@ -44,13 +44,18 @@ def approx_quantity_quantiles_per_item(sales: DataFrame, prefix: str = "PRO", ac
 
 
 def approx_active_ponds_per_month(log: DataFrame, dimension: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per customer-list zone and month: exact rows and estimated distinct ponds observed."""
-    rows = log.where(F.col("ts").isNotNull()).select(*POND_KEY, month_of("ts").alias("month"))
+    """Per customer-list zone and month: exact rows and estimated distinct ponds observed.
+
+    Ponds are estimated per farm and month first.  A pond belongs to one farm, so the
+    estimates of a zone's farms add up, and only farm months join the customer list.
+    """
+    farms = log.where(F.col("ts").isNotNull()).groupBy(*FARM_KEY, month_of("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("pond", rsd).alias("ponds")
+    )
     zones = dimension.select(*FARM_KEY, strip("zone").alias("_zone"))
-    joined = rows.join(zones, FARM_KEY, "left").withColumn("zone", F.coalesce("_zone", F.lit("")))
-    pond = F.xxhash64(*POND_KEY)
+    joined = farms.join(zones, FARM_KEY, "left").withColumn("zone", F.coalesce("_zone", F.lit("")))
     return joined.groupBy("zone", "month").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(pond, rsd).cast("double").alias("est_ponds")
+        F.sum("n_rows").alias("n_rows"), F.sum("ponds").cast("double").alias("est_ponds")
     )
 
 

@@ -113,36 +113,38 @@ def farm_pond_summary(status: DataFrame) -> DataFrame:
     return agg.withColumn("is_running", F.col("n_full") < F.col("n_ponds"))
 
 
+CHUNK_KEY = POND_KEY + ["_day"]
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    """Add the observation day, the chunk inside which row order is resolved by a window."""
+    return rows.withColumn("_day", F.to_date("ts"))
+
+
 def row_statuses(log: DataFrame) -> DataFrame:
-    """Status of each pond after each of its dated visible rows.
+    """Status of each pond after each of its dated visible rows, with its ``_day``.
 
     The status after a row uses that row as the latest record and the partial
-    history of rows ordered at or before it, plus every undated row.  Instead
-    of a running window, each pond's first partial row is found by one
-    aggregation and compared with the row's (ts, row_no) position.
+    history of rows ordered at or before it, plus every undated row.  That
+    history is carried from day to day over one row per pond and day; rows only
+    look up their own day, so the rows of a busy pond spread over many tasks.
     """
-    rows = with_harvest_flags(log).withColumn("_pos", F.struct("ts", "row_no"))
-    history = rows.groupBy(*POND_KEY).agg(
-        F.coalesce(F.bool_or(F.when(F.col("ts").isNull(), F.col("partial"))), F.lit(False)).alias("_undated_partial"),
-        F.min(F.when(F.col("ts").isNotNull() & F.col("partial"), F.col("_pos"))).alias("_first_partial"),
+    rows = _with_day(with_harvest_flags(log)).withColumn("_pos", F.struct("ts", "row_no"))
+    per_day = rows.groupBy(*CHUNK_KEY).agg(
+        F.bool_or("partial").alias("_day_partial"), F.min(F.when(F.col("partial"), F.col("_pos"))).alias("_first_partial")
     )
-    joined = drop_undated(rows).join(history, POND_KEY, "left")
-    has_partial = F.col("_undated_partial") | F.coalesce(F.col("_first_partial") <= F.col("_pos"), F.lit(False))
+    # Undated rows have no day and sort before every day.
+    earlier = Window.partitionBy(*POND_KEY).orderBy(F.col("_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    history = per_day.withColumn("_partial_before", F.coalesce(F.bool_or("_day_partial").over(earlier), F.lit(False)))
+    joined = drop_undated(rows).join(history, CHUNK_KEY)
+    has_partial = F.col("_partial_before") | F.coalesce(F.col("_first_partial") <= F.col("_pos"), F.lit(False))
     return joined.select(
-        *POND_KEY, "row_no", "ts", "effective_type",
+        *CHUNK_KEY, "row_no", "ts", "effective_type",
         has_partial.alias("has_partial"),
         classify_status("effective_type", has_partial).alias("status"),
     )
 
 
-CHUNK_KEY = POND_KEY + ["_day"]
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    """Add the observation day, the chunk inside which row order is resolved by a window."""
-    return rows.withColumn("_day", F.to_date("ts"))
-
-
 def pond_status_changes(log: DataFrame) -> DataFrame:
     """Rows of each pond where its status differs from the status after the previous row.
 
@@ -152,7 +154,7 @@ def pond_status_changes(log: DataFrame) -> DataFrame:
     day, and the status at the end of the pond's previous day (one row per
     pond-day, windowed per pond) covers each day's first row.
     """
-    statuses = _with_day(row_statuses(log))
+    statuses = row_statuses(log)
     in_day = Window.partitionBy(*CHUNK_KEY).orderBy("ts", "row_no")
     statuses = statuses.withColumn("_prev_in_day", F.lag("status").over(in_day))
     day_end = statuses.groupBy(*CHUNK_KEY).agg(F.max(F.struct("ts", "row_no", "status"))["status"].alias("_day_status"))
@@ -198,16 +200,8 @@ def pond_cycles(log: DataFrame) -> DataFrame:
     )
 
 
-def monthly_status_counts(log: DataFrame) -> DataFrame:
-    """Month-end pond counts by status and running-farm counts over the whole history.
-
-    Each pond's status at a month end is the status after its last dated row
-    up to then.  Rather than re-deriving every month, the job reduces rows to
-    one status per (pond, month with rows), turns consecutive months into
-    +1/-1 deltas per status and per running farm, and adds the deltas up along
-    the (small) month axis.  Work stays proportional to the log, not to
-    ponds times months.
-    """
+def monthly_status_steps(log: DataFrame) -> DataFrame:
+    """Each pond's months in which its month-end status differs from the one before (``prev_status``)."""
     statuses = row_statuses(log).withColumn("month", F.trunc("ts", "month").cast("date"))
     # One status per pond and month: the status after the month's last row.
     pond_month = statuses.groupBy(*POND_KEY, "month").agg(
@@ -215,33 +209,60 @@ def monthly_status_counts(log: DataFrame) -> DataFrame:
     )
     by_pond = Window.partitionBy(*POND_KEY).orderBy("month")
     pond_month = pond_month.withColumn("prev_status", F.lag("status").over(by_pond))
-    changed = pond_month.where(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
+    return pond_month.where(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
+
+
+def _status_delta(status: str) -> Column:
+    """+1 where a pond enters ``status``, -1 where it leaves it."""
+    gained = (F.col("status") == status).cast("int")
+    lost = F.coalesce((F.col("prev_status") == status).cast("int"), F.lit(0))
+    return gained - lost
 
-    def status_delta(status: str) -> Column:
-        gained = (F.col("status") == status).cast("int")
-        lost = F.coalesce((F.col("prev_status") == status).cast("int"), F.lit(0))
-        return gained - lost
 
+def farm_month_states(steps: DataFrame) -> DataFrame:
+    """Whether each farm runs at the end of each month in which one of its ponds changed status."""
     # Farm-level deltas of (ponds, full ponds) per month.
-    farm_delta = changed.groupBy(*FARM_KEY, "month").agg(
+    farm_delta = steps.groupBy(*FARM_KEY, "month").agg(
         F.sum(F.col("prev_status").isNull().cast("int")).alias("d_ponds"),
-        F.sum(status_delta(FULL_STATUS)).alias("d_full"),
+        F.sum(_status_delta(FULL_STATUS)).alias("d_full"),
     )
-    by_farm = Window.partitionBy(*FARM_KEY).orderBy("month")
     cum = Window.partitionBy(*FARM_KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    farm_state = farm_delta.select(
+    return farm_delta.select(
         *FARM_KEY, "month",
         (F.sum("d_full").over(cum) < F.sum("d_ponds").over(cum)).alias("running"),
     )
+
+
+def running_farm_months(log: DataFrame) -> DataFrame:
+    """One row per farm and month at whose end the farm runs, up to the last month of the log."""
+    last = log.select(F.trunc(F.max("ts"), "month").cast("date")).scalar()
+    until = F.add_months(F.lead("month").over(Window.partitionBy(*FARM_KEY).orderBy("month")), -1)
+    spells = farm_month_states(monthly_status_steps(log)).withColumn("until", F.coalesce(until, last)).where("running")
+    return spells.select(*FARM_KEY, F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+
+def monthly_status_counts(log: DataFrame) -> DataFrame:
+    """Month-end pond counts by status and running-farm counts over the whole history.
+
+    Each pond's status at a month end is the status after its last dated row
+    up to then.  Rather than re-deriving every month, the job reduces rows to
+    one status per (pond, month with rows), turns consecutive months into
+    +1/-1 deltas per status and per running farm, and adds the deltas up along
+    the (small) month axis.  Work stays proportional to the log, not to
+    ponds times months.
+    """
+    changed = monthly_status_steps(log)
+    farm_state = farm_month_states(changed)
+    by_farm = Window.partitionBy(*FARM_KEY).orderBy("month")
     farm_state = farm_state.withColumn("prev_running", F.coalesce(F.lag("running").over(by_farm), F.lit(False)))
     farm_running_delta = farm_state.groupBy("month").agg(
         F.sum(F.col("running").cast("int") - F.col("prev_running").cast("int")).alias("d_running_farms")
     )
     pond_delta = changed.groupBy("month").agg(
         F.sum(F.col("prev_status").isNull().cast("int")).alias("d_ponds"),
-        F.sum(status_delta(FULL_STATUS)).alias("d_full"),
-        F.sum(status_delta(PARTIAL_STATUS)).alias("d_partial"),
-        F.sum(status_delta(RUNNING_STATUS)).alias("d_running_ponds"),
+        F.sum(_status_delta(FULL_STATUS)).alias("d_full"),
+        F.sum(_status_delta(PARTIAL_STATUS)).alias("d_partial"),
+        F.sum(_status_delta(RUNNING_STATUS)).alias("d_running_ponds"),
     )
     span = log.where(F.col("ts").isNotNull()).agg(
         F.trunc(F.min("ts"), "month").cast("date").alias("lo"), F.trunc(F.max("ts"), "month").cast("date").alias("hi")

@@ -122,3 +122,24 @@ def zone_totals(rows: DataFrame) -> DataFrame:
         F.sum("total").cast(QUANTITY_OUT).alias("sum_total"),
         F.count_if(F.col("total") == 0).alias("n_zero"),
     ).select("zone", F.col("zone_pos").cast("int").alias("zone_pos"), "n_farms", "sum_total", "n_zero")
+
+
+def zone_item_totals(farms: DataFrame, quantities: DataFrame, items: DataFrame) -> DataFrame:
+    """Per reported zone and item: the quantity its farms' codes bought and how many farms bought it.
+
+    Farms are counted per zone and code and multiplied with the code's quantity, so the
+    farm x item grid is never built.  Items that a zone did not buy stand with 0.
+    """
+    zone = ["zone", "zone_pos"]
+    codes = farms.where(F.col("customer_code") != "").groupBy(*zone, "customer_code").agg(F.count(F.lit(1)).alias("n"))
+    bought = quantities.join(items.select("item_pos", F.col("item").alias("item_description")), "item_description")
+    sums = codes.join(bought, "customer_code").groupBy(*zone, "item_pos").agg(
+        F.sum(F.col("quantity") * F.col("n")).alias("quantity"), F.sum(F.when(F.col("quantity") != 0, F.col("n"))).alias("n_buying_farms")
+    )
+    last = items.select(F.max("item_pos")).scalar()
+    cells = farms.select(*zone).distinct().where(items.exists()).select(*zone, F.explode(F.sequence(F.lit(1), last)).alias("item_pos"))
+    filled = cells.join(items.select("item_pos", "item"), "item_pos").join(sums, [*zone, "item_pos"], "left")
+    return filled.select(
+        "zone", F.col("zone_pos").cast("int").alias("zone_pos"), F.col("item_pos").cast("int").alias("item_pos"), "item",
+        F.coalesce(F.col("quantity").cast(QUANTITY_OUT), F.lit(0.0)).alias("quantity"), F.coalesce("n_buying_farms", F.lit(0)).cast("long").alias("n_buying_farms"),
+    )

@@ -24,7 +24,8 @@ class ZoneReport:
 
     Building it checks the inputs first (missing customer columns and sales
     without any valid date are errors, as is a reversed or out-of-range
-    period); a sheet without sales lines gives an empty report.
+    period); a sheet without sales lines gives an empty report.  With
+    ``sales_only`` the customer list is not opened, for uses that need no farms.
     """
 
     inputs: SheetInputs
@@ -46,8 +47,10 @@ class ZoneReport:
         zones: list[str] | None = None,
         whole_end_day: bool = False,
         trim_items: bool = False,
+        sales_only: bool = False,
     ) -> "ZoneReport":
-        checks.raise_for_missing_customer_columns(inputs.raw_customers)
+        if not sales_only:
+            checks.raise_for_missing_customer_columns(inputs.raw_customers)
         bounds = sales.SalesBounds.of(inputs.sales)
         if bounds.n_lines == 0:
             return cls(inputs, None, None, prefix, zones, whole_end_day, trim_items, empty=True)
@@ -190,9 +193,9 @@ def farms_per_zone(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return build_report(spark, data_dir, **params).totals().select("zone", "zone_pos", "n_farms")
 
 
-def input_checks(spark: SparkSession, data_dir: str, start=None, end=None, prefix: str = sales.DEFAULT_PREFIX) -> DataFrame:
+def input_checks(spark: SparkSession, data_dir: str, start=None, end=None, prefix: str = sales.DEFAULT_PREFIX, fmt: str = "parquet") -> DataFrame:
     """The five conditions that stop the report, each with its observed value."""
-    inputs = load(spark, data_dir)
+    inputs = load(spark, data_dir, fmt)
     return checks.input_checks(inputs.raw_customers, inputs.sales, inputs.farm_summary, start, end, prefix)
 
 
@@ -216,13 +219,14 @@ def zone_report_period_comparison(
     a_start=None, a_end=None, b_start=None, b_end=None,
     prefix: str = sales.DEFAULT_PREFIX,
     zones: list[str] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Each reported farm's probiotic total in two ranges side by side, with the change.
 
     Without explicit ranges the sales period is split at its midpoint: range
     a is the first half and range b the second.
     """
-    inputs = load(spark, data_dir)
+    inputs = load(spark, data_dir, fmt)
     checks.raise_for_missing_customer_columns(inputs.raw_customers)
     bounds = sales.SalesBounds.of(inputs.sales)
     if bounds.n_lines == 0:
@@ -280,10 +284,9 @@ def zone_item_totals(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     code shared by several farms counts once per farm.
     """
     run = build_report(spark, data_dir, **params)
-    long = run.long()
-    return long.groupBy("zone", "zone_pos", "item_pos", "item").agg(
-        F.sum("quantity").alias("quantity"), F.count_if(F.col("quantity") != 0).alias("n_buying_farms")
-    )
+    if run.empty:
+        return spark.createDataFrame([], "zone string, zone_pos int, item_pos int, item string, quantity double, n_buying_farms bigint")
+    return report.zone_item_totals(run.farms, run.quantities, run.items)
 
 
 def probiotic_use_per_open_pond(spark: SparkSession, data_dir: str, **params) -> DataFrame:

@@ -74,10 +74,6 @@ def fresh_run_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name, uuid.uuid4().hex)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

@@ -22,13 +22,13 @@ CSV_OPTIONS = {
 def write_text_file(lines: DataFrame, folder: str, file_name: str, order: list[str] | None = None) -> str:
     """Write ``line`` values, sorted by ``order`` (default ``line_no``), as one text file ``folder/file_name``.
 
-    Lines are sorted across the cluster and written by one writer, because
-    the result is a single download; the part file is then renamed in place.
+    One task sorts and writes the lines, because the result is a single
+    download; the part file is then renamed in place.
     Only the staging folder made by this call is removed.
     """
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    lines.orderBy(*(order or ["line_no"])).select("line").coalesce(1).write.option("lineSep", "\n").text(staging)
+    lines.repartition(1).sortWithinPartitions(*(order or ["line_no"])).select("line").write.option("lineSep", "\n").text(staging)
     fs, staging_path = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")

@@ -18,6 +18,8 @@ log_all AS (
            coalesce(nullif(feed_per_day, 'nan'), '') AS feed_per_day,
            coalesce(nullif(water_color, 'nan'), '') AS water_color,
            coalesce(nullif(remark, 'nan'), '') AS remark,
+           coalesce(nullif(issues, 'nan'), '') AS issues,
+           coalesce(nullif(species_culture, 'nan'), '') AS species_culture,
            coalesce(nullif(harvest_date, 'nan'), '') AS harvest_date,
            coalesce(nullif(harvest_kg, 'nan'), '') AS harvest_kg,
            coalesce(nullif(harvest_date_2, 'nan'), '') AS harvest_date_2,
@@ -44,6 +46,8 @@ sales_c AS (
            coalesce(item_description, '') AS item_description,
            coalesce(customer_code, '') AS customer_code,
            coalesce(quantity, '') AS quantity,
+           coalesce(sales_amt, '') AS sales_amt,
+           coalesce(settle, '') AS settle,
            CASE WHEN regexp_full_match(replace(trim(coalesce(quantity, ''), __WS__), ',', ''), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
                 THEN coalesce(try_cast(replace(trim(quantity, __WS__), ',', '') AS DECIMAL(28, 6)), 0)
                 ELSE 0 END::DECIMAL(28, 6) AS quantity_value,
