@@ -56,3 +56,16 @@ def test_pond_windows_are_partitioned(spark, sf001):
     assert all("windowspecdefinition(customer" in a for a in arguments)
     # Row-level windows are split by day as well as by pond.
     assert any("_day" in a and "row_no" in a for a in arguments)
+
+
+def test_rows_of_a_busy_pond_are_dealt_by_day(spark, sf001):
+    """Row-level windows read an exchange on pond and day, not one on the pond alone."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(status.pond_status_changes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: ([^\n]*)\nArguments: hashpartitioning\(([^)]*)\)", text)
+    dealt = [keys for columns, keys in exchanges if "row_no" in columns]
+    assert dealt and all("_day" in keys for keys in dealt)
