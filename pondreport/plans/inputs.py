@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pondreport.operators import cleaning, dimension, ponds
 from pondreport.sources.sheets import read_sheet, sheet_path
@@ -16,15 +17,20 @@ class SheetInputs:
     """Raw and conformed views of the pond log, the sales sheet and the customer list.
 
     Every attribute is a lazy DataFrame; nothing is read until an action runs.
+    ``fmt`` is one format for all sheets, or one per sheet (``pond_log``, ``sales``, ``customers``).
     """
 
     spark: SparkSession
     data_dir: str
-    fmt: str = "parquet"
+    fmt: str | dict[str, str] = "parquet"
     options: dict = field(default_factory=dict)
 
     def _read(self, sheet: str) -> DataFrame:
-        return read_sheet(self.spark, sheet_path(self.data_dir, sheet, self.fmt), self.fmt, **self.options)
+        fmt = self._format(sheet)
+        return read_sheet(self.spark, sheet_path(self.data_dir, sheet, fmt), fmt, **self.options)
+
+    def _format(self, sheet: str) -> str:
+        return self.fmt if isinstance(self.fmt, str) else self.fmt[sheet]
 
     @cached_property
     def raw_pond_log(self) -> DataFrame:
@@ -36,7 +42,11 @@ class SheetInputs:
 
     @cached_property
     def raw_customers(self) -> DataFrame:
-        return self._read("customers")
+        """The customer list; CSV writes the ids of its numeric column as 1804.0, which are whole numbers."""
+        raw = self._read("customers")
+        if self._format("customers") == "csv" and "customer_id" in raw.columns:
+            raw = raw.withColumn("customer_id", F.regexp_replace("customer_id", r"^(-?\d+)\.0\z", "$1"))
+        return raw
 
     @cached_property
     def pond_log(self) -> DataFrame:
@@ -68,5 +78,5 @@ class SheetInputs:
         return dimension.running_farms_enriched(self.farm_summary, self.dimension)
 
 
-def load(spark: SparkSession, data_dir: str, fmt: str = "parquet", **options: str) -> SheetInputs:
+def load(spark: SparkSession, data_dir: str, fmt: str | dict[str, str] = "parquet", **options: str) -> SheetInputs:
     return SheetInputs(spark, data_dir, fmt, dict(options))

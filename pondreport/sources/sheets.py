@@ -41,8 +41,8 @@ SHEET_FILES = {
 }
 
 
-# Every cell stays text; quotes inside quotes are doubled.
-READER_OPTIONS = {"csv": {"header": "true", "inferSchema": "false", "escape": '"'}}
+# Every cell stays text; quotes inside quotes are doubled; remarks hold line breaks.
+READER_OPTIONS = {"csv": {"header": "true", "inferSchema": "false", "escape": '"', "multiLine": "true"}}
 
 
 def snake_case(header: str) -> str:
@@ -60,6 +60,8 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet", **options:
 
     CSV is read with a header, without schema inference (every cell stays
     text) and with doubled-quote escaping; JSON and Parquet keep their types.
+    Cells may hold line breaks, so each CSV file is read by one task; pass
+    ``multiLine="false"`` to split large files that have none.
     When the export has no ``row_no``, one is derived from the file order and
     the row index inside each Parquet file, or from the scan order otherwise.
     """

@@ -50,7 +50,7 @@ def test_row_numbers_of_an_export_in_many_splits(spark, scratch):
     spark.conf.set(keys[0], "1500")
     spark.conf.set(keys[1], "0")
     try:
-        sheet = read_sheet(spark, f"{scratch}/sheet.csv", "csv")
+        sheet = read_sheet(spark, f"{scratch}/sheet.csv", "csv", multiLine="false")
         assert sheet.rdd.getNumPartitions() > 128
         assert all(r.row_no == int(r.id) + 1 for r in sheet.select("row_no", "id").collect())
     finally:

@@ -88,3 +88,10 @@ def test_zone_csv_export_reads_back(spark):
         lines = handle.read().splitlines()
     assert lines[0] == 'Customer Name,Farm Name with Code,Zyme,"Bio 1.5, L",Clear,Total'
     assert sorted(lines[1:]) == ["Ash,A1,7,4,0,11", "Birch,B1,2.5,0,0,2.5"]
+
+
+def test_csv_cells_keep_their_line_breaks(spark, scratch):
+    rows = [("1", 'a "quoted", first\nsecond line '), ("2", "plain")]
+    spark.createDataFrame(rows, "id string, remark string").coalesce(1).write.options(header=True, quoteAll=True, escape='"', ignoreTrailingWhiteSpace=False).csv(scratch + "/export.csv")
+    found = read_sheet(spark, scratch + "/export.csv", "csv").orderBy("row_no").select("id", "remark").collect()
+    assert [tuple(r) for r in found] == rows
