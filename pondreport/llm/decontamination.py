@@ -29,7 +29,7 @@ from pondreport.llm.textblocks import WordBlock, keep_rows, mix, window_hashes,
 
 # Benchmark texts are sent to every task in groups of at most this many characters;
 # a larger benchmark takes one search of the documents per group.
-GROUP_CHARS = 32 << 20
+GROUP_CHARS = 8 << 20
 _LANE_WORDS = 256
 _SPAN = pa.struct([("from", pa.int64()), ("to", pa.int64())])
 
@@ -41,21 +41,25 @@ def _words_of(block: WordBlock, first: int, last: int) -> tuple[bytes, ...]:
 
 
 class PatternTable:
-    """Shift table and buckets for patterns of one length."""
+    """Shift table and buckets for patterns of one length.
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[int]], hashes: dict[tuple[bytes, ...], np.ndarray]):
-        self.length, self.block = length, min(3, length)
-        rows = np.array([hashes[p] for p in patterns], np.uint64).reshape(len(patterns), length)
-        bits = max(12, int(len(rows) * length * 8).bit_length())
-        self.mask = np.uint64((1 << min(bits, 26)) - 1)
+    ``first`` holds the first word of each pattern in ``texts``, the words of all items.
+    Patterns are kept as positions in these texts, some 30 bytes each.
+    """
+
+    def __init__(self, length: int, texts: WordBlock, first: np.ndarray):
+        self.length, self.block, self.texts = length, min(3, length), texts
+        blocks = self._blocks(texts.hashes)
+        self.mask = np.uint64((1 << min(max(12, (32 * len(first)).bit_length()), 24)) - 1)
         self.shift = np.full(int(self.mask) + 1, length - self.block + 1, np.int16)
-        for end in range(self.block, length + 1):
-            cells = (self._blocks(rows[:, end - self.block : end].ravel())[:: self.block] & self.mask).astype(np.int64)
-            np.minimum.at(self.shift, cells, length - end)
-        self.buckets: dict[int, list[tuple[tuple[bytes, ...], set[int]]]] = defaultdict(list)
-        for key, (words, items) in zip(self._windows(rows.ravel())[::length].tolist(), patterns.items()):
-            self.buckets[key].append((words, items))
-        self.keys = np.array(sorted(self.buckets), np.uint64)
+        for end in range(length, self.block - 1, -1):
+            cells = (blocks[first + end - self.block] & self.mask).astype(np.int64)
+            self.shift[cells] = np.minimum(self.shift[cells], length - end)
+        # A bucket is a run of equal keys.
+        keys = self._windows(texts.hashes)[first]
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.first = keys[order], first[order]
+        self.items = np.searchsorted(texts.docs, self.first, "right") - 1
 
     def _blocks(self, hashes: np.ndarray) -> np.ndarray:
         return window_hashes(hashes, self.block)
@@ -86,27 +90,24 @@ class PatternTable:
             return
         windows = block.hashes[ends[:, None] + np.arange(1 - self.length, 1)]
         keys = self._windows(windows.ravel())[:: self.length]
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        match = self.keys[place] == keys
-        for end, key in zip(ends[match].tolist(), keys[match].tolist()):
+        low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
+        match = low < high
+        for end, bucket in zip(ends[match].tolist(), zip(low[match].tolist(), high[match].tolist())):
             words = _words_of(block, end - self.length + 1, end)
-            for pattern, items in self.buckets[key]:
-                if pattern == words:
-                    yield end, items
+            same = [k for k in range(*bucket) if _words_of(self.texts, self.first[k], self.first[k] + self.length - 1) == words]
+            if same:
+                yield end, set(self.items[same].tolist())
 
 
 def build_tables(texts: pa.Array, window: int) -> list[PatternTable]:
     """Pattern tables, one per pattern length, over the rows of ``texts``."""
-    patterns: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-    hashes: dict[tuple[bytes, ...], np.ndarray] = {}
-    for block in word_blocks(texts):
-        for row, (low, high) in enumerate(zip(block.docs[:-1], block.docs[1:])):
-            size = min(window, int(high - low))
-            for start in range(low, high - size + 1) if size else ():
-                words = _words_of(block, start, start + size - 1)
-                patterns[size][words].add(block.first + row)
-                hashes[words] = block.hashes[start : start + size]
-    return [PatternTable(size, found, hashes) for size, found in sorted(patterns.items())]
+    tables = []
+    for block in word_blocks(texts, limit=max(1, texts.nbytes)):
+        item = block.doc_of_word()
+        length = np.minimum(np.diff(block.docs), window)[item]
+        whole = np.arange(len(item)) + length <= block.docs[1:][item]
+        tables += [PatternTable(int(n), block, np.flatnonzero(whole & (length == n))) for n in np.unique(length)]
+    return tables
 
 
 def _merged(ends: list[tuple[int, int]]) -> list[dict[str, int]]:
