@@ -81,14 +81,23 @@ def _with_row_no(df: DataFrame, fmt: str) -> DataFrame:
     """Number the rows in the order of the export: by file path, then by place in the file.
 
     Parquet gives each row's index in its file.  Other formats are read in splits, in which
-    the scan's row ids ascend.  Counting the rows of each file or split and adding up the
-    counts before it gives unique numbers; only one row per split is ever sorted.
+    the scan's row ids ascend.
     """
     block = F.lit(0) if fmt == "parquet" else F.col("_metadata.file_block_start")
     within = F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id()
     placed = df.select("*", F.col("_metadata.file_path").alias("_file"), block.cast("long").alias("_block"), within.alias("_within"))
-    splits = placed.groupBy("_file", "_block").agg(F.min("_within").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("_file", "_block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
-    numbered = placed.join(F.broadcast(splits), ["_file", "_block"]).withColumn("row_no", F.col("_within") + F.col("_offset"))
-    return numbered.drop("_file", "_block", "_within", "_offset")
+    return number_splits(placed, ["_file", "_block"])
+
+
+def number_splits(placed: DataFrame, keys: list[str], start: int = 0) -> DataFrame:
+    """Add ``row_no``, counted from ``start`` + 1 over splits in the order of ``keys`` and, inside
+    a split, in the order of ``_within``; drops these columns.
+
+    Counting the rows of each split and adding up the counts before it gives unique numbers;
+    only one row per split is ever sorted.
+    """
+    splits = placed.groupBy(*keys).agg(F.min("_within").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(*keys, (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1 + start).alias("_offset"))
+    numbered = placed.join(F.broadcast(splits), keys).withColumn("row_no", F.col("_within") + F.col("_offset"))
+    return numbered.drop(*keys, "_within", "_offset")

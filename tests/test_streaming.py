@@ -187,3 +187,24 @@ def test_csv_stream_gives_the_batch_result(spark, sf001):
     spark.read.parquet(f"{sf001}/pond_log.parquet").where("remark is null or not remark rlike '[\\n\\r]'").limit(500).write.option("escape", '"').option("header", "true").csv(f"{folder}/pond_log.csv")
     expected = ponds.pond_status(load(spark, folder, "csv").pond_log).select("customer", "farm", "pond", "latest_row_no", "status")
     _same(jobs.pond_status_stream(spark, folder, fmt="csv"), expected)
+
+
+def test_plain_exports_number_the_sheet_however_they_arrive(spark):
+    import csv
+
+    # Made-up log rows; one remark holds a line break, and one row is deleted.
+    header = ["Customer", "Farm Name with Code", "Pond Number", "Date", "Remark", "Deleted"]
+    cells = [["C", "F", f"P{k % 3}", f"2024-01-{k:02d}", "two\nlines" if k == 4 else "", "yes" if k == 6 else ""] for k in range(1, 13)]
+    expected = {(k, f"P{k % 3}", f"2024-01-{k:02d}") for k in range(1, 13) if k != 6}
+    for waves in ([[5, 1, 6]], [[5], [1, 6]], [[2, 2], [2], [2, 4]]):
+        data, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+        os.mkdir(f"{data}/pond_log.csv")
+        at = file = 0
+        for sizes in waves:
+            for size in sizes:
+                with open(f"{data}/pond_log.csv/{file:03d}.csv", "w", newline="") as out:
+                    csv.writer(out).writerows([header, *cells[at : at + size]])
+                at, file = at + size, file + 1
+            result = jobs.plain_log_export_stream(spark, data, run)
+        rows = [(r.sheet_pos, r.pond, r.date) for r in jobs.plain_log_export_stream(spark, data, run).collect()]
+        assert len(rows) == len(expected) and set(rows) == expected and result.count() == len(rows)
