@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pondreport.llm.samples import may_be_among_first
 from pondreport.llm.textblocks import doc_slices, keep_rows, text_buffer
 
 SAMPLE_PER_LANGUAGE = 600
@@ -184,11 +185,14 @@ def classify(network: Network, column: pa.Array) -> np.ndarray:
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Excerpts (text, lang) of at most ``per_language`` labelled documents of each language,
     chosen by a hash of their id (``docs``: doc_id, text, lang)."""
-    known = docs.where("text is not null and lang is not null and doc_id is not null")
+    known = docs.where("lang is not null and doc_id is not null")
+    # One row per language, as many as the network has outputs.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids")))
+    near = known.select("doc_id", "lang").join(sizes, "lang").where(may_be_among_first(per_language, "ids")).select("doc_id", "lang").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id").distinct()
+    chosen = near.withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id").distinct()
     start = F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = known.join(F.broadcast(chosen), "doc_id", "left_semi")
+    excerpts = known.where("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
     return excerpts.select(F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"), F.col("lang").cast("string").alias("lang"))
 
 

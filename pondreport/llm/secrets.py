@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pondreport.llm.samples import sample_ids
 from pondreport.llm.textblocks import doc_slices, text_buffer
 
 SAMPLE_DOCUMENTS = 2000
@@ -101,7 +102,6 @@ class MarkovRatio:
 
 def train_on(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> MarkovRatio:
     """Learn from the key-like runs and words of ``sample`` documents, chosen by a hash of their id."""
-    chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +116,7 @@ def train_on(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> MarkovRatio:
                 labels += [False] * len(rest)
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels, pa.bool_())], ["value", "secret"])
 
-    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(runs, "value string, secret boolean")
+    found = docs.where("text is not null").join(F.broadcast(sample_ids(docs, sample)), "doc_id", "left_semi").select("text").mapInArrow(runs, "value string, secret boolean")
     counted = found.groupBy("value", "secret").agg(F.count("*").alias("n")).collect()
     tail = lambda s: re.search(r"[A-Za-z0-9+/_=]*$", s)[0].encode()
     strings = {flag: [tail(r.value) for r in sorted(counted) if r.secret is flag] for flag in (True, False)}
