@@ -55,12 +55,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of runs of key characters that are long enough to be scored."""
+def _runs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of key characters that are long enough to be scored.
+
+    ``edges`` are the offsets of the rows in ``data``; no run crosses one.
+    """
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _KEY_CHARS[data]
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    cuts = np.unique(edges[(edges > 0) & (edges < len(data))])
+    cuts = cuts[_KEY_CHARS[data[cuts - 1]] & _KEY_CHARS[data[cuts]]]
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
     long = ends - starts >= SHORTEST_RANDOM
     return starts[long], ends[long]
 
@@ -129,12 +135,11 @@ def _random_runs(model: MarkovRatio, column: pa.Array) -> dict[int, list[tuple[i
     found: dict[int, list[tuple[int, int]]] = {}
     for first, last in doc_slices(offsets):
         part, edges = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        starts, ends = _runs(part)
+        starts, ends = _runs(part, edges)
         random = model.scores(part, starts, ends) >= CLEARLY_RANDOM
         for start, end in zip(starts[random].tolist(), ends[random].tolist()):
             row = int(np.searchsorted(edges, start, "right")) - 1
-            if end <= edges[row + 1]:
-                found.setdefault(first + row, []).append((start - int(edges[row]), end - int(edges[row])))
+            found.setdefault(first + row, []).append((start - int(edges[row]), end - int(edges[row])))
     return found
 
 

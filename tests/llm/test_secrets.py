@@ -7,6 +7,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 
 from pondreport.llm import secrets
@@ -54,6 +55,16 @@ def test_random_strings_are_told_from_identifiers(spark, model):
     assert [flagged[100 + i] for i in range(len(names))] == [""] * len(names)
 
 
+def test_neighbouring_rows_do_not_hide_keys(model):
+    rng = random.Random(4)
+    keys = ["".join(rng.choice(string.ascii_letters + string.digits) for _ in range(32)) for _ in range(50)]
+    texts = [t for k in keys for t in (f"see {k}", "next", "", None, f"{k} end")]
+    together = list(secrets.spans_of(pa.array(texts), model))
+    assert together == [next(secrets.spans_of(pa.array([t], pa.string()), model)) for t in texts]
+    assert sum(spans == [(4, 3, 36)] for spans in together[::5]) >= 48
+    assert sum(spans == [(0, 3, 32)] for spans in together[4::5]) >= 48
+
+
 def test_masking_keeps_rows_and_columns(spark, model):
     rows = [(1, "a password: hunter2hunter2 b", "x"), (2, None, "y"), (3, "clean", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
