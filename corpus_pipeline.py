@@ -6,7 +6,7 @@ Each stage takes (spark, docs, data_dir) and works on everything the stage befor
 2. keep one document of each class of near duplicates,
 3. drop documents that contain passages of the benchmark,
 4. mask secrets in the texts,
-5. pack the documents into sequences of 2048 tokens.
+5. pack the documents into sequences of 2048 tokens, and keep the token ids of each piece.
 
 ``run`` writes what a stage returns as Parquet to the shared folder of the session and reads
 it again for the next one, so a lost executor never repeats an earlier stage.

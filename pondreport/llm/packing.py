@@ -18,7 +18,6 @@ tasks, and a task holds one batch, so memory does not grow with the input.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,7 +29,9 @@ from pyspark.sql import DataFrame
 from pondreport.llm.tokens import encoder
 
 BATCH_TOKENS = 1 << 22
-SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+# Token ids in a batch of output rows, about.
+OUTPUT_TOKENS = 1 << 20
+SCHEMA = "doc_id bigint, start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint"
 _COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
 
 
@@ -90,7 +91,7 @@ def fill_windows(counts: np.ndarray, window: int) -> Iterator[list[int]]:
 
 
 class Packer:
-    """Packs the documents of one task; yields pieces as tuples in the order of SCHEMA."""
+    """Packs the documents of one task; yields pieces as tuples in the order of SCHEMA, ids as bytes."""
 
     def __init__(self, window: int, first_sequence: int, batch_tokens: int):
         self.window, self.sequence, self.batch_tokens = window, first_sequence, batch_tokens
@@ -99,7 +100,7 @@ class Packer:
 
     def _piece(self, doc: tuple, start: int, length: int, sequence: int, offset: int) -> tuple:
         doc_id, ids, base, total = doc
-        return doc_id, start, length, zlib.crc32(ids[4 * (start - base) : 4 * (start - base + length)]), total, sequence, offset
+        return doc_id, start, length, ids[4 * (start - base) : 4 * (start - base + length)], total, sequence, offset
 
     def _next(self) -> int:
         self.sequence += 1
@@ -171,7 +172,8 @@ class Packer:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """One row per piece of a document: where it begins in the document's ids, its length
-    and CRC-32, and the sequence and offset it is packed at.
+    and token ids, and the sequence and offset it is packed at.  The pieces of a sequence,
+    by offset, are its training tokens.
 
     A null or empty text is packed as its end-of-text id alone.  Rows with equal ids are
     packed one by one.
@@ -187,11 +189,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        size = 0
         for row in rows(batches):
             held.append(row)
-            if len(held) == 20_000:
+            size += row[2]
+            if len(held) == 20_000 or size >= OUTPUT_TOKENS:
                 yield _batch(held)
-                held = []
+                held, size = [], 0
         if held:
             yield _batch(held)
 
@@ -199,4 +203,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], _COLUMNS)
+    columns = dict(zip(_COLUMNS, zip(*rows)))
+    ids = np.frombuffer(b"".join(columns.pop("ids")), "<i4")
+    arrays = {name: pa.array(values, pa.int64()) for name, values in columns.items()}
+    arrays["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *columns["length"]]), pa.int32()), pa.array(ids, pa.int32()))
+    return pa.RecordBatch.from_arrays([arrays[name] for name in _COLUMNS], _COLUMNS)

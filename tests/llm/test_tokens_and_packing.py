@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pondreport.llm import packing, tokens
+from pondreport.llm import packing, queries, tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["a", "b", "é", "ß", "中", "٣", "²", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "'s", "'ll", ".", ",", "…", "<|endoftext|>", "<|end", "the", "ing", "\r\n", "😀", "\x00"]
@@ -62,7 +62,7 @@ def test_packing_round_trip(spark, library, batch_tokens):
         at = 0
         for p in sorted(by_doc[i], key=lambda p: p.start):
             assert (p.start, p.doc_tokens) == (at, len(ids))
-            assert p.ids_crc32 == zlib.crc32(ids[at : at + p.length].tobytes())
+            assert p.ids == ids[at : at + p.length].tolist()
             at += p.length
         assert at == len(ids)
     for parts in sequences.values():
@@ -73,6 +73,16 @@ def test_packing_round_trip(spark, library, batch_tokens):
         assert at == window or at < window and at & (at - 1) == 0
 
 
+def test_packed_sequences_have_checksums(spark, library, scratch):
+    rows = list(enumerate([*texts(60), "word " * 5000, "", None]))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    ids = {i: np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4") for i, text in rows}
+    pieces = queries.packed_sequences(spark, scratch).collect()
+    assert sum(p.length for p in pieces) == sum(map(len, ids.values()))
+    for p in pieces:
+        assert p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length].tobytes())
+
+
 def test_packing_keeps_most_rests_whole():
     rng = np.random.default_rng(2)
     packer = packing.Packer(2048, 0, 1 << 30)
