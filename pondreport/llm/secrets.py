@@ -8,7 +8,8 @@ the log-likelihood ratio says random clearly enough, the run is reported as ``ra
 The models learn from a bounded, labelled sample of documents (``SAMPLE_DOCUMENTS``): the
 values that the patterns find are labelled random, all other runs ordinary.  Uniform draws
 from the usual key alphabets are added to the random side, so that keys of kinds the sample
-lacks are known too.
+lacks are known too.  Ordinary runs count once more in capitals, which are rare in the sample
+but common in headings and names of constants.
 
 A null text counts as empty.  Positions are code points, ends exclusive.
 """
@@ -31,7 +32,8 @@ from pondreport.llm.samples import sample_ids
 from pondreport.llm.textblocks import doc_slices, text_buffer
 
 SAMPLE_DOCUMENTS = 2000
-SHORTEST_RANDOM = 20
+# A shorter run says too little about how it was made.
+SHORTEST_RANDOM = 12
 # Mean log-likelihood ratio per character from which a run counts as random.
 CLEARLY_RANDOM = 0.25
 KINDS = ("assign", "access", "hex", "random")
@@ -91,7 +93,7 @@ class MarkovRatio:
         drawn = [bytes(rng.choice(np.frombuffer(a.encode(), np.uint8), 40).tolist()) for a in _ALPHABETS for _ in range(400)]
         size = int(_KEY_CHARS.sum())
         logs = []
-        for strings in ([*random_strings, *drawn], identifiers):
+        for strings in ([*random_strings, *drawn], [*identifiers, *(s.upper() for s in identifiers)]):
             counts = _pair_counts(strings)
             # Back off to how common a character is at all.
             overall = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * size)

@@ -55,6 +55,15 @@ def test_random_strings_are_told_from_identifiers(spark, model):
     assert [flagged[100 + i] for i in range(len(names))] == [""] * len(names)
 
 
+def test_short_keys_are_told_from_identifiers(spark, model):
+    rng = random.Random(6)
+    keys = ["".join(rng.choice(string.ascii_letters + string.digits) for _ in range(12 + i % 8)) for i in range(200)]
+    names = ["get_response", "HttpResponse", "user_environment", "getConfiguration", "CONFIGURATION", "USER_ENVIRONMENT", "internationalname"]
+    spans = list(secrets.spans_of(pa.array([f"see {k} end" for k in [*keys, *names]]), model))
+    assert sum(s == [(4, 3, 4 + len(k))] for k, s in zip(keys, spans)) >= 190
+    assert spans[200:] == [[]] * len(names)
+
+
 def test_neighbouring_rows_do_not_hide_keys(model):
     rng = random.Random(4)
     keys = ["".join(rng.choice(string.ascii_letters + string.digits) for _ in range(32)) for _ in range(50)]
