@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,6 +58,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _covered(spans: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Start and end of the parts of a text that sorted spans cover together."""
+    parts: list[list[int]] = []
+    for start, _, end in spans:
+        if parts and start <= parts[-1][1]:
+            parts[-1][1] = max(parts[-1][1], end)
+        else:
+            parts.append([start, end])
+    return parts
+
+
 def _runs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of runs of key characters that are long enough to be scored.
 
@@ -155,7 +167,10 @@ def _suspects(column: pa.Array) -> np.ndarray:
 
 
 def spans_of(column: pa.Array, model: MarkovRatio) -> Iterator[list[tuple[int, int, int]]]:
-    """All secret spans of each row: (start, kind, end)."""
+    """All secret spans of each row: (start, kind, end).
+
+    A random run is left out only if the patterns' spans cover all of it.
+    """
     suspects, random = _suspects(column), _random_runs(model, column)
     for row in range(len(column)):
         if not suspects[row] and row not in random:
@@ -163,10 +178,13 @@ def spans_of(column: pa.Array, model: MarkovRatio) -> Iterator[list[tuple[int, i
             continue
         text = column[row].as_py() or ""
         found = pattern_spans(text)
-        raw = text.encode() if row in random else b""
-        for start, end in random.get(row, ()):
-            start, end = len(raw[:start].decode()), len(raw[:end].decode())
-            if not any(a < end and start < b for a, _, b in found):
+        parts, raw = _covered(found), text.encode() if row in random else b""
+        at = end = 0
+        for first, last in random.get(row, ()):
+            start = end + len(raw[at:first].decode())
+            at, end = last, start + last - first
+            part = bisect_right(parts, [start, len(text)]) - 1
+            if part < 0 or parts[part][1] < end:
                 found.append((start, KINDS.index("random"), end))
         yield sorted(found)
 

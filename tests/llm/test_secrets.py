@@ -74,6 +74,15 @@ def test_neighbouring_rows_do_not_hide_keys(model):
     assert sum(spans == [(0, 3, 32)] for spans in together[4::5]) >= 48
 
 
+def test_keys_beside_pattern_matches(spark, model):
+    rng = random.Random(7)
+    key = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(40))
+    text = f"é AKIA{'Z9Q4' * 4}/{key} token={key} end"
+    assert next(secrets.spans_of(pa.array([text]), model)) == [(2, 1, 22), (2, 3, 63), (64, 0, 110)]
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secrets.mask_secrets(docs, model).first().text == "é [secret] [secret] end"
+
+
 def test_masking_keeps_rows_and_columns(spark, model):
     rows = [(1, "a password: hunter2hunter2 b", "x"), (2, None, "y"), (3, "clean", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
