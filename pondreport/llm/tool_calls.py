@@ -11,17 +11,18 @@
 Every call and every result is kept.  ``status`` says what is wrong with its links:
 ``linked``, ``unanswered`` (no result), ``orphan`` (a result without a call), ``dangling``
 (refers to a call that does not exist) or ``cyclic`` (its references never end; ``step`` is
-null).  If an identifier repeats in a conversation, the earliest call and result count and
-``repeats`` tells how many further calls there are.  Arguments that are null count as ``{}``.
+null).  If an identifier repeats in a conversation, calls and results are paired in the order
+of their turns, and ``repeats`` tells how many further calls have it.  Without an identifier
+a call or result has no links.  Arguments that are null count as ``{}``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pondreport.session import materialize
@@ -118,53 +119,84 @@ def _checked(joined: DataFrame) -> DataFrame:
     return joined.mapInArrow(check, "conv_id bigint, call_id string, turn bigint, name string, repeats bigint, answered boolean, orphan boolean, needs array<string>, errors array<string>, json string")
 
 
-def _steps(calls: DataFrame) -> DataFrame:
+def _paired(events: DataFrame) -> DataFrame:
+    """One row per call with its result, and per result that is left over.
+
+    An identifier may be used again after a result.  Each such use is a group of its own, in
+    which results belong to calls in their order; if results are missing, to the latest calls.
+    """
+    same, order = Window.partitionBy(*KEY), ["turn", "is_result", "name", "arguments", "result"]
+    after_result = F.coalesce(F.lag("is_result").over(same.orderBy(*order)), F.lit(True))
+    rows = events.withColumn("begins", (~F.col("is_result") & after_result).cast("int"))
+    rows = rows.withColumn("use", F.sum("begins").over(same.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    # Results before the first call come last among its results.
+    rows = rows.withColumn("early", F.col("use") == 0).withColumn("use", F.greatest("use", F.lit(1)))
+    use = Window.partitionBy(*KEY, "use")
+    missing = F.greatest(F.count_if(~F.col("is_result")).over(use) - F.count_if("is_result").over(use), F.lit(0))
+    place = F.row_number().over(Window.partitionBy(*KEY, "use", "is_result").orderBy("early", *order))
+    rows = rows.withColumn("place", place - F.when(F.col("is_result"), 0).otherwise(missing))
+    rows = rows.withColumn("repeats", F.greatest(F.count_if(~F.col("is_result")).over(same) - 1, F.lit(0)))
+    return rows.groupBy(*KEY, "use", "place").agg(*_sides(F.max), F.max("repeats").alias("repeats")).drop("use", "place")
+
+
+def _sides(pick: Callable[[Column], Column] = lambda side: side) -> list[Column]:
+    call = F.when(~F.col("is_result"), F.struct("turn", "name", "arguments"))
+    return [pick(call).alias("call"), pick(F.when(F.col("is_result"), F.struct("turn", "result"))).alias("answer")]
+
+
+def _links(calls: DataFrame) -> DataFrame:
+    """The ``row`` of each call that refers to others, and of the call ``needed``: the latest one
+    with that identifier so far, else the first; null if there is none."""
+    asks = calls.withColumn("needed", F.explode("needs"))
+    own = F.col("call_id").eqNullSafe(F.col("needed"))
+    asks = asks.select("conv_id", F.col("needed").alias("call_id"), "turn", F.when(own, F.col("row")).otherwise(2**63 - 1).alias("at"), F.lit(None).cast("bigint").alias("target"), "row", F.lit(True).alias("asks"))
+    targets = calls.where("call_id is not null").select(*KEY, "turn", F.col("row").alias("at"), F.col("row").alias("target"), F.lit(None).cast("bigint").alias("row"), F.lit(False).alias("asks"))
+    order = Window.partitionBy(*KEY).orderBy("turn", "at", F.col("target").asc_nulls_first())
+    latest = F.last("target", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.first("target", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return asks.unionByName(targets).select("row", F.coalesce(latest, first).alias("needed"), "asks").where("asks").drop("asks")
+
+
+def _steps(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Topological step of each call; one round for each step of the longest chain."""
-    links = materialize(calls.select(*KEY, F.explode("needs").alias("needed")))
-    done = calls.where(F.size("needs") == 0).select(*KEY, F.lit(0).alias("step"))
-    known = materialize(done)
+    known = materialize(calls.where(F.size("needs") == 0).select("row", F.lit(0).alias("step")))
     while True:
-        found = known.select("conv_id", F.col("call_id").alias("needed"), F.col("step").alias("before"))
-        ready = links.join(known.select(*KEY), KEY, "left_anti").join(found, ["conv_id", "needed"], "left")
-        new = ready.groupBy(*KEY).agg(F.max("before").alias("before"), F.count_if(F.col("before").isNull()).alias("open")).where("open = 0")
-        new = materialize(new.select(*KEY, (F.col("before") + 1).alias("step")))
+        found = known.select(F.col("row").alias("needed"), F.col("step").alias("before"))
+        ready = links.join(known.select("row"), "row", "left_anti").join(found, "needed", "left")
+        new = ready.groupBy("row").agg(F.max("before").alias("before"), F.count_if(F.col("before").isNull()).alias("open")).where("open = 0")
+        new = materialize(new.select("row", (F.col("before") + 1).alias("step")))
         if new.isEmpty():
             return known
         known = materialize(known.unionByName(new))
 
 
-def _attach(rows: DataFrame, more: DataFrame) -> DataFrame:
-    """Left join by the key, null keys included."""
-    more = more.withColumnsRenamed({k: f"other_{k}" for k in KEY})
-    return rows.join(more, [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in KEY], "left").drop(*(f"other_{k}" for k in KEY))
-
-
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call, and per result without a call.
 
     ``calls``: conv_id, call_id, turn, name, arguments (JSON text); ``results``: conv_id,
     call_id, turn, content; ``schemas``: name, schema (JSON text).
     """
-    first = calls.groupBy(*KEY).agg(F.min(F.struct("turn", "name", "arguments")).alias("call"), (F.count("*") - 1).alias("repeats"))
-    answer = results.groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("answer"))
-    answer = answer.withColumnsRenamed({k: f"to_{k}" for k in KEY})
-    same = [F.col(k).eqNullSafe(F.col(f"to_{k}")) for k in KEY]
-    linked = first.join(answer, same, "full_outer").select(
-        *(F.coalesce(k, f"to_{k}").alias(k) for k in KEY),
-        F.coalesce("call.turn", "answer.turn").alias("turn"),
+    asked = calls.select(*KEY, "turn", "name", "arguments", F.lit(None).cast("string").alias("result"), F.lit(False).alias("is_result"))
+    told = results.select(*KEY, "turn", *(F.lit(None).cast("string").alias(c) for c in ("name", "arguments")), F.col("content").alias("result"), F.lit(True).alias("is_result"))
+    events = asked.unionByName(told)
+    alone = events.where("call_id is null").select(*KEY, *_sides(), F.lit(0).cast("bigint").alias("repeats"))
+    linked = _paired(events.where("call_id is not null")).unionByName(alone).select(
+        *KEY,
+        F.when(F.col("call").isNull(), F.col("answer.turn")).otherwise(F.col("call.turn")).alias("turn"),
         F.col("call.name").alias("name"),
         "call.arguments",
-        F.col("answer.content").alias("result"),
-        F.coalesce("repeats", F.lit(0)).alias("repeats"),
+        "answer.result",
+        "repeats",
         F.col("answer").isNotNull().alias("answered"),
         F.col("call").isNull().alias("orphan"),
     )
     known = schemas.groupBy(F.col("name").alias("tool")).agg(F.min("schema").alias("schema"))
-    checked = materialize(_checked(linked.join(known, F.col("name") == F.col("tool"), "left").drop("tool")))
-    asked = checked.where("not orphan").select(*KEY, "needs")
-    missing = asked.select(*KEY, F.explode("needs").alias("needed")).join(asked.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_anti")
-    dangling = missing.select(*KEY).distinct().withColumn("dangling", F.lit(True))
-    out = _attach(_attach(checked, _steps(asked)), dangling)
+    checked = _checked(linked.join(known, F.col("name") == F.col("tool"), "left").drop("tool"))
+    checked = materialize(checked.withColumn("row", F.when(~F.col("orphan"), F.monotonically_increasing_id())))
+    asked = checked.where("not orphan")
+    links = materialize(_links(asked))
+    dangling = links.where("needed is null").select("row", F.lit(True).alias("dangling")).distinct()
+    out = checked.join(_steps(asked, links), "row", "left").join(dangling, "row", "left")
     status = (
         F.when(F.col("orphan"), "orphan").when(F.col("dangling"), "dangling").when(F.col("step").isNull(), "cyclic").when(~F.col("answered"), "unanswered").otherwise("linked")
     )

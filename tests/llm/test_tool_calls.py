@@ -25,7 +25,11 @@ def test_linking(spark):
     ]
     results = [(1, "a", 2, '{"b": 1, "a": [1.50]}'), (1, "a", 3, "later"), (1, "b", 3, "text"), (1, "c", 4, None), (1, "x", 7, "?"), (2, "a", 5, "1"), (2, "b", 5, "1")]
     out = tool_calls.link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), spark.createDataFrame([("find", SCHEMA), ("find", SCHEMA)], "name string, schema string"))
-    rows = {(r.conv_id, r.call_id): r for r in out.collect()}
+    found = out.collect()
+    again = {(r.conv_id, r.call_id, r.turn): r for r in found if (r.conv_id, r.call_id, r.turn) in {(1, "a", 3), (1, "c", 9)}}
+    assert {k: (r.step, r.status) for k, r in again.items()} == {(1, "a", 3): (None, "orphan"), (1, "c", 9): (0, "unanswered")}
+    rows = {(r.conv_id, r.call_id): r for r in found if r not in again.values()}
+    assert len(found) == len(rows) + 2
     assert {k: (r.step, r.status) for k, r in rows.items()} == {
         (1, "a"): (0, "linked"), (1, "b"): (1, "linked"), (1, "c"): (2, "linked"), (1, "d"): (None, "dangling"), (1, "e"): (0, "unanswered"),
         (1, "x"): (None, "orphan"), (2, "a"): (None, "cyclic"), (2, "b"): (None, "cyclic"), (None, None): (0, "unanswered"),
@@ -37,6 +41,25 @@ def test_linking(spark):
     assert rows[1, "e"].errors == ["$: not JSON", "no schema for this tool"]
 
 
+def test_identifiers_used_again_and_missing(spark):
+    text = lambda q: json.dumps({"q": q})
+    calls = [(1, "call_0", t, "find", text(f"ask {t}")) for t in (1, 3, 5)]
+    calls += [(1, "call_0", 7, "find", text({"$ref": "call_0"})), (1, "call_1", 7, "find", text({"$ref": "call_0"}))]
+    calls += [(1, None, 8, "find", text("x")), (1, None, 8, "find", text("x")), (1, None, 9, "find", text({"$ref": "call_1"}))]
+    calls += [(2, "b", 1, "find", text("p")), (2, "b", 2, "find", text("q")), (3, "late", 5, "find", text("r"))]
+    # The call at turn 3 has no result.
+    results = [(1, "call_0", t, f"told {t}") for t in (2, 6, 8)] + [(1, None, 9, "lost"), (1, None, 9, "lost"), (2, "b", 3, "P"), (2, "b", 4, "Q"), (3, "late", 1, "R")]
+    out = tool_calls.link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), spark.createDataFrame([("find", SCHEMA)], "name string, schema string"))
+    told = [(r.conv_id, r.call_id or "", r.turn, r.step, r.status, r.repeats, json.loads(r.json)["result"]) for r in out.collect()]
+    assert sorted(told, key=str) == sorted([
+        (1, "call_0", 1, 0, "linked", 3, "told 2"), (1, "call_0", 3, 0, "unanswered", 3, None), (1, "call_0", 5, 0, "linked", 3, "told 6"),
+        (1, "call_0", 7, 1, "linked", 3, "told 8"), (1, "call_1", 7, 2, "unanswered", 0, None),
+        (1, "", 8, 0, "unanswered", 0, None), (1, "", 8, 0, "unanswered", 0, None), (1, "", 9, 3, "unanswered", 0, None),
+        (1, "", 9, None, "orphan", 0, "lost"), (1, "", 9, None, "orphan", 0, "lost"),
+        (2, "b", 1, 0, "linked", 1, "P"), (2, "b", 2, 0, "linked", 1, "Q"), (3, "late", 5, 0, "linked", 0, "R"),
+    ], key=str)
+
+
 def test_nothing(spark):
     calls, results = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert tool_calls.link_tool_calls(calls, results, spark.createDataFrame([], "name string, schema string")).count() == 0
