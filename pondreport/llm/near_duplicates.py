@@ -1,12 +1,12 @@
-"""Similarity join of texts on word n-grams with a MinHash LSH forest.
+"""Similarity join of texts on word n-grams with banded MinHash signatures.
 
 A text is the set of its runs of five consecutive words (a text of fewer words is one
 run); two texts are linked if the Jaccard similarity of their sets is at least 0.8.
 
 * Texts with equal sets are one class from the start, however many copies there are.
-* Every set gets a signature for each tree of the forest.  In a sorted trie, texts meet
-  where they share a prefix of their signatures.  The prefix is shortened from its full
-  length until a pair at the threshold is found with the target recall.
+* Every set gets a signature for each tree, which is a band of minima.  Texts meet where all
+  minima of a band are equal.  All bands have the greatest length at which a pair at the
+  threshold is found with the target recall.
 * Texts that meet are compared exactly, in blocks of bounded size.  A pair that meets
   in several trees is counted in one.  A block returns each text's number of links and a
   spanning forest of them, never the pairs, so the output stays linear in a group's size.
