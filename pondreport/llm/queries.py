@@ -1,8 +1,9 @@
 """Each corpus operator applied to the tables of a data folder.
 
 A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic) and ``benchmark`` (item_id, text) as Parquet.  Every function returns one
-row per document (packing: per piece of a document).
+quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet.
+Every function returns one row per document (packing: per piece of a document; whitening: per vector
+and component).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pondreport.llm import decontamination, language, near_duplicates, packing, quality_rules, resampling, secrets, tokens, toxicity
+from pondreport.llm import decontamination, language, near_duplicates, packing, quality_rules, resampling, secrets, super_minhash, tokens, toxicity, whitening
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +89,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("poor"), (F.col("toxic") == 1).alias("toxic"))
     docs = table(spark, data_dir, "documents")
     return toxicity.classify(docs, toxicity.train_on(docs, labels, ["poor", "toxic"]))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their first four principal axes, each with variance 1."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by near-equal texts, and the one of each that is kept."""
+    return super_minhash.duplicate_components(table(spark, data_dir, "documents"))
