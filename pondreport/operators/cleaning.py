@@ -126,9 +126,17 @@ def conform_customer_list(raw: DataFrame, candidates: list[str] = CUSTOMER_CODE_
     return df.select("row_no", "customer", "farm", "zone", "customer_code", "code_source")
 
 
+def conform_customer_changes(raw: DataFrame) -> DataFrame:
+    """Entries of the customer list's history with text nulls as '', and ``ts`` parsed from ``valid_from``."""
+    cells = {"customer": "customer_name", "farm": "farm_name_with_code", "zone": "zone", "customer_code": "customer_code", "valid_from": "valid_from"}
+    df = raw.select(F.col("row_no").cast("long").alias("row_no"), *[null_to_blank(c).alias(name) for name, c in cells.items()])
+    return df.withColumn("ts", parse_sheet_timestamp("valid_from"))
+
+
 __all__ = [
     "DELETED_FLAGS",
     "HIDDEN_STATUS",
+    "conform_customer_changes",
     "conform_customer_list",
     "conform_pond_log",
     "conform_sales",

@@ -8,13 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pondreport.operators import cleaning, dimension, ponds
+from pondreport.operators import cleaning, cycles, dimension, ponds
 from pondreport.sources.sheets import read_sheet, sheet_path
 
 
 @dataclass
 class SheetInputs:
-    """Raw and conformed views of the pond log, the sales sheet and the customer list.
+    """Raw and conformed views of the pond log, the sales sheet and the customer list, and of the
+    sheets of the pilot range (``cycle_log``, ``cycle_sales``) and the customer list's history.
 
     Every attribute is a lazy DataFrame; nothing is read until an action runs.
     ``fmt`` is one format for all sheets, or one per sheet (``pond_log``, ``sales``, ``customers``).
@@ -61,6 +62,25 @@ class SheetInputs:
     def customers(self) -> DataFrame:
         return cleaning.conform_customer_list(self.raw_customers)
 
+    @cached_property
+    def customer_changes(self) -> DataFrame:
+        """Entries of the customer list's history, with ``ts``, the day from which they hold."""
+        return cleaning.conform_customer_changes(self._read("customer_changes"))
+
+    @cached_property
+    def cycle_log(self) -> DataFrame:
+        """Visible rows of the pilot team's log, each repeated row once, with ``ts``."""
+        return cleaning.conform_pond_log(cycles.without_repeats(self._read("cycle_log")))
+
+    @cached_property
+    def cycle_log_rows(self) -> DataFrame:
+        """As ``cycle_log``, but repeated rows stay."""
+        return cleaning.conform_pond_log(self._read("cycle_log"))
+
+    @cached_property
+    def cycle_sales(self) -> DataFrame:
+        return cleaning.conform_sales(self._read("cycle_sales"))
+
     @cached_property
     def dimension(self) -> DataFrame:
         return dimension.farm_dimension(self.customers)

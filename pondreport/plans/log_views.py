@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pondreport.operators import accounts, activity, approx, quality, stock
+from pondreport.operators import accounts, activity, approx, cycles, matching, quality, stock
 from pondreport.operators import dimension as dim_ops
 from pondreport.plans.inputs import load
 from pondreport.sources.sheets import POND_LOG_ALIASES
@@ -85,3 +85,20 @@ def issue_word_surges(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     """Words in reported issues that suddenly spread over the farms of a zone."""
     inputs = load(spark, data_dir, fmt)
     return stock.issue_word_surges(inputs.pond_log, inputs.dimension)
+
+
+def misspelt_farm_keys(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Farm keys of both logs that miss the customer list, next to the listed keys they probably mean."""
+    inputs = load(spark, data_dir, fmt)
+    return matching.misspelt_farm_keys([inputs.pond_log, inputs.cycle_log_rows], inputs.dimension)
+
+
+def time_to_harvest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Share of culture cycles not yet harvested by day, for each species."""
+    return cycles.time_to_harvest(cycles.cycle_summary(load(spark, data_dir, fmt).cycle_log))
+
+
+def probiotic_yield_effect(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Yield of culture cycles begun with probiotics, next to that of like cycles without."""
+    inputs = load(spark, data_dir, fmt)
+    return cycles.probiotic_yield_effect(cycles.cycle_summary(inputs.cycle_log), inputs.cycle_sales, inputs.dimension)

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pondreport.operators import activity, approx, purchasing, quality
+from pondreport.operators import activity, approx, attribution, habits, purchasing, quality
 from pondreport.operators import sales as sales_ops
 from pondreport.plans.inputs import load
 from pondreport.plans.report import build_report
+from pondreport.session import fresh_run_dir
 
 
 def report_date_range(spark: SparkSession, data_dir: str, start: dt.date | str | None = None, end: dt.date | str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -110,3 +111,30 @@ def probiotic_exposure_per_observation(spark: SparkSession, data_dir: str, fmt:
     """How recently and how much probiotic the farm had bought at each pond observation."""
     inputs = load(spark, data_dir, fmt)
     return purchasing.probiotic_exposure(inputs.pond_log, inputs.sales, inputs.dimension)
+
+
+def sales_by_code_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Probiotic sales credited to the farms that had the customer code on the day of the sale.
+
+    Entries of the history without a readable date are set aside in ``<output_dir>/undated_changes``.
+    """
+    inputs = load(spark, data_dir, fmt)
+    target = (output_dir or fresh_run_dir(spark, "sales_by_code_history")).rstrip("/")
+    inputs.customer_changes.where("ts is null").write.mode("errorifexists").parquet(f"{target}/undated_changes")
+    return attribution.sales_by_code_history(inputs.sales, inputs.customer_changes)
+
+
+def shared_code_split(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Purchases of each customer code split over its farms by ponds in use, so that they add up."""
+    inputs = load(spark, data_dir, fmt)
+    return attribution.shared_code_split(inputs.pond_log, inputs.sales, inputs.dimension)
+
+
+def buying_level_breaks(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """When customer codes began to buy lastingly more or less probiotic."""
+    return habits.buying_level_breaks(load(spark, data_dir, fmt).cycle_sales)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Probiotic items that many customers buy one after another."""
+    return habits.purchase_sequences(load(spark, data_dir, fmt).cycle_sales)

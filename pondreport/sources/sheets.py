@@ -38,6 +38,9 @@ SHEET_FILES = {
     "pond_log": "pond_log",
     "sales": "sales_details",
     "customers": "customer_list",
+    "customer_changes": "customer_changes",
+    "cycle_log": "cycle_log",
+    "cycle_sales": "cycle_sales",
 }
 
 
@@ -51,7 +54,7 @@ def snake_case(header: str) -> str:
 
 
 def sheet_path(data_dir: str, sheet: str, fmt: str = "parquet") -> str:
-    """Path of one sheet export (``pond_log``, ``sales`` or ``customers``) in a data folder."""
+    """Path of one sheet export (a key of ``SHEET_FILES``) in a data folder."""
     return f"{data_dir.rstrip('/')}/{SHEET_FILES[sheet]}.{fmt}"
 
 
