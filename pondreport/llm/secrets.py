@@ -5,11 +5,16 @@ Beyond them, every long run of characters that keys are made of is scored by two
 models over character pairs, one of random strings and one of ordinary identifiers.  If
 the log-likelihood ratio says random clearly enough, the run is reported as ``random``.
 
-The models learn from a bounded, labelled sample of documents (``SAMPLE_DOCUMENTS``): the
-values that the patterns find are labelled random, all other runs ordinary.  Uniform draws
-from the usual key alphabets are added to the random side, so that keys of kinds the sample
-lacks are known too.  Ordinary runs count once more in capitals, which are rare in the sample
-but common in headings and names of constants.
+The models learn from a bounded, labelled sample of documents (``SAMPLE_DOCUMENTS``), whole texts
+of it: the values that the patterns find are labelled random, all other runs ordinary.  Uniform
+draws from the usual key alphabets are added to the random side, so that keys of kinds the sample
+lacks are known too.  The ordinary side also learns what running text seldom shows: its words in
+capitals and joined to paths, names of classes, variables and constants, plain numbers, and lines
+drawn with one character.  Where a pair of characters is rare, its kinds of characters decide, so
+words of other languages pass as well.
+
+At the threshold, fewer than one in a thousand held-out words of the corpus and at least 95 % of
+random strings of letters and digits are called random, from ``SHORTEST_RANDOM`` characters on.
 
 A null text counts as empty.  Positions are code points, ends exclusive.
 """
@@ -17,6 +22,7 @@ A null text counts as empty.  Positions are code points, ends exclusive.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import string
 from bisect import bisect_right
@@ -36,7 +42,7 @@ SAMPLE_DOCUMENTS = 2000
 # A shorter run says too little about how it was made.
 SHORTEST_RANDOM = 12
 # Mean log-likelihood ratio per character from which a run counts as random.
-CLEARLY_RANDOM = 0.25
+CLEARLY_RANDOM = 1.0
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # kind -> pattern, the group whose length counts, and the least length.
@@ -45,8 +51,11 @@ _PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
+_VALUE = re.compile(r"[A-Za-z0-9+/_=]*\Z")
+_WORD = re.compile(r"[A-Za-z0-9+/_=]{4,}")
 _KEY_CHARS = np.zeros(256, bool)
 _KEY_CHARS[[ord(c) for c in string.ascii_letters + string.digits + "+/_="]] = True
+_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", string.digits, "+/_=")
 _ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef")
 
 
@@ -85,12 +94,30 @@ def _runs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[long], ends[long]
 
 
-def _pair_counts(strings: list[bytes]) -> np.ndarray:
-    counts = np.zeros((256, 256))
-    for s in strings:
-        codes = np.frombuffer(s, np.uint8)
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return counts
+def _pair_counts(strings: list[str]) -> np.ndarray:
+    """How often each character follows each other one within the strings."""
+    codes = np.frombuffer(" ".join([*strings, ""]).encode() or b" ", np.uint8)
+    counts = np.bincount(codes[:-1].astype(np.int64) * 256 + codes[1:], minlength=65536).reshape(256, 256)
+    return counts * (_KEY_CHARS[:, None] & _KEY_CHARS)
+
+
+def _joined(word: str) -> list[str]:
+    """A word as it stands in names of variables, constants, classes and files, some with numbers."""
+    name, one, two = word[:1].upper() + word[1:], len(word) * 7 % 10, (len(word) + ord(word[0])) % 10
+    return [word, word.upper(), f"/{word}/{word}_{word}", name + name, f"{word[:3].upper()}{name}{one}", f"{word}{one}{two}/{word}", f"{name}{two}{name}", f"{word.upper()}_{one}{two}{word[0]}"]
+
+
+def _log_chances(counts: np.ndarray) -> np.ndarray:
+    """Log of P(next | character), backing off to how often kinds of characters follow each other."""
+    kind = np.full(256, len(_CLASSES))
+    for k, members in enumerate(_CLASSES):
+        kind[[ord(c) for c in members]] = k
+    kinds = np.full((len(_CLASSES) + 1, len(_CLASSES) + 1), 0.5)
+    np.add.at(kinds, (kind[:, None], kind), counts)
+    kinds /= kinds.sum(axis=1, keepdims=True)
+    single = counts.sum(axis=0) + 1
+    within = single / np.bincount(kind, single)[kind]
+    return np.log((counts + 200 * kinds[kind[:, None], kind] * within) / (counts.sum(axis=1, keepdims=True) + 200))
 
 
 @dataclass
@@ -100,17 +127,15 @@ class MarkovRatio:
     table: np.ndarray
 
     @staticmethod
-    def train(random_strings: list[bytes], identifiers: list[bytes]) -> MarkovRatio:
-        rng = np.random.default_rng(3)
-        drawn = [bytes(rng.choice(np.frombuffer(a.encode(), np.uint8), 40).tolist()) for a in _ALPHABETS for _ in range(400)]
-        size = int(_KEY_CHARS.sum())
-        logs = []
-        for strings in ([*random_strings, *drawn], [*identifiers, *(s.upper() for s in identifiers)]):
-            counts = _pair_counts(strings)
-            # Back off to how common a character is at all.
-            overall = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * size)
-            logs.append(np.log((counts + 2 * overall) / (counts.sum(axis=1, keepdims=True) + 2)))
-        return MarkovRatio(logs[0] - logs[1])
+    def train(random_pairs: np.ndarray, ordinary_pairs: np.ndarray) -> MarkovRatio:
+        """From the pair counts of random values and of ordinary words (see :func:`_joined`)."""
+        rng = random.Random(3)
+        drawn = _pair_counts(["".join(rng.choices(a, k=40)) for a in _ALPHABETS for _ in range(400)])
+        plain = [chr(c) * 40 for c in np.flatnonzero(_KEY_CHARS)] + ["+" + "".join(rng.choices(string.digits, k=14)) for _ in range(500)]
+        plain = _pair_counts(plain)
+        # Numbers and drawn lines make up a tenth of the ordinary side, whatever the sample's size.
+        share = max(1.0, 0.1 * ordinary_pairs.sum() / plain.sum())
+        return MarkovRatio(_log_chances(random_pairs + drawn) - _log_chances(ordinary_pairs + share * plain))
 
     def scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Mean ratio per character pair of ``data[starts[i]:ends[i]]``."""
@@ -121,26 +146,40 @@ class MarkovRatio:
 
 
 def train_on(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> MarkovRatio:
-    """Learn from the key-like runs and words of ``sample`` documents, chosen by a hash of their id."""
+    """Learn from all key-like runs of ``sample`` documents, chosen by a hash of their id.
+
+    Each different run counts once; only the sums over pairs of characters leave the tasks.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, labels = [], []
+            secret, ordinary = set(), set()
             for text in batch.column(0).to_pylist():
-                secret = [text[start:end] for start, _, end in pattern_spans(text)]
-                values += secret
-                labels += [True] * len(secret)
-                ordinary = re.findall(r"[A-Za-z0-9+/_=]{6,}", text)[:400]
-                rest = [w for w in ordinary if not any(w in s for s in secret)]
-                values += rest
-                labels += [False] * len(rest)
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels, pa.bool_())], ["value", "secret"])
-
-    found = docs.where("text is not null").join(F.broadcast(sample_ids(docs, sample)), "doc_id", "left_semi").select("text").mapInArrow(runs, "value string, secret boolean")
-    counted = found.groupBy("value", "secret").agg(F.count("*").alias("n")).collect()
-    tail = lambda s: re.search(r"[A-Za-z0-9+/_=]*$", s)[0].encode()
-    strings = {flag: [tail(r.value) for r in sorted(counted) if r.secret is flag] for flag in (True, False)}
-    return MarkovRatio.train(strings[True], strings[False])
+                at, rest = 0, []
+                for start, end in _covered(pattern_spans(text)):
+                    rest.append(text[at:start])
+                    secret.add(_VALUE.search(text, start, end)[0])
+                    at = end
+                ordinary.update(_WORD.findall(" ".join([*rest, text[at:]])))
+            yield pa.RecordBatch.from_arrays([pa.array([*secret, *ordinary], pa.string()), pa.array([True] * len(secret) + [False] * len(ordinary), pa.bool_())], ["value", "secret"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 256, 256), np.int64)
+        for batch in batches:
+            rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            total[0] += _pair_counts([form for value, secret in rows if not secret for form in _joined(value)])
+            total[1] += _pair_counts([value for value, secret in rows if secret])
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total.ravel()[at], pa.int64())], ["pair", "n"])
+
+    sampled = docs.where("text is not null").join(F.broadcast(sample_ids(docs, sample)), "doc_id", "left_semi").select("text")
+    found = sampled.mapInArrow(runs, "value string, secret boolean").distinct()
+    total = np.zeros(2 * 65536)
+    # At most one row for each pair of characters.
+    for r in found.mapInArrow(pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        total[r.pair] = r.n
+    ordinary, secret = total.reshape(2, 256, 256)
+    return MarkovRatio.train(secret, ordinary)
 
 
 def _random_runs(model: MarkovRatio, column: pa.Array) -> dict[int, list[tuple[int, int]]]:

@@ -14,11 +14,17 @@ Every call and every result is kept.  ``status`` says what is wrong with its lin
 null).  If an identifier repeats in a conversation, calls and results are paired in the order
 of their turns, and ``repeats`` tells how many further calls have it.  Without an identifier
 a call or result has no links.  Arguments that are null count as ``{}``.
+
+Texts that are no JSON are kept as strings, and so are those with what JSON can't hold or few readers
+take: NaN, infinite numbers, more than 100 levels, integers of more than 300 digits.  Half of a
+surrogate pair becomes U+FFFD.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,6 +34,9 @@ from pyspark.sql import functions as F
 from pondreport.session import materialize
 
 KEY = ["conv_id", "call_id"]
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+MOST_LEVELS = 100
+MOST_DIGITS = 300
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
@@ -41,7 +50,13 @@ def canonical(value: object) -> str:
             return [plain(x) for x in v]
         return int(v) if isinstance(v, float) and v.is_integer() and abs(v) < 2**53 else v
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _whole(text)
+
+
+def _whole(text: str) -> str:
+    """The text with each half of a surrogate pair replaced, so that it can be written as UTF-8."""
+    return _HALF_PAIR.sub("\ufffd", text)
 
 
 def references(value: object) -> Iterator[str]:
@@ -60,19 +75,30 @@ def _has_type(value: object, name: str) -> bool:
     return isinstance(value, _TYPES[name]) if name in _TYPES else True
 
 
-def schema_errors(value: object, schema: dict, at: str = "$") -> Iterator[str]:
-    """What in a value breaks the schema; references stand for values of any type."""
+def schema_errors(value: object, schema: dict | bool, at: str = "$") -> Iterator[str]:
+    """What in a value breaks the schema; references stand for values of any type.
+
+    As in JSON Schema, ``true`` allows everything and ``false`` nothing.  Anything else that is no
+    schema allows everything.
+    """
+    if schema is False:
+        yield f"{at}: not allowed"
+    if not isinstance(schema, dict):
+        return
     if isinstance(value, dict) and set(value) == {"$ref"}:
         return
     kinds = schema.get("type")
-    if kinds and not any(_has_type(value, k) for k in ([kinds] if isinstance(kinds, str) else kinds)):
+    names = [k for k in (kinds if isinstance(kinds, list) else [kinds]) if isinstance(k, str)]
+    if names and not any(_has_type(value, k) for k in names):
         yield f"{at}: not of type {kinds}"
         return
-    if "enum" in schema and value not in schema["enum"]:
+    allowed = schema.get("enum")
+    if isinstance(allowed, list) and canonical(value) not in map(canonical, allowed):
         yield f"{at}: not an allowed value"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
-        yield from (f"{at}.{k}: missing" for k in schema.get("required", ()) if k not in value)
+        known = schema.get("properties")
+        known, required = known if isinstance(known, dict) else {}, schema.get("required")
+        yield from (f"{at}.{k}: missing" for k in (required if isinstance(required, list) else ()) if k not in value)
         for k, v in sorted(value.items()):
             if k in known:
                 yield from schema_errors(v, known[k], f"{at}.{k}")
@@ -83,11 +109,36 @@ def schema_errors(value: object, schema: dict, at: str = "$") -> Iterator[str]:
             yield from schema_errors(v, schema["items"], f"{at}[{i}]")
 
 
+def _levels(text: str) -> int:
+    """The deepest nesting of brackets outside of strings."""
+    depth = deepest = 0
+    for mark in re.findall(r"[\[\]{}]", re.sub(r'"(?:[^"\\]|\\.)*"', "", text, flags=re.DOTALL)):
+        depth += 1 if mark in "[{" else -1
+        deepest = max(deepest, depth)
+    return deepest
+
+
+def _number(text: str) -> float | int:
+    value = float(text)
+    if not math.isfinite(value):
+        raise ValueError(text)
+    return value
+
+
+def _integer(text: str) -> int:
+    if len(text) > MOST_DIGITS:
+        raise ValueError(text)
+    return int(text)
+
+
 def _parse(text: str | None, default: object) -> tuple[object, bool]:
+    """The value of a JSON text, and whether it could be read."""
     if text is None:
         return default, True
     try:
-        return json.loads(text), True
+        if _levels(text) > MOST_LEVELS:
+            return text, False
+        return json.loads(text, parse_constant=_number, parse_float=_number, parse_int=_integer), True
     except ValueError:
         return text, False
 
@@ -108,8 +159,8 @@ def _checked(joined: DataFrame) -> DataFrame:
                     wrong.append("no schema for this tool")
                 elif readable:
                     wrong += schema_errors(arguments, schema)
-                needs.append(sorted(set(references(arguments))))
-                errors.append(wrong)
+                needs.append(sorted(set(map(_whole, references(arguments)))))
+                errors.append(list(map(_whole, wrong)))
                 texts.append(canonical({"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": _parse(row["result"], None)[0]}))
             kept = batch.select([*KEY, "turn", "name", "repeats", "answered", "orphan"])
             for name, values, kind in (("needs", needs, pa.list_(pa.string())), ("errors", errors, pa.list_(pa.string())), ("json", texts, pa.string())):

@@ -64,6 +64,41 @@ def test_short_keys_are_told_from_identifiers(spark, model):
     assert spans[200:] == [[]] * len(names)
 
 
+@pytest.fixture(scope="module")
+def corpus_model(spark, data_root):
+    return secrets.train_on(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
+
+
+def test_ordinary_text_is_left_alone(corpus_model):
+    ordinary = [
+        "________________", "================", "+4915112345678", "9783161484100", "XMLHttpRequestFactoryBean", "/usr/local/lib/python3/dist",
+        "Donaudampfschifffahrtsgesellschaft", "getElementsByClassName", "antidisestablishmentarianism", "/api/v1/users/12345/orders",
+        "2024_01_31_report_final_v2", "CONSTANT_VALUE_NAME", "org/apache/spark/sql/functions", "20240131T120000", "AAAAAAAAAAAAAAAA",
+    ]
+    spans = list(secrets.spans_of(pa.array([f"see {w} end" for w in ordinary]), corpus_model))
+    assert [w for w, found in zip(ordinary, spans) if found] == []
+
+
+@pytest.mark.parametrize("size", [12, 16, 24, 40])
+def test_keys_are_found_with_a_model_of_the_corpus(corpus_model, size):
+    rng = random.Random(size)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=size)) for _ in range(400)]
+    assert sum(map(bool, secrets.spans_of(pa.array(keys), corpus_model))) >= 380
+
+
+def test_random_spans_same_as_plain_scoring(corpus_model):
+    rng = random.Random(9)
+    parts = [*"aZ9+/_= .é\n", "Word", "number", "".join(rng.choices(string.ascii_letters + string.digits, k=14)), "x7Kq"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(500)]
+    for text, spans in zip(texts, secrets.spans_of(pa.array(texts), corpus_model)):
+        expected = []
+        for m in re.finditer("[A-Za-z0-9+/_=]{12,}", text):
+            ratios = [corpus_model.table[ord(a), ord(b)] for a, b in zip(m[0], m[0][1:])]
+            if sum(ratios) / len(ratios) >= secrets.CLEARLY_RANDOM:
+                expected.append((m.start(), 3, m.end()))
+        assert [s for s in spans if s[1] == 3] == expected
+
+
 def test_neighbouring_rows_do_not_hide_keys(model):
     rng = random.Random(4)
     keys = ["".join(rng.choice(string.ascii_letters + string.digits) for _ in range(32)) for _ in range(50)]

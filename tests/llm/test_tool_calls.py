@@ -63,3 +63,26 @@ def test_identifiers_used_again_and_missing(spark):
 def test_nothing(spark):
     calls, results = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert tool_calls.link_tool_calls(calls, results, spark.createDataFrame([], "name string, schema string")).count() == 0
+
+
+def test_odd_arguments_give_rows_with_valid_json(spark):
+    schema = json.dumps({"properties": {"q": {"type": "string"}, "no": False, "any": True, "one": {"enum": [1]}, "odd": {"type": 7, "enum": 3, "required": 1, "properties": []}}})
+    texts = {
+        "half": '{"q": "\\ud83d"}',
+        "deep": '{"q": ' + "[" * 5000 + "]" * 5000 + "}",
+        "long": '{"q": ' + "9" * 401 + "}",
+        "nan": '{"q": NaN}',
+        "infinite": '{"q": 1e999}',
+        "never": '{"no": 1, "any": [2], "odd": {"a": 1}}',
+        "true": '{"one": true}',
+        "whole": '{"one": 1.0, "q": "[[{\\""}',
+    }
+    calls = spark.createDataFrame([(1, k, i, "find", t) for i, (k, t) in enumerate(texts.items())], CALLS)
+    found = tool_calls.link_tool_calls(calls, spark.createDataFrame([], RESULTS), spark.createDataFrame([("find", schema)], "name string, schema string")).collect()
+    strict = lambda name: (_ for _ in ()).throw(ValueError(name))
+    written = {r.call_id: json.loads(r.json, parse_constant=strict)["arguments"] for r in found}
+    assert written["half"] == {"q": "\ufffd"} and written["whole"] == {"one": 1, "q": '[[{"'}
+    assert all(written[k] == texts[k] for k in ("deep", "long", "nan", "infinite"))
+    assert {r.call_id: r.errors for r in found} == dict.fromkeys(("deep", "long", "nan", "infinite"), ["$: not JSON"]) | {
+        "half": [], "whole": [], "never": ["$.no: not allowed"], "true": ["$.one: not an allowed value"],
+    }
