@@ -1,4 +1,5 @@
-"""Buying habits: lasting changes of how much a customer buys, and the order in which items are bought."""
+"""Buying habits: lasting changes of how much a customer buys, the order in which items are bought, and
+what customers with like habits buy."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pondreport.functions import strip
@@ -75,6 +76,37 @@ def buying_level_breaks(sales: DataFrame) -> DataFrame:
     return series.mapInPandas(cut, "customer_code string, segment_no int, first_month date, last_month date, mean_quantity double")
 
 
+def purchase_days(sales: DataFrame) -> DataFrame:
+    """The days on which each customer code bought each probiotic item; returns don't count."""
+    bought = _coded_lines(sales).where("quantity_value > 0")
+    return bought.select("customer_code", strip("item_description").alias("item"), F.to_date("ts").alias("day")).distinct()
+
+
+def next_item_offers(bought: DataFrame, offers: int = 5, recent_days: int = 120) -> DataFrame:
+    """The items each code has never bought but probably will, best first.
+
+    Items are alike if many codes bought both, compared with how many bought either.  An item scores by
+    its likeness to what the code bought in the last ``recent_days`` days of all purchases.  Codes with
+    too few such items are offered the most popular ones.  ``bought`` is as from :func:`purchase_days`.
+    """
+    owned = materialize(bought.groupBy("customer_code", "item").agg(F.max("day").alias("day")))
+    buyers = materialize(owned.groupBy("item").agg(F.count(F.lit(1)).alias("buyers")))
+    sized = owned.select("customer_code", "item").join(buyers, "item")
+    other = sized.select("customer_code", F.col("item").alias("offer"), F.col("buyers").alias("offer_buyers"))
+    pairs = sized.join(other, "customer_code").where("item != offer").groupBy("item", "offer", "buyers", "offer_buyers").agg(F.count(F.lit(1)).alias("both"))
+    alike = pairs.select("item", "offer", (F.col("both") / F.sqrt(F.col("buyers") * F.col("offer_buyers"))).alias("score"))
+    recent = owned.withColumn("last", bought.select(F.max("day")).scalar()).where(F.date_diff("last", "day") < recent_days)
+    scored = recent.join(alike, "item").groupBy("customer_code", F.col("offer").alias("item")).agg(F.sum("score").alias("score"))
+    # One array as long as the list of items.
+    popular = buyers.select(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("buyers")).alias("n"), "item"))), lambda x: x["item"]).alias("items"))
+    own = owned.groupBy("customer_code").agg(F.collect_list("item").alias("own")).withColumn("popular", popular.scalar())
+    fallback = own.select("customer_code", F.explode(F.slice(F.array_except("popular", "own"), 1, offers)).alias("item"), F.lit(0.0).alias("score"))
+    new = scored.join(owned.select("customer_code", "item"), ["customer_code", "item"], "left_anti").unionByName(fallback)
+    new = new.groupBy("customer_code", "item").agg(F.round(F.sum("score"), 9).alias("score")).join(buyers, "item")
+    best = Window.partitionBy("customer_code").orderBy(F.desc("score"), F.desc("buyers"), "item")
+    return new.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= offers).select("customer_code", "offer_rank", "item")
+
+
 def purchase_sequences(sales: DataFrame, share: float = 0.02, least: int = 5, within: int = 14) -> DataFrame:
     """Items that at least ``share`` of all codes (and ``least``) bought one after another.
 
@@ -82,8 +114,7 @@ def purchase_sequences(sales: DataFrame, share: float = 0.02, least: int = 5, wi
     keeps where each frequent sequence ends for each code, and joins what the code bought next.  A
     sequence can only be frequent if it also is without its first item, which drops most before counting.
     """
-    lines = _coded_lines(sales).where("quantity_value > 0")
-    bought = materialize(lines.select("customer_code", strip("item_description").alias("item"), F.to_date("ts").alias("day")).distinct())
+    bought = materialize(purchase_days(sales))
     needed = max(least, math.ceil(round(share * bought.select("customer_code").distinct().count(), 6)))
     count = lambda ends: ends.groupBy("items").agg(F.count_distinct("customer_code").alias("n_codes")).where(F.col("n_codes") >= needed)
     ends = bought.select("customer_code", F.array("item").alias("items"), "day")

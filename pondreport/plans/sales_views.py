@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pondreport.operators import activity, approx, attribution, habits, purchasing, quality
+from pondreport.operators import accounts, activity, approx, attribution, habits, purchasing, quality
 from pondreport.operators import sales as sales_ops
 from pondreport.plans.inputs import load
 from pondreport.plans.report import build_report
-from pondreport.session import fresh_run_dir
+from pondreport.session import fresh_run_dir, materialize
 
 
 def report_date_range(spark: SparkSession, data_dir: str, start: dt.date | str | None = None, end: dt.date | str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -138,3 +138,27 @@ def buying_level_breaks(spark: SparkSession, data_dir: str, fmt: str = "parquet"
 def purchase_sequences(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Probiotic items that many customers buy one after another."""
     return habits.purchase_sequences(load(spark, data_dir, fmt).cycle_sales)
+
+
+def next_item_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None, test_days: int = 90, fmt: str = "parquet") -> DataFrame:
+    """Offers learned from all but the last ``test_days`` days, and whether they were bought in these.
+
+    The offers for the time to come, learned from all purchases, go to ``<output_dir>/offers``.
+    """
+    bought = materialize(habits.purchase_days(load(spark, data_dir, fmt).cycle_sales))
+    target = (output_dir or fresh_run_dir(spark, "next_item_offers")).rstrip("/")
+    habits.next_item_offers(bought).write.mode("errorifexists").parquet(f"{target}/offers")
+    dated = bought.withColumn("held_out", F.date_diff(bought.select(F.max("day")).scalar(), "day") < test_days)
+    offers = habits.next_item_offers(dated.where("not held_out").drop("held_out"))
+    later = dated.where("held_out").select("customer_code", "item", F.lit(True).alias("bought")).distinct()
+    return offers.join(later, ["customer_code", "item"], "left").select("customer_code", "offer_rank", "item", F.coalesce("bought", F.lit(False)).alias("bought"))
+
+
+def account_briefs(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """What a salesperson should know before calling an account, also written as one JSON document per
+    account to ``<output_dir>/briefs``."""
+    inputs = load(spark, data_dir, fmt)
+    briefs = materialize(accounts.account_briefs(inputs.running, inputs.pond_status, inputs.sales))
+    target = (output_dir or fresh_run_dir(spark, "account_briefs")).rstrip("/")
+    briefs.write.mode("errorifexists").json(f"{target}/briefs")
+    return briefs
