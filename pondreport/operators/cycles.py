@@ -1,11 +1,11 @@
-"""Whole culture cycles: how long ponds stay in culture, and what they yield."""
+"""Whole culture cycles: how long ponds stay in culture, what they yield, and what to expect next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pondreport.functions import parse_quantity, strip
+from pondreport.functions import effective_harvest_type, parse_quantity, read_decimal, strip
 from pondreport.operators.ponds import POND_KEY, rows_with_cycle
 from pondreport.operators.sales import filter_item_prefix
 
@@ -71,3 +71,50 @@ def probiotic_yield_effect(cycles: DataFrame, sales: DataFrame, dimension: DataF
         (F.sum("with_sum") / F.sum("n_treated")).alias("yield_treated"),
         (F.sum(F.col("without") * F.col("n_treated")) / F.sum("n_treated")).alias("yield_untreated"),
     )
+
+
+def _stock_by_month(log: DataFrame) -> DataFrame:
+    """What was known of each pond in culture at the start of each month, up to the month after the last.
+
+    ``age``: days of culture by then, ``silent``: days since its last row, ``stock_kg``: animals alive
+    times their weight, by the latest readings; ``actual_kg``: the harvest in that month.
+    """
+    def latest(value: str | Column) -> Column:
+        value = read_decimal(value).cast("double") if isinstance(value, str) else value
+        return F.max(F.when(value.isNotNull(), F.struct("ts", "row_no", value.alias("value"))))
+
+    readings = {"doc": latest("doc"), "abw": latest("abw"), "alive": latest("survival_qty"), "type": latest(effective_harvest_type())}
+    kilograms = parse_quantity("harvest_kg") + parse_quantity("harvest_kg_2")
+    dated = log.where("ts is not null").withColumn("month", F.trunc("ts", "month"))
+    monthly = dated.groupBy(*POND_KEY, "month").agg(*[c.alias(n) for n, c in readings.items()], F.sum(kilograms).cast("double").alias("kg"))
+    by_month = Window.partitionBy(*POND_KEY).orderBy("month")
+    # The latest reading has the greatest time, so a running maximum carries it on.
+    known = monthly.withColumns({n: F.max(n).over(by_month) for n in readings} | {"next": F.lead("month").over(by_month)})
+    known = known.withColumn("last", dated.select(F.max("month")).scalar()).where(~F.col("type.value").contains("full"))
+    until = F.coalesce("next", F.add_months("last", 1))
+    months = known.withColumn("month", F.explode(F.sequence(F.add_months("month", 1), until, F.expr("INTERVAL 1 MONTH"))))
+    harvested = monthly.select(*POND_KEY, "month", F.col("kg").alias("actual_kg"))
+    return months.join(harvested, [*POND_KEY, "month"], "left").select(
+        *POND_KEY, "month", "last",
+        (F.col("doc.value") + F.date_diff("month", "doc.ts")).alias("age"),
+        F.date_diff("month", "type.ts").alias("silent"),
+        F.greatest(F.coalesce(F.col("alive.value") * F.col("abw.value") / 1000, F.lit(0.0)), F.lit(0.0)).alias("stock_kg"),
+        F.coalesce("actual_kg", F.lit(0.0)).alias("actual_kg"),
+    )
+
+
+def harvest_forecast(log: DataFrame, months: int = 6) -> DataFrame:
+    """Kilograms each pond in culture will yield in a month, for the last ``months`` months and the next.
+
+    Ponds of like age that were logged about as recently yielded a certain share of their stock's weight
+    in earlier months; the forecast is that share of the pond's own stock.  Each month is forecast from
+    the months before it alone.
+    """
+    age, silent = F.least(F.floor(F.coalesce("age", F.lit(-1)) / 7), F.lit(30)), F.when(F.col("silent") <= 10, 0).when(F.col("silent") <= 30, 1).otherwise(2)
+    stock = _stock_by_month(log).withColumns({"age_group": age, "silent_group": silent})
+    groups = ["age_group", "silent_group"]
+    past = stock.groupBy(*groups, F.col("month").alias("past")).agg(F.sum("actual_kg").alias("kg"), F.sum("stock_kg").alias("of_kg"))
+    asked = stock.where(F.col("month") > F.add_months("last", -months))
+    shares = asked.select(*groups, "month").distinct().join(past, groups).where("past < month").groupBy(*groups, "month").agg((F.sum("kg") / F.nullif(F.sum("of_kg"), F.lit(0.0))).alias("share"))
+    expected = F.greatest(F.coalesce(F.col("share") * F.col("stock_kg"), F.lit(0.0)), F.lit(0.0))
+    return asked.join(shares, [*groups, "month"], "left").select("month", *POND_KEY, "actual_kg", expected.alias("predicted_kg"), (F.col("month") > F.col("last")).alias("ahead"))
