@@ -14,9 +14,9 @@ import inspect
 
 from pondreport.plans import log_views, models, report, sales_views, status, tables
 from pondreport.session import build_session
-from pondreport.streaming import incremental, jobs
+from pondreport.streaming import followups, incremental, jobs
 
-MODULES = [tables, status, report, sales_views, log_views, models, jobs, incremental]
+MODULES = [tables, status, report, sales_views, log_views, models, jobs, followups, incremental]
 LIST_PARAMETERS = {"zones"}
 
 

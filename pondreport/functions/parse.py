@@ -66,7 +66,8 @@ def decimal_of(text: Column, data_type: T.DataType | str) -> Column:
     """
     plain_zero = F.regexp_replace(text, r"^([+-]?[0.]+)[eE].*", "$1")  # a zero needs no exponent
     bounded = F.regexp_replace(F.regexp_replace(plain_zero, r"[eE]-0*[1-9]\d{3,}\z", "e-999"), r"[eE]\+?0*[1-9]\d{3,}\z", "e999")
-    return F.when(text.rlike(DECIMAL_PATTERN), bounded.try_cast(data_type))
+    readable = F.when(text.rlike("[eE]"), bounded).otherwise(text)
+    return F.when(text.rlike(DECIMAL_PATTERN), readable.try_cast(data_type))
 
 
 def is_readable_quantity(c: Column | str) -> Column:

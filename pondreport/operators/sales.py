@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pondreport.functions import strip
+from pondreport.operators.ordering import number_rows
 
 DEFAULT_PREFIX = "PRO"
+# Partition column of the ingested sales table: the first day of the month of ``ts``.
+SALE_MONTH = "sale_month"
 # Fixed report columns an item label must not collide with (compared ignoring case).
 FIXED_COLUMNS = ["Customer Name", "Farm Name with Code", "Total"]
 
@@ -47,6 +50,11 @@ class SalesBounds:
 
     @classmethod
     def of(cls, sales: DataFrame) -> "SalesBounds":
+        if SALE_MONTH in sales.columns:
+            # Counts and months come from the table's folders; only the first and last month are read.
+            months = sales.agg(F.count(F.lit(1)), F.count(SALE_MONTH), F.min(SALE_MONTH), F.max(SALE_MONTH)).first()
+            edges = date_bounds(sales.where(F.col(SALE_MONTH).isin(*months[2:]))).first()
+            return cls(*months[:2], edges["data_start"], edges["data_end"])
         row = date_bounds(sales).first()
         return cls(row["n_lines"], row["n_dated"], row["data_start"], row["data_end"])
 
@@ -105,7 +113,12 @@ def filter_item_prefix(sales: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
 
 
 def filter_date_range(sales: DataFrame, start: dt.date, end: dt.date, whole_end_day: bool = False) -> DataFrame:
-    """Sales lines dated from ``start`` at midnight to ``end`` at midnight (or the whole end day)."""
+    """Sales lines dated from ``start`` at midnight to ``end`` at midnight (or the whole end day).
+
+    Of the ingested table, only the months of the range are read.
+    """
+    if SALE_MONTH in sales.columns:
+        sales = sales.where(F.col(SALE_MONTH).between(start.replace(day=1), end.replace(day=1)))
     return sales.where(range_filter(start, end, whole_end_day))
 
 
@@ -156,10 +169,9 @@ def safe_label(item: Column, item_pos: Column) -> Column:
 def item_columns(sums: DataFrame) -> DataFrame:
     """Distinct stripped descriptions, numbered in order of their first sheet row.
 
-    Built from :func:`code_item_sums`; the numbering window runs over the
-    aggregated item list (one row per item), never over sales lines.
+    Built from :func:`code_item_sums`.  Descriptions are free text, so even their list is sorted and
+    numbered in parts.
     """
     first = sums.groupBy(strip("item_description").alias("item")).agg(F.min("first_row_no").alias("first_row_no"))
-    pos = F.row_number().over(Window.orderBy("first_row_no")).cast("int")
-    numbered = first.withColumn("item_pos", pos)
+    numbered = number_rows(first, ["first_row_no"], "item_pos").withColumn("item_pos", F.col("item_pos").cast("int"))
     return numbered.select("item_pos", "item", safe_label(F.col("item"), F.col("item_pos")).alias("label"), "first_row_no")

@@ -19,6 +19,7 @@ class SheetInputs:
 
     Every attribute is a lazy DataFrame; nothing is read until an action runs.
     ``fmt`` is one format for all sheets, or one per sheet (``pond_log``, ``sales``, ``customers``).
+    With ``fmt="ingested"`` the folder holds the tables of the ingest jobs instead of exports.
     """
 
     spark: SparkSession
@@ -26,7 +27,16 @@ class SheetInputs:
     fmt: str | dict[str, str] = "parquet"
     options: dict = field(default_factory=dict)
 
+    @property
+    def ingested(self) -> bool:
+        return self.fmt == "ingested"
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}")
+
     def _read(self, sheet: str) -> DataFrame:
+        if self.ingested:
+            raise ValueError(f"this job needs the export of {sheet}, not ingested tables")
         fmt = self._format(sheet)
         return read_sheet(self.spark, sheet_path(self.data_dir, sheet, fmt), fmt, **self.options)
 
@@ -52,15 +62,15 @@ class SheetInputs:
     @cached_property
     def pond_log(self) -> DataFrame:
         """Visible log rows in the layout, with ``ts``."""
-        return cleaning.conform_pond_log(self.raw_pond_log)
+        return self._table("pond_log") if self.ingested else cleaning.conform_pond_log(self.raw_pond_log)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return cleaning.conform_sales(self.raw_sales)
+        return self._table("sales") if self.ingested else cleaning.conform_sales(self.raw_sales)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return cleaning.conform_customer_list(self.raw_customers)
+        return self._table("customers") if self.ingested else cleaning.conform_customer_list(self.raw_customers)
 
     @cached_property
     def customer_changes(self) -> DataFrame:

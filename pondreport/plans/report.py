@@ -49,7 +49,7 @@ class ZoneReport:
         trim_items: bool = False,
         sales_only: bool = False,
     ) -> "ZoneReport":
-        if not sales_only:
+        if not sales_only and not inputs.ingested:
             checks.raise_for_missing_customer_columns(inputs.raw_customers)
         bounds = sales.SalesBounds.of(inputs.sales)
         if bounds.n_lines == 0:

@@ -1,10 +1,16 @@
-"""Ingest jobs: conform each sheet and write it, with its quarantine, as a table."""
+"""Ingest jobs: conform each sheet and write it, with its quarantine, as a table.
+
+Jobs read the tables that the three ingest jobs wrote to one folder if they get that folder and
+``fmt="ingested"``.  Large exports are then parsed once, and reports read only the months they cover.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pondreport.operators import quality
+from pondreport.operators.sales import SALE_MONTH
 from pondreport.plans.inputs import load
 from pondreport.session import fresh_run_dir
 
@@ -29,11 +35,15 @@ def ingest_pond_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def ingest_sales_details(spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Every sales line typed, written as ``<output_dir>/sales``; unreadable lines also go
-    to ``<output_dir>/sales_quarantine`` while staying in the sales table."""
-    sales = load(spark, data_dir, fmt).sales
+    """Every sales line typed, written as ``<output_dir>/sales`` in a folder for each month; unreadable
+    lines also go to ``<output_dir>/sales_quarantine`` while staying in the sales table."""
+    sales = load(spark, data_dir, fmt).sales.withColumn(SALE_MONTH, F.trunc("ts", "month"))
     target = _target(spark, output_dir, "ingest_sales_details")
-    written = write_table(sales, f"{target}/sales")
+    # Lines of a month go to few files; a month with very many lines is split.
+    writer = sales.hint("rebalance", SALE_MONTH).write.mode("errorifexists")
+    # Without lines there is no folder that would keep the columns.
+    (writer if sales.isEmpty() else writer.partitionBy(SALE_MONTH)).parquet(f"{target}/sales")
+    written = spark.read.parquet(f"{target}/sales").drop(SALE_MONTH)
     write_table(quality.sales_quarantine(written), f"{target}/sales_quarantine")
     return written
 

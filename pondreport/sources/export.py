@@ -40,8 +40,12 @@ def write_text_file(lines: DataFrame, folder: str, file_name: str, order: list[s
 
 
 def write_zone_csv(wide: DataFrame, path: str) -> None:
-    """Each zone's table as its own CSV with a header and no index, in folders split by zone."""
-    ordered = wide.repartition("zone").sortWithinPartitions("zone", "Customer Name", "Farm Name with Code")
+    """Each zone's table as its own CSV with a header and no index, in folders split by zone.
+
+    Files follow each other in the order of customer and farm; a large zone has several.
+    """
+    order = ["zone", "Customer Name", "Farm Name with Code"]
+    ordered = wide.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = ordered.write.partitionBy("zone").mode("errorifexists")
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)

@@ -41,6 +41,7 @@ CUSTOMER_ROWS = [
     [6, "Elm", "E1", "South", "", ""],
     [7, "Elm", "E1", "West", "C1", ""],
 ]
+CHANGE_COLUMNS = ["row_no", "valid_from", "customer_name", "farm_name_with_code", "zone", "customer_code"]
 SALES_COLUMNS = ["row_no", "date", "item_no", "item_description", "customer_code", "quantity"]
 SALES_ROWS = [
     [1, "2024-01-05", "PRO-2", "Zyme", "C1", "10"],
@@ -107,6 +108,10 @@ class Sheets:
         self._write(os.path.join(folder, "pond_log.parquet"), self.log_columns, self.log)
         self._write(os.path.join(folder, "customer_list.parquet"), self.customer_columns, self.customers)
         self._write(os.path.join(folder, "sales_details.parquet"), self.sales_columns, self.sales)
+        # The pilot sheets have the same columns, and the list's history starts without entries.
+        self._write(os.path.join(folder, "cycle_log.parquet"), self.log_columns, self.log)
+        self._write(os.path.join(folder, "cycle_sales.parquet"), self.sales_columns, self.sales)
+        self._write(os.path.join(folder, "customer_changes.parquet"), CHANGE_COLUMNS, [])
         return folder
 
     def set(self, table: str, row_no: int, column: str, value) -> "Sheets":
