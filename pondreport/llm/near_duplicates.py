@@ -73,7 +73,7 @@ def _signatures(sets: list[np.ndarray], trees: int, prefix: int) -> np.ndarray:
 
 
 def _sign(docs: DataFrame, words: int, trees: int, prefix: int) -> DataFrame:
-    """doc_id, ``shape`` (digest of the shingle set) and its labels, in trie order of no tree yet."""
+    """doc_id, ``shape`` (digest of the shingle set) and its label in each tree."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
