@@ -112,12 +112,17 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 17, target_document
 
     ``labels``: doc_id, quality (1: good).  At most ``target_documents`` good documents,
     chosen by a hash of their id, make up the target model.
+
+    The share of good labels says how many documents are drawn.  Rows that repeat a document are drawn
+    or left together and count as one; so do rows without doc_id.  Equal keys at the limit are all drawn.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents).withColumn("target", F.lit(True))
     marked = docs.join(F.broadcast(chosen), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     scored = materialize(importance(docs, log_ratios(count_ngrams(marked))).withColumn("key", F.col("log_importance") + gumbel(seed)))
     share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).when(F.col("quality").isNotNull(), 0.0))).first()[0]
-    k = round((1.0 if share is None else share) * scored.count())
-    least = kth_largest(scored, "key", k) if k else float("inf")
-    return scored.select("doc_id", "n_grams", "log_importance", (F.col("key") >= least).alias("selected"))
+    keys = materialize(scored.groupBy("doc_id").agg(F.max("key").alias("key")))
+    k = round((1.0 if share is None else share) * keys.count())
+    least = kth_largest(keys, "key", k) if k else float("inf")
+    drawn = keys.select(F.col("doc_id").alias("drawn_id"), (F.col("key") >= least).alias("selected"))
+    return scored.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))).select("doc_id", "n_grams", "log_importance", "selected")

@@ -44,3 +44,13 @@ def test_nothing(spark):
     assert resampling.resample(docs, labels).count() == 0
     one = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert resampling.resample(one, labels).collect()[0].selected
+
+
+def test_repeated_rows_count_once(spark):
+    texts = [(i, f"some words of text number {i} " * (i + 1), 0.5, True) for i in range(8)]
+    docs = spark.createDataFrame([*texts, *texts[:5], *texts[:5], (None, "x", 0.0, None), (None, None, 0.0, None)], "doc_id bigint, text string, key double, selected boolean")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id bigint, quality int")
+    rows = resampling.resample(docs, labels).collect()
+    drawn = {r.doc_id for r in rows if r.selected}
+    assert len(rows) == 20 and len(drawn) in (4, 5)  # half of eight documents and the rows without id
+    assert all(r.selected == (r.doc_id in drawn) for r in rows)
