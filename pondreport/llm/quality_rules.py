@@ -2,13 +2,19 @@
 
 Every text is measured once: words, characters in words, symbols, repeated lines and words
 in repeated runs of three.  For each measure, mergeable KLL quantile sketches are built per
-(lang, source).  They are merged to sketches per language and over everything, which serve
-groups with fewer than ``LEAST_GROUP`` documents.
-
-A document fails if a measure lies outside its group's middle half by more than ``REACH``
-times the width of that half; a width below the measure's resolution counts as the
-resolution, so that groups without any spread tolerate ordinary differences.
-
+(lang, source) and merged to sketches per language and over everything.
+
+* Shares are compared as log odds with half an occurrence added, and word lengths as
+  logarithms.  So also groups in which nearly every count is 0 have quartiles of their own, and a
+  short text isn't judged by a single repeated line.
+* A group's quartiles are blended with those of its language, and these with the quartiles of all
+  documents, each parent weighing as much as ``PARENT_WEIGHT`` documents.  Small groups therefore
+  lean on their language, without a size at which the rule changes.
+* A document fails if a measure lies above the upper quartile by more than ``REACH`` widths; word
+  lengths also below the lower one.  The width joins the distance between the quartiles and the
+  noise of a single count, which alone would remain in a group of equal documents.
+
+Repeated rows count as often as they occur and get equal verdicts.
 A null text has no words; null languages and sources are groups of their own.
 """
 
@@ -18,20 +24,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pondreport.llm.textblocks import TOKENS, mix, per_doc, span_hashes, text_buffer, window_hashes, word_blocks
 from pondreport.session import materialize
 
-LEAST_GROUP = 200
-REACH = 4.0
-# Measure -> (SQL that computes it, resolution).
+PARENT_WEIGHT = 50
+# Chosen on labelled texts: from 3 widths on, poor texts pass.
+REACH = 2.5
+
+
+def _log_odds(part: str, whole: str) -> str:
+    return f"ln(({part} + 0.5) / ({whole} - {part} + 0.5))"
+
+
+# Measure -> (SQL that computes it, noise of a single count, whether low values fail too).
 MEASURES = {
-    "symbols_per_word": ("n_symbols / n_words", 0.05),
-    "chars_per_word": ("word_chars / n_words", 0.75),
-    "repeated_words": ("n_repeat_words / n_words", 0.08),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.125),
+    "symbols": (_log_odds("n_symbols", "word_chars"), 1.0, False),
+    "word_length": ("ln(word_chars / n_words)", 0.05, True),
+    "repeated_words": (_log_odds("n_repeat_words", "n_words"), 1.0, False),
+    "repeated_lines": (_log_odds("n_dup_lines", "n_lines"), 1.0, False),
 }
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"[#*$%&|<>]"[1:-1])] = True
@@ -99,35 +112,42 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("lang").cast("string"), F.col("source").cast("string"), "text").mapInArrow(run, f"doc_id bigint, lang string, source string, {counts}")
 
 
-def group_bands(measured: DataFrame, least_group: int = LEAST_GROUP, reach: float = REACH) -> DataFrame:
-    """The tolerated band [low, high] of each measure for every (lang, source)."""
-    sketch = {m: F.kll_sketch_agg_double(m) for m in MEASURES}
-    groups = materialize(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(s.alias(m) for m, s in sketch.items())))
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
-    by_language = groups.groupBy(F.col("lang").alias("of")).agg(F.struct(*merged).alias("language"))
-    overall = groups.agg(F.struct(*merged).alias("all"))
-    own = F.struct("n", *MEASURES)
-    wide = groups.join(by_language, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(overall))
-    used = wide.select("lang", "source", F.when(F.col("n") >= least_group, own).when(F.col("language.n") >= least_group, F.col("language")).otherwise(F.col("all")).alias("used"))
+def group_bands(measured: DataFrame, parent_weight: float = PARENT_WEIGHT, reach: float = REACH) -> DataFrame:
+    """The tolerated band [low, high] of each measure for every (lang, source); low is null where
+    low values don't fail."""
+    sketches = [F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
+    groups = materialize(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches))
+    merged = F.struct(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
+    by_language = groups.groupBy(F.col("lang").alias("of")).agg(merged.alias("language"))
+    overall = groups.agg(merged.alias("all"))
+    wide = groups.withColumn("own", F.struct("n", *MEASURES)).join(by_language, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(overall))
+
+    def blended(m: str, rank: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(F.col(f"all.{m}"), F.lit(rank))
+        for level in ("language", "own"):
+            n, own = F.col(f"{level}.n"), F.kll_sketch_get_quantile_double(F.col(f"{level}.{m}"), F.lit(rank))
+            value = (n * own + parent_weight * value) / (n + parent_weight)
+        return value
+
     bands = []
-    for m, (_, resolution) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col("used")[m], F.lit(q)) for q in (0.25, 0.75))
-        slack = reach * F.greatest(high - low, F.lit(resolution))
-        bands.append(F.struct((low - slack).alias("low"), (high + slack).alias("high")).alias(f"{m}_band"))
-    return used.select(F.col("lang").alias("band_lang"), F.col("source").alias("band_source"), *bands)
+    for m, (_, noise, both_sides) in MEASURES.items():
+        low, high = blended(m, 0.25), blended(m, 0.75)
+        slack = reach * F.hypot(high - low, F.lit(noise))
+        bands.append(F.struct((low - slack if both_sides else F.lit(None).cast("double")).alias("low"), (high + slack).alias("high")).alias(f"{m}_band"))
+    return wide.select(F.col("lang").alias("band_lang"), F.col("source").alias("band_source"), *bands)
 
 
-def apply_rules(docs: DataFrame, least_words: int = 50, repeat_percent: int = 50, least_group: int = LEAST_GROUP, reach: float = REACH) -> DataFrame:
+def apply_rules(docs: DataFrame, least_words: int = 50, repeat_percent: int = 50, parent_weight: float = PARENT_WEIGHT, reach: float = REACH) -> DataFrame:
     """Measures and verdict of every document: ``base_failed`` by the fixed rules on length
     and repetition, ``kept`` if it passes these and lies in its group's bands."""
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    measured = materialize(measure_documents(docs).withColumn("base_failed", failed))
+    measured = materialize(measure_documents(docs).withColumn("base_failed", failed | (F.col("n_words") == 0)))
     # Texts that fail anyway don't shape the thresholds.
-    usable = measured.where("not base_failed").select("lang", "source", *(F.expr(e).alias(m) for m, (e, _) in MEASURES.items()))
-    bands = materialize(group_bands(usable, least_group, reach))
+    usable = measured.where("not base_failed").select("lang", "source", *(F.expr(e).alias(m) for m, (e, *_) in MEASURES.items()))
+    bands = materialize(group_bands(usable, parent_weight, reach))
     joined = measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")) & F.col("source").eqNullSafe(F.col("band_source")), "left")
-    inside = F.lit(True)
-    for m, (value, _) in MEASURES.items():
-        inside &= F.when(F.col("n_words") > 0, F.expr(value)).between(F.col(f"{m}_band.low"), F.col(f"{m}_band.high"))
-    kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(inside, F.lit(False)))
+    kept = ~F.col("base_failed")
+    for m, (value, *_) in MEASURES.items():
+        low, high = F.col(f"{m}_band.low"), F.col(f"{m}_band.high")
+        kept &= F.when(F.col("base_failed"), False).otherwise((F.expr(value) <= high) & (low.isNull() | (F.expr(value) >= low)))
     return joined.select("doc_id", *_COUNTS[:5], "base_failed", kept.alias("kept"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import numpy as np
 
 from pondreport.llm import quality_rules
 
@@ -44,5 +46,44 @@ def test_thresholds_follow_the_group(spark):
     assert all(kept[i] for i, *_ in rows[:600])
 
 
+def test_verdicts_equal_plain_quantiles(spark):
+    """The rule over all values held in memory; few enough texts for the sketches to be exact."""
+    rng = random.Random(8)
+    odds = lambda x, n: np.log((x + 0.5) / (n - x + 0.5))
+    rows = []
+    for i in range(180):
+        lang, source = rng.choice([("en", "a"), ("en", "a"), ("en", "b"), ("de", "a"), (None, None)])
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 9 if source == "b" else 6))) for _ in range(rng.randint(50, 200))]
+        words = [w + "#" * (rng.random() < share) for share in [rng.choice([0, 0, 0.02, 0.9])] for w in words]
+        lines = [" ".join(words[k : k + 9]) for k in range(0, len(words), 9)]
+        rows.append((i, "\n".join(lines + lines[: rng.choice([0, 0, 0, 4])]), lang, source, "clash"))
+    counts = {i: plain(text) for i, text, *_ in rows}
+    values = {}
+    for i, text, lang, source, _ in rows:
+        n, chars, symbols, again, repeats = counts[i]
+        if 100 * repeats <= 50 * n:
+            values[i] = ((lang, source), (odds(symbols, chars), np.log(chars / n), odds(repeats, n), odds(again, text.count("\n") + 1)))
+    members = defaultdict(list)
+    for (lang, source), v in values.values():
+        for key in ("all", (lang,), (lang, source)):
+            members[key].append(v)
+
+    def quartiles(lang, source):
+        out = None
+        for key in ("all", (lang,), (lang, source)):
+            own, n = np.quantile(members[key], [0.25, 0.75], axis=0, method="inverted_cdf"), len(members[key])
+            out = own if out is None else (n * own + quality_rules.PARENT_WEIGHT * out) / (n + quality_rules.PARENT_WEIGHT)
+        return out
+
+    expected = dict.fromkeys(counts, False)
+    for i, (group, v) in values.items():
+        low, high = quartiles(*group)
+        slack = quality_rules.REACH * np.hypot(high - low, [1, 0.05, 1, 1])
+        expected[i] = bool((v <= high + slack).all() and v[1] >= (low - slack)[1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words string")
+    assert {r.doc_id: r.kept for r in quality_rules.apply_rules(docs).collect()} == expected
+    assert 20 < sum(expected.values()) < len(values)
+
+
 def test_nothing(spark):
     assert quality_rules.apply_rules(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
