@@ -25,8 +25,10 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ KEY = ["conv_id", "call_id"]
 _HALF_PAIR = re.compile("[\ud800-\udfff]")
 MOST_LEVELS = 100
 MOST_DIGITS = 300
+# Neighbouring calls that are ordered together.
+CALLS_AT_ONCE = 20_000
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
@@ -208,17 +212,54 @@ def _links(calls: DataFrame) -> DataFrame:
     return asks.unionByName(targets).select("row", F.coalesce(latest, first).alias("needed"), "asks").where("asks").drop("asks")
 
 
-def _steps(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Topological step of each call; one round for each step of the longest chain."""
-    known = materialize(calls.where(F.size("needs") == 0).select("row", F.lit(0).alias("step")))
+def _resolve(group: pd.DataFrame) -> pd.DataFrame:
+    """Steps of the calls of one block that follow from known steps and from each other.
+
+    A row is a link: ``row`` needs ``needed``, whose step is ``before`` if it is known.
+    """
+    needs, users, step = Counter(group["row"].tolist()), defaultdict(list), {}
+    for row, needed, before in zip(group["row"].tolist(), group["needed"].tolist(), group["before"].tolist()):
+        if before >= 0:
+            step[row] = max(step.get(row, 0), before + 1)
+            needs[row] -= 1
+        else:
+            users[needed].append(row)
+    ready = [row for row, left in needs.items() if not left]
+    found = []
+    while ready:
+        row = ready.pop()
+        found.append((row, step[row]))
+        for user in users[row]:
+            step[user] = max(step.get(user, 0), step[row] + 1)
+            needs[user] -= 1
+            if not needs[user]:
+                ready.append(user)
+    return pd.DataFrame(found, columns=["row", "step"], dtype="int64")
+
+
+def _steps(calls: DataFrame, links: DataFrame, block: int = CALLS_AT_ONCE) -> DataFrame:
+    """Topological step of each call.
+
+    Calls are sorted by conversation and turn and cut into blocks of ``block`` calls.  Each round
+    resolves whole chains within the blocks, so a round is only needed for each time that a chain
+    leaves a block, and a task never holds more than a block, however long a conversation is.
+    """
+    order = ["conv_id", "turn", "row"]
+    asking = calls.where(F.size("needs") > 0).select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = asking.select("row", F.floor(F.monotonically_increasing_id() / block).alias("block"))
+    waiting = materialize(links.join(blocks, "row"))
+    known = new = materialize(calls.where(F.size("needs") == 0).select("row", F.lit(0).cast("bigint").alias("step")))
+    waiting = waiting.withColumn("before", F.lit(-1).cast("bigint"))
     while True:
-        found = known.select(F.col("row").alias("needed"), F.col("step").alias("before"))
-        ready = links.join(known.select("row"), "row", "left_anti").join(found, "needed", "left")
-        new = ready.groupBy("row").agg(F.max("before").alias("before"), F.count_if(F.col("before").isNull()).alias("open")).where("open = 0")
-        new = materialize(new.select("row", (F.col("before") + 1).alias("step")))
+        told = waiting.join(new.select(F.col("row").alias("needed"), F.col("step").alias("told")), "needed", "left")
+        waiting = told.withColumn("before", F.coalesce("told", "before")).select("row", "needed", "before", "block")
+        # A call without a target never gets a step.
+        waiting = materialize(waiting.withColumn("needed", F.coalesce("needed", F.lit(-1))))
+        new = materialize(waiting.groupBy("block").applyInPandas(_resolve, "row bigint, step bigint"))
         if new.isEmpty():
             return known
         known = materialize(known.unionByName(new))
+        waiting = waiting.join(new.select("row"), "row", "left_anti")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

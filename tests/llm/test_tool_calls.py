@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from pondreport.llm import tool_calls
 
@@ -60,6 +61,30 @@ def test_identifiers_used_again_and_missing(spark):
     ], key=str)
 
 
+def test_steps_equal_a_plain_ordering(spark):
+    """Random references of made-up calls: forward, backward, repeated, missing and cyclic, in blocks
+    of few calls and in one block; among them a chain of 1,000 calls."""
+    rng = random.Random(4)
+    refers = {(1, f"c{i}"): [f"c{i - 1}"] if i else [] for i in range(1000)}
+    for conv in (2, 3, None):
+        near = lambda i: f"c{i - rng.randint(1, 9)}" if rng.random() < 0.95 else f"c{rng.randint(0, 130)}"
+        refers |= {(conv, f"c{i}"): [near(i) for _ in range(rng.choice([0, 1, 1, 2]))] if i > 8 else [] for i in range(120)}
+    steps = {}
+    for _ in refers:
+        ready = {k: 1 + max((steps[k[0], n] for n in needs), default=-1) for k, needs in refers.items() if k not in steps and all((k[0], n) in steps for n in needs)}
+        if not ready:
+            break
+        steps |= ready
+    rows = [(i, conv, name, int(name[1:]), needs) for i, ((conv, name), needs) in enumerate(refers.items())]
+    calls = spark.createDataFrame(rows, "row long, conv_id long, call_id string, turn long, needs array<string>")
+    ids = {(conv, name): i for i, conv, name, *_ in rows}
+    links = [(ids[conv, name], ids.get((conv, n))) for (conv, name), needs in refers.items() for n in set(needs)]
+    expected = {ids[k]: step for k, step in steps.items()}
+    assert len(refers) > len(steps) > 1100
+    for block in (150, 20_000):
+        assert {r.row: r.step for r in tool_calls._steps(calls, spark.createDataFrame(links, "row long, needed long"), block).collect()} == expected
+
+
 def test_nothing(spark):
     calls, results = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert tool_calls.link_tool_calls(calls, results, spark.createDataFrame([], "name string, schema string")).count() == 0
