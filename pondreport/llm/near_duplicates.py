@@ -59,7 +59,7 @@ def shingle_sets(block: WordBlock, words: int = WORDS_PER_SHINGLE) -> Iterator[n
 
 
 def _signatures(sets: list[np.ndarray], trees: int, prefix: int) -> np.ndarray:
-    """One label per non-empty set and tree: the hash of the tree's first ``prefix`` minima."""
+    """One label per non-empty set and tree: the hash of its band of ``prefix`` minima."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     seeds = np.random.default_rng(11).integers(1, 2**63, (trees, prefix, 2), dtype=np.uint64) | np.uint64(1)
@@ -92,7 +92,7 @@ def _sign(docs: DataFrame, words: int, trees: int, prefix: int) -> DataFrame:
 
 def _with_shingles(found: DataFrame, words: int) -> DataFrame:
     """Replace ``text`` by its shingles; drops rows whose text is not the one looked for."""
-    kept = ["shape", "copies", "buckets"]
+    kept = ["shape", "first_id", "copies", "buckets"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +100,7 @@ def _with_shingles(found: DataFrame, words: int) -> DataFrame:
             batch = batch.select(kept).append_column("shingles", pa.array(sets, pa.binary()))
             yield batch.filter(pa.array([hashlib.md5(s).digest() == shape for s, shape in zip(sets, batch.column("shape").to_pylist())], pa.bool_()))
 
-    return found.select(*kept, "text").mapInArrow(cut, "shape binary, copies bigint, buckets array<struct<label:bigint,n:bigint>>, shingles binary")
+    return found.select(*kept, "text").mapInArrow(cut, "shape binary, first_id bigint, copies bigint, buckets array<struct<label:bigint,n:bigint>>, shingles binary")
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -148,8 +148,8 @@ def _links(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if (new == root).all():
             break
         root = new
-    shapes = group["shape"].to_numpy()
-    out = pd.DataFrame({"shape": shapes, "leads_to": shapes[root], "links": (linked @ group["copies"].to_numpy()).astype("int64")})
+    shapes, ids = group["shape"].to_numpy(), group["first_id"].to_numpy()
+    out = pd.DataFrame({"first_id": ids, "shape": shapes, "to_id": ids[root], "to_shape": shapes[root], "links": (linked @ group["copies"].to_numpy()).astype("int64")})
     return out[linked.any(axis=1)]
 
 
@@ -167,19 +167,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS_PER_SHINGLE, threshold:
     own = F.pmod(F.xxhash64("shape", F.lit(2)), F.col("parts")).cast("int")
     blocks = (
         _with_shingles(found, words)
-        .select("shape", "copies", "shingles", F.col("buckets.label").alias("met"), F.explode("buckets").alias("bucket"))
+        .select("shape", "first_id", "copies", "shingles", F.col("buckets.label").alias("met"), F.explode("buckets").alias("bucket"))
         .withColumn("parts", parts)
         .withColumn("part", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("shape", "copies", "shingles", "met", F.col("bucket.label").alias("label"), "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+        .select("shape", "first_id", "copies", "shingles", "met", F.col("bucket.label").alias("label"), "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
     )
     compare = lambda group: _links(group, threshold)
-    links = materialize(blocks.groupBy("label", "first", "second").applyInPandas(compare, "shape binary, leads_to binary, links bigint"))
-    components = connected_components(links, "shape", "leads_to").withColumnRenamed("node", "shape")
+    links = materialize(blocks.groupBy("label", "first", "second").applyInPandas(compare, "first_id bigint, shape binary, to_id bigint, to_shape binary, links bigint"))
+    # A text is named by its least doc_id first, so the least name of a component holds the class id.
+    names = links.select(F.struct("first_id", "shape").alias("text"), F.struct(F.col("to_id").alias("first_id"), F.col("to_shape").alias("shape")).alias("leads_to"))
+    components = connected_components(names, "text", "leads_to").select("node.shape", F.col("component.first_id").alias("class_id"))
     counted = links.groupBy("shape").agg(F.sum("links").alias("links"))
-    known = texts.select("shape", "first_id", "copies").join(components, "shape", "left").join(counted, "shape", "left").withColumn("component", F.coalesce("component", "shape"))
-    least = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    classes = known.where("copies > 1 or links is not null").join(least, "component").select("shape", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = texts.select("shape", "first_id", "copies").join(components, "shape", "left").join(counted, "shape", "left")
+    classes = known.where("copies > 1 or links is not null").select("shape", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "shape").join(classes, "shape", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
 
 
