@@ -19,7 +19,7 @@ tasks, and a task holds one batch, so memory does not grow with the input.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,7 @@ from pondreport.llm.tokens import encoder
 BATCH_TOKENS = 1 << 22
 # Token ids in a batch of output rows, about.
 OUTPUT_TOKENS = 1 << 20
-SCHEMA = "doc_id bigint, start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint"
-_COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
+_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
 def combinations(counts: np.ndarray, window: int) -> list[tuple[int, ...]]:
@@ -91,7 +90,7 @@ def fill_windows(counts: np.ndarray, window: int) -> Iterator[list[int]]:
 
 
 class Packer:
-    """Packs the documents of one task; yields pieces as tuples in the order of SCHEMA, ids as bytes."""
+    """Packs the documents of one task; yields pieces as tuples in the order of _COLUMNS, ids as bytes."""
 
     def __init__(self, window: int, first_sequence: int, batch_tokens: int):
         self.window, self.sequence, self.batch_tokens = window, first_sequence, batch_tokens
@@ -170,14 +169,18 @@ class Packer:
             left -= size
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1, batch_tokens: int = BATCH_TOKENS, digest: tuple[str, Callable[[bytes], int]] | None = None) -> DataFrame:
     """One row per piece of a document: where it begins in the document's ids, its length
     and token ids, and the sequence and offset it is packed at.  The pieces of a sequence,
     by offset, are its training tokens.
 
     A null or empty text is packed as its end-of-text id alone.  Rows with equal ids are
-    packed one by one.
+    packed one by one.  Other columns of ``docs`` are not read.
+
+    ``digest``, a column name and a function of a piece's ids (little-endian 32-bit integers), serves
+    callers that don't need the ids: that number takes their place, and no ids leave the task.
     """
+    ids_column = f"{digest[0]} bigint" if digest else "ids array<int>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encode, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
@@ -194,17 +197,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
             held.append(row)
             size += row[2]
             if len(held) == 20_000 or size >= OUTPUT_TOKENS:
-                yield _batch(held)
+                yield _batch(held, digest)
                 held, size = [], 0
         if held:
-            yield _batch(held)
+            yield _batch(held, digest)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(pack, ", ".join(ids_column if c == "ids" else f"{c} bigint" for c in _COLUMNS))
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
+def _batch(rows: list[tuple], digest: tuple[str, Callable[[bytes], int]] | None) -> pa.RecordBatch:
     columns = dict(zip(_COLUMNS, zip(*rows)))
-    ids = np.frombuffer(b"".join(columns.pop("ids")), "<i4")
-    arrays = {name: pa.array(values, pa.int64()) for name, values in columns.items()}
-    arrays["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *columns["length"]]), pa.int32()), pa.array(ids, pa.int32()))
-    return pa.RecordBatch.from_arrays([arrays[name] for name in _COLUMNS], _COLUMNS)
+    arrays = {name: pa.array(values, pa.int64()) for name, values in columns.items() if name != "ids"}
+    if digest:
+        arrays["ids"] = pa.array(map(digest[1], columns["ids"]), pa.int64())
+    else:
+        ids = np.frombuffer(b"".join(columns["ids"]), "<i4")
+        arrays["ids"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *columns["length"]]), pa.int32()), pa.array(ids, pa.int32()))
+    return pa.RecordBatch.from_arrays([arrays[name] for name in _COLUMNS], [digest[0] if digest and name == "ids" else name for name in _COLUMNS])

@@ -10,10 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,18 +61,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, and the
     CRC-32 of its token ids as little-endian 32-bit integers."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.schema.get_field_index("ids")
-            ids = batch.column(place)
-            raw = np.ascontiguousarray(ids.flatten().to_numpy(), "<i4").view(np.uint8)
-            ends = 4 * np.cumsum([0, *ids.value_lengths().to_pylist()])
-            sums = [zlib.crc32(raw[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield batch.set_column(place, "ids_crc32", pa.array(sums, pa.int64()))
-
-    pieces = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
-    return pieces.mapInArrow(digest, packing.SCHEMA.replace("ids array<int>", "ids_crc32 bigint"))
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file(), digest=("ids_crc32", zlib.crc32))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import struct
 import zlib
 from collections import defaultdict
 
@@ -93,3 +94,11 @@ def test_packing_keeps_most_rests_whole():
 
 def test_packing_nothing(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_digest_in_place_of_ids(spark):
+    docs = spark.createDataFrame([(i, "some words é " * (i * 90), "extra") for i in range(30)] + [(7, None, "extra"), (None, "", None)], "doc_id long, text string, length string").coalesce(1)
+    whole = packing.pack_documents(docs, PATH, 64).collect()
+    digested = packing.pack_documents(docs, PATH, 64, digest=("sum", zlib.crc32))
+    assert digested.columns == ["doc_id", "start", "length", "sum", "doc_tokens", "sequence_id", "offset"]
+    assert [(*r[:3], zlib.crc32(struct.pack(f"<{len(r.ids)}i", *r.ids)), *r[4:]) for r in whole] == [tuple(r) for r in digested.collect()]
