@@ -24,3 +24,9 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []

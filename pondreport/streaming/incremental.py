@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pondreport.operators import cleaning, ponds, quality
 from pondreport.session import fresh_run_dir
-from pondreport.sources.files import is_committed, path_exists
+from pondreport.sources.files import is_committed
 from pondreport.sources.sheets import read_sheet, sheet_path
-from pondreport.streaming.batch_table import BatchTable, latest_per_key
+from pondreport.streaming.batch_table import BatchTable, ChangeTable
 from pondreport.streaming.jobs import run_available, stream_sheet
 
 POND_LOG_TARGET_COLUMNS = ["row_no", "customer", "farm", "pond", "date", "ts", "harvest_type", "harvest_type_2"]
@@ -74,23 +74,16 @@ class PondStateTable:
     same rows, so a replay changes nothing.
     """
 
-    VALUES = ["latest", "has_partial"]
-
     def __init__(self, root: str):
-        self.changes = BatchTable(f"{root.rstrip('/')}/changes")
+        self.states = ChangeTable(f"{root.rstrip('/')}/changes", ponds.POND_KEY)
 
     def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
-        if not path_exists(spark, self.changes.path):
-            return None
-        changes = self.changes.read(spark)
-        if before_batch is not None:
-            changes = changes.where(F.col("batch_id") < before_batch)
-        return latest_per_key(changes, ponds.POND_KEY, self.VALUES)
+        return self.states.current(spark, before_batch)
 
     def merge(self, log_rows: DataFrame, batch_id: int) -> None:
         """Merge conformed visible log rows as batch ``batch_id``."""
         spark = log_rows.sparkSession
-        if is_committed(spark, self.changes.folder(batch_id)):
+        if is_committed(spark, self.states.changes.folder(batch_id)):
             return
         incoming = ponds.pond_state_partials(log_rows)
         stored = self.current(spark, batch_id)
@@ -99,7 +92,7 @@ class PondStateTable:
         else:
             touched = stored.join(incoming.select(*ponds.POND_KEY), ponds.POND_KEY, "left_semi")
             merged = ponds.merge_pond_states(touched, incoming)
-        self.changes.write(merged, batch_id)
+        self.states.write(merged, batch_id)
 
     STATUS_SCHEMA = "customer string, farm string, pond string, latest_row_no bigint, latest_ts timestamp_ntz, has_partial boolean, status string"
 

@@ -11,6 +11,7 @@ from pondreport.operators import activity, cleaning, ponds
 from pondreport.plans import status, tables
 from pondreport.plans.inputs import load
 from pondreport.streaming import incremental, jobs
+from pondreport.streaming.batch_table import ChangeTable
 from tests.growing import copy_sheet, split_sheet, write_part
 
 
@@ -141,6 +142,25 @@ def test_pond_state_merge_any_split_and_replay(spark, sf001):
     _same(table.statuses(spark), expected)
 
 
+def test_change_table_reads_the_newest_whole_copy(spark):
+    import random
+
+    rng, expected = random.Random(5), {}
+    table = ChangeTable(f"{tempfile.mkdtemp(prefix='changes-')}/t", ["k"], whole_every=3)
+    assert table.current(spark) is None
+    for batch_id in range(8):
+        changed = {rng.choice([None, *"abcdefgh"]): rng.choice([None, batch_id]) for _ in range(batch_id % 4)}
+        expected |= changed
+        table.write(spark.createDataFrame(list(changed.items()), "k string, v long"), batch_id)
+        assert dict(map(tuple, table.current(spark).collect())) == expected
+        if batch_id == 4:
+            then = dict(expected)
+    assert dict(map(tuple, table.current(spark, 5).collect())) == then
+    # Batches before the copy are not read again, whatever they hold.
+    table.changes.write(spark.createDataFrame([("z", 1)], "k string, v long"), 0, replace=True)
+    assert dict(map(tuple, table.current(spark).collect())) == expected
+
+
 def test_streams_over_empty_sheets_give_empty_results(spark):
     from tests.fixtures import Sheets
 
