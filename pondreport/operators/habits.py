@@ -107,33 +107,46 @@ def next_item_offers(bought: DataFrame, offers: int = 5, recent_days: int = 120)
     return new.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= offers).select("customer_code", "offer_rank", "item")
 
 
+def followed_by(ends: DataFrame, next_items: DataFrame, within: int = 14) -> DataFrame:
+    """Each code's sequences (``items``), longer by an item bought 1 to ``within`` days after one of their ``days``.
+
+    Both sides have one row per code and sequence or item, with all its days, and so has the result.  With a
+    column ``followers``, only these items may follow.
+    """
+    soon = F.array_distinct(F.flatten(F.transform("days", lambda day: F.sequence(F.date_add(day, 1), F.date_add(day, within)))))
+    pairs = ends.withColumn("soon", soon).drop("days").join(next_items.withColumnRenamed("days", "next_days"), "customer_code")
+    if "followers" in ends.columns:
+        pairs = pairs.where(F.array_contains("followers", F.col("item")))
+    longer = pairs.select("customer_code", F.concat("items", F.array("item")).alias("items"), F.array_intersect("soon", "next_days").alias("days"))
+    return longer.where(F.size("days") > 0)
+
+
 def purchase_sequences(sales: DataFrame, share: float = 0.02, least: int = 5, within: int = 14) -> DataFrame:
     """Items that at least ``share`` of all codes (and ``least``) bought one after another.
 
     Each item follows the one before by 1 to ``within`` days.  Sequences grow item by item: every round
-    keeps where each frequent sequence ends for each code, and joins what the code bought next.  A
-    sequence can only be frequent if it also is without its first item, which drops most before counting.
+    keeps, in one row per code and frequent sequence, the days on which the code completed it, and looks
+    which items the code bought soon after.  However much a code buys, it has a row per sequence, not per
+    purchase.  A sequence can only be frequent if it also is without its first item.
     """
-    bought = materialize(purchase_days(sales))
+    bought = materialize(purchase_days(sales).groupBy("customer_code", "item").agg(F.collect_list("day").alias("days")))
     needed = max(least, math.ceil(round(share * bought.select("customer_code").distinct().count(), 6)))
-    count = lambda ends: ends.groupBy("items").agg(F.count_distinct("customer_code").alias("n_codes")).where(F.col("n_codes") >= needed)
-    ends = bought.select("customer_code", F.array("item").alias("items"), "day")
-    # The first item of a pair may be any; later ones must be frequent themselves.
+    count = lambda ends: ends.groupBy("items").agg(F.count(F.lit(1)).alias("n_codes")).where(F.col("n_codes") >= needed)
+    ends = bought.select("customer_code", F.array("item").alias("items"), "days")
     frequent = materialize(count(ends))
-    next_items = bought.join(frequent.select(F.col("items")[0].alias("item")), "item", "left_semi").select("customer_code", "item", F.col("day").alias("next_day"))
+    next_items = bought.join(frequent.select(F.col("items")[0].alias("item")), "item", "left_semi").select("customer_code", "item", "days")
     next_items = materialize(next_items)
+    start, rest = F.slice("items", F.lit(1), F.size("items") - 1), F.slice("items", F.lit(2), F.size("items"))
     found = []
     while not frequent.isEmpty():
-        ends = ends.join(frequent.select("items"), "items", "left_semi")
-        after = F.date_diff("next_day", "day").between(1, within)
-        longer = ends.join(next_items, "customer_code").where(after).select("customer_code", F.concat("items", F.array("item")).alias("items"), F.col("next_day").alias("day"))
-        known = frequent.select(F.col("items").alias("rest"))
-        rest = F.slice("items", F.lit(2), F.size("items"))
-        ends = materialize(longer.distinct().withColumn("rest", rest).join(known, "rest", "left_semi").drop("rest"))
+        open_ends = frequent.select("items")
+        if found:  # every frequent item may follow a single one
+            followers = frequent.groupBy(start.alias("rest")).agg(F.collect_list(F.element_at("items", -1)).alias("followers"))
+            open_ends = frequent.select("items", rest.alias("rest")).join(followers, "rest").drop("rest")
+        ends = materialize(followed_by(ends.join(open_ends, "items"), next_items, within))
         before = frequent.select(F.col("items").alias("start"), F.col("n_codes").alias("n_start"))
         frequent = materialize(count(ends))
-        shorter = F.slice("items", F.lit(1), F.size("items") - 1)
-        found.append(frequent.withColumn("start", shorter).join(before, "start").select("items", "n_codes", (F.col("n_codes") / F.col("n_start")).alias("confidence")))
+        found.append(frequent.withColumn("start", start).join(before, "start").select("items", "n_codes", (F.col("n_codes") / F.col("n_start")).alias("confidence")))
     out = found[0] if found else count(ends).withColumn("confidence", F.lit(1.0))
     for more in found[1:]:
         out = out.unionByName(more)

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from pondreport.operators.habits import buying_level_breaks, purchase_sequences, segments
+from pondreport.operators.habits import buying_level_breaks, followed_by, purchase_sequences, segments
 
 LINE = "item_no string, item_description string, customer_code string, quantity_value decimal(28,6), ts timestamp_ntz"
 
@@ -78,3 +78,12 @@ def test_sequences_same_as_exhaustive_search(spark):
     assert {tuple(r["items"]): (r["n_codes"], r["confidence"]) for r in found} == expected
     assert len(found) == len(expected) and max(map(len, expected)) > 2
     assert purchase_sequences(lines(spark, [])).collect() == []
+
+
+def test_daily_purchases_give_one_row_per_sequence(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(60)]
+    bought = spark.createDataFrame([("A", i, days) for i in "xy"] + [("B", "x", days[:1]), ("B", "y", days[14:16])], "customer_code string, item string, days array<date>")
+    ends = bought.selectExpr("customer_code", "array(item) as items", "days")
+    found = {(r["customer_code"], "".join(r["items"])): sorted(r["days"]) for r in followed_by(ends, bought).collect()}
+    assert found == {("A", a + b): days[1:] for a in "xy" for b in "xy"} | {("B", "xy"): days[14:15], ("B", "yy"): days[15:16]}
+    assert followed_by(ends, bought).count() == len(found)
