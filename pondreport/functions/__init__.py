@@ -16,13 +16,14 @@ from pondreport.functions.parse import (
     read_decimal,
     is_readable_quantity,
 )
-from pondreport.functions.text import WHITESPACE, is_blank_or_nan, null_to_blank, strip, text_cell
+from pondreport.functions.text import WHITESPACE, cells_digest, is_blank_or_nan, null_to_blank, strip, text_cell
 
 __all__ = [
     "FULL_STATUS",
     "PARTIAL_STATUS",
     "RUNNING_STATUS",
     "WHITESPACE",
+    "cells_digest",
     "classify_status",
     "effective_harvest_type",
     "is_blank_or_nan",

@@ -21,6 +21,7 @@ from pondreport.sources.sheets import sheet_path
 from pondreport.streaming.batch_table import BatchTable
 from pondreport.streaming.jobs import run_available, run_root, stream_sheet
 from pondreport.streaming.sheet_sync import SyncedTable
+from pondreport.session import materialize
 
 ALERTS = "customer string, farm string, pond string, silent_since timestamp_ntz, alert_at timestamp_ntz, resumed_at timestamp_ntz, status string"
 FOLLOWUPS = "customer string, farm string, customer_code string, sale_date date, visit_date date, days int"
@@ -33,7 +34,7 @@ def _keep_current(rows: DataFrame, root: str, key: list[str], schema: str, facts
     def write(batch: DataFrame, batch_id: int) -> None:
         facts.write(facts_of(batch), batch_id)
         known = facts.read(spark).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        result.sync(result_of(known))
+        result.sync(materialize(result_of(known)))
 
     run_available(rows.writeStream.foreachBatch(write), f"{root}/checkpoint")
     names = [part.split()[0] for part in schema.split(", ")]
