@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pondreport.functions import is_blank_or_nan, is_readable_quantity, strip
+from pondreport.functions import cells_digest, is_blank_or_nan, is_readable_quantity, strip
 from pondreport.operators.ponds import FARM_KEY
 from pondreport.operators.sales import is_probiotic
 
@@ -34,11 +34,12 @@ def repeated_rows(raw: DataFrame, shown: list[str], key: str = "row_no") -> Data
     """Groups of raw rows equal in every column except ``key`` (null equals null).
 
     One row per group of at least two: the smallest ``key`` as ``first_row_no``,
-    the group size and the ``shown`` columns.  Grouping by all columns is one
-    shuffle; a group of copies is combined map-side however large it is.
+    the group size and the ``shown`` columns.  All other text is compared by its
+    digest, so that only a short row is shuffled for each group of copies in a task.
     """
     columns = [c for c in raw.columns if c != key]
-    agg = raw.groupBy(*columns).agg(F.min(key).alias("first_row_no"), F.count(F.lit(1)).alias("n_rows"))
+    texts = [c for c, kind in raw.dtypes if kind == "string" and c not in (key, *shown)]
+    agg = raw.groupBy(*[c for c in columns if c not in texts], cells_digest(texts).alias("_texts")).agg(F.min(key).alias("first_row_no"), F.count(F.lit(1)).alias("n_rows"))
     cells = [F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in shown]
     return agg.where(F.col("n_rows") >= 2).select("first_row_no", "n_rows", *cells)
 
