@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pondreport.operators import habits
 from pondreport.operators.quality import repeated_rows
+from pondreport.sources.sheets import number_splits
+from pondreport.streaming.batch_table import one_per_key
 
 
 def plan(df) -> str:
@@ -18,3 +23,24 @@ def test_repeated_rows_are_grouped_by_a_digest(spark):
     found = repeated_rows(spark.createDataFrame(rows, "row_no bigint, farm string, remark string, issues string"), ["farm"])
     assert found.collect() == [(1, 3, "A")]
     assert "farm" in exchanged(found) and "remark" not in exchanged(found)
+
+
+def test_keys_alone_tell_whether_rows_repeat(spark):
+    rows = [(1, "a"), (2, "b"), (None, "c")]
+    table = lambda rows: spark.createDataFrame(rows, "row_no bigint, remark string")
+    assert "Exchange" not in plan(one_per_key(table(rows), ["row_no"]))
+    assert sorted(map(str, one_per_key(table(rows * 2), ["row_no"]).collect())) == sorted(map(str, table(rows).collect()))
+
+
+def test_rows_are_numbered_without_a_shuffle(spark):
+    placed = spark.createDataFrame([("f2", 7, "x"), ("f1", 3, "y"), ("f1", 4, "z")], "file string, _within bigint, remark string")
+    numbered = number_splits(placed, ["file"], 10)
+    assert "remark" not in exchanged(numbered) and "SortMergeJoin" not in plan(numbered)
+    assert sorted(map(tuple, numbered.collect())) == [("x", 13), ("y", 11), ("z", 12)]
+
+
+def test_many_purchases_are_scored_in_more_tasks(spark, monkeypatch):
+    bought = spark.createDataFrame([(f"C{c}", f"item {i}", dt.date(2024, 1, 1 + i)) for c in range(12) for i in range(9) if c % (i + 2)], "customer_code string, item string, day date")
+    expected = sorted(map(tuple, habits.next_item_offers(bought).collect()))
+    monkeypatch.setattr(habits, "SCORED_BY_A_TASK", 5)
+    assert expected and sorted(map(tuple, habits.next_item_offers(bought).collect())) == expected
