@@ -82,6 +82,10 @@ def purchase_days(sales: DataFrame) -> DataFrame:
     return bought.select("customer_code", strip("item_description").alias("item"), F.to_date("ts").alias("day")).distinct()
 
 
+# Of the items that codes bought lately, so many are scored by one task; each has as many likely offers as there are items.
+SCORED_BY_A_TASK = 20_000
+
+
 def next_item_offers(bought: DataFrame, offers: int = 5, recent_days: int = 120) -> DataFrame:
     """The items each code has never bought but probably will, best first.
 
@@ -96,7 +100,9 @@ def next_item_offers(bought: DataFrame, offers: int = 5, recent_days: int = 120)
     pairs = sized.join(other, "customer_code").where("item != offer").groupBy("item", "offer", "buyers", "offer_buyers").agg(F.count(F.lit(1)).alias("both"))
     alike = pairs.select("item", "offer", (F.col("both") / F.sqrt(F.col("buyers") * F.col("offer_buyers"))).alias("score"))
     recent = owned.withColumn("last", bought.select(F.max("day")).scalar()).where(F.date_diff("last", "day") < recent_days)
-    scored = recent.join(alike, "item").groupBy("customer_code", F.col("offer").alias("item")).agg(F.sum("score").alias("score"))
+    # Likeness has a row per two items, however many customers there are, so it can go to every task.
+    tasks = -(-owned.count() // SCORED_BY_A_TASK) or 1
+    scored = recent.repartition(tasks, "customer_code").join(F.broadcast(alike), "item").groupBy("customer_code", F.col("offer").alias("item")).agg(F.sum("score").alias("score"))
     # One array as long as the list of items.
     popular = buyers.select(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("buyers")).alias("n"), "item"))), lambda x: x["item"]).alias("items"))
     own = owned.groupBy("customer_code").agg(F.collect_list("item").alias("own")).withColumn("popular", popular.scalar())
