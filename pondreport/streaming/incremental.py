@@ -16,7 +16,7 @@ from pondreport.operators import cleaning, ponds, quality
 from pondreport.session import fresh_run_dir
 from pondreport.sources.files import is_committed
 from pondreport.sources.sheets import read_sheet, sheet_path
-from pondreport.streaming.batch_table import BatchTable, ChangeTable
+from pondreport.streaming.batch_table import BatchTable, ChangeTable, one_per_key
 from pondreport.streaming.jobs import run_available, stream_sheet
 
 POND_LOG_TARGET_COLUMNS = ["row_no", "customer", "farm", "pond", "date", "ts", "harvest_type", "harvest_type_2"]
@@ -36,7 +36,7 @@ class IncrementalLoad:
         spark, batch_id = raw.sparkSession, 0
         while is_committed(spark, self.data.folder(batch_id)):
             batch_id += 1
-        new = raw.dropDuplicates(["row_no"])
+        new = one_per_key(raw, ["row_no"])
         if batch_id:
             loaded = self.data.read(spark).where(F.col("batch_id") < batch_id).select("row_no")
             new = new.join(loaded, "row_no", "left_anti")
