@@ -61,3 +61,12 @@ def test_yields_are_compared_within_seasons(spark):
     dimension = spark.createDataFrame([("A", "F", "C1"), ("B", "G", "C2")], "customer string, farm string, customer_code string")
     found = cycles.probiotic_yield_effect(spark.createDataFrame(rows, columns), sales, dimension).collect()
     assert list(map(tuple, found)) == [("s", 1, 2, 4.0, 3.0)]
+
+
+def test_purchases_count_from_the_start_for_thirty_days(spark):
+    start = dt.date(2024, 3, 1)
+    day = lambda n: start + dt.timedelta(days=n)
+    cycles_of = spark.createDataFrame([(f"C{a}:{b}", day(a)) for a in range(35) for b in range(-2, 33)], "customer_code string, start_date date")
+    bought = spark.createDataFrame([(f"C{a}:{b}", day(a + b)) for a in range(35) for b in range(-2, 33)], "customer_code string, day date")
+    found = cycles.bought_within(cycles_of, bought, 30).collect()
+    assert len(found) == 35 * 35 and all(r["treated"] == (0 <= int(r["customer_code"].split(":")[1]) < 30) for r in found)
