@@ -181,6 +181,28 @@ def test_demand_forecast_beats_last_month(spark, sf001):
     assert error.n > 100 and error.model_mae < error.baseline_mae
 
 
+def test_demand_examples_do_not_grow_with_like_histories(spark, monkeypatch):
+    # Invented purchases: every code buys the same quantities in the same months.
+    dimension = spark.createDataFrame([], "customer_code string")
+    fitted, forecasts, spread = [], [], models.training_frame
+    monkeypatch.setattr(models, "training_frame", lambda df: fitted.append(df.count()) or spread(df))
+    for n_codes in (2, 20):
+        lines = spark.range(n_codes * 18).selectExpr(
+            "'PRO-1' AS item_no", "'Mix' AS item_description", "concat('C', id div 18) AS customer_code",
+            "CAST(id % 18 % 5 AS DECIMAL(28,6)) AS quantity_value", "CAST(add_months(DATE'2023-01-01', CAST(id % 18 AS INT)) AS TIMESTAMP_NTZ) AS ts",
+        )
+        rows = models.demand_forecast(models.monthly_demand(lines, dimension)).collect()
+        assert len(rows) == n_codes
+        forecasts += [r["forecast_quantity"] for r in rows]
+    assert fitted[0] == fitted[1] <= 17
+    assert max(forecasts) - min(forecasts) < 1e-6
+
+
+def test_frequent_values_leave_their_cuts_to_the_next(spark):
+    assert models.bucket_cuts([(0.0, 96), (1.0, 8), (2.0, 8), (3.0, 8), (50.0, 4), (90.0, 4)]) == [0.5, 1.5, 2.5, 26.5, 70.0]
+    assert len(models.bucket_cuts([(float(v), 3) for v in range(1000)])) == models.QUANTITY_BUCKETS - 1
+
+
 def test_feed_conversion_by_hand(spark):
     from pondreport.operators.activity import pond_feed_conversion
     from pondreport.operators.cleaning import conform_pond_log
