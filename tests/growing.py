@@ -23,4 +23,5 @@ def write_part(folder: str, name: str, index: int, table) -> None:
 
 
 def copy_sheet(source_dir: str, folder: str, name: str) -> None:
-    shutil.copy(os.path.join(source_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    # Only the content: a copy of a read-only sheet can be replaced by the next save.
+    shutil.copyfile(os.path.join(source_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
