@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pondreport.functions import parse_quantity, parse_sheet_timestamp, strip
+from pondreport.functions import WHITESPACE, parse_quantity, parse_sheet_timestamp, strip
 from pondreport.plans import report
 from tests.fixtures import GOLDEN_PARAMS, Sheets
 
@@ -81,6 +81,13 @@ def test_strip_matches_python(spark, texts):
     assert got == [t.strip() for t in texts]
 
 
+def test_each_white_space_character_is_stripped_from_either_end(spark):
+    """Cells are made up: visible ends skip the trimming, every other end must still be trimmed."""
+    texts = [t for w in WHITESPACE for t in (w, f"{w}a b", f"a b{w}", f"{w}!~{w}", f"é{w}", f"a{w}b")] + ["", "~", "\x7f a", "a \x00", "é ", " 鱼"]
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "s string")
+    assert [r[0] for r in df.select(strip("s")).collect()] == [*(t.strip() for t in texts), None]
+
+
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), numbers), min_size=20, max_size=60))
 def test_quantity_matches_reference(spark, texts):
