Reduce the log to pond months before finding running farms

Symptom: probiotic_adoption_by_zone_month shuffled about four times the bytes it read, most of them single log rows.
Evidence: Over a log of 2.8 million rows it wrote 365 MB of shuffle and read 365 MB; the log was read twice and its rows joined to a history by day, though only each pond's last status of a month was used.
Fix: row_statuses can now return only the last row of each pond and month; rows are summed up per pond and month before the shuffle, and one window per pond adds the earlier partial harvests, without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 648 s, shuffle 5.16 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.32 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5123 -> 2637 s, shuffle 34.54 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.89 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1167 -> 645 s, shuffle 5.33 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.31 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -121,15 +121,34 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_day", F.to_date("ts"))
 
 
-def row_statuses(log: DataFrame) -> DataFrame:
+def _last_row_statuses(rows: DataFrame, period: str) -> DataFrame:
+    """Status of each pond after its last dated row in each ``period``, a column that is null in undated rows."""
+    # Of rows with equal time and number, one that is not full counts as the later one.
+    order = F.struct("ts", "row_no", (~F.col("effective_type").contains("full")).alias("open"), "effective_type")
+    # Rows without a whole key belong to no pond.
+    ends = rows.dropna(subset=POND_KEY).groupBy(*POND_KEY, period).agg(F.max(order).alias("_last"), F.bool_or("partial").alias("_partial"))
+    # Undated rows have no period and sort before every period.
+    so_far = Window.partitionBy(*POND_KEY).orderBy(F.col(period).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ends = ends.select(*POND_KEY, period, "_last.row_no", "_last.ts", "_last.effective_type", F.bool_or("_partial").over(so_far).alias("has_partial"))
+    return drop_undated(ends).withColumn("status", classify_status("effective_type", "has_partial"))
+
+
+def row_statuses(log: DataFrame, last_of: str | None = None) -> DataFrame:
     """Status of each pond after each of its dated visible rows, with its ``_day``.
 
     The status after a row uses that row as the latest record and the partial
     history of rows ordered at or before it, plus every undated row.  That
     history is carried from day to day over one row per pond and day; rows only
     look up their own day, so the rows of a busy pond spread over many tasks.
+
+    With ``last_of`` ("month", for instance), only the last row of each pond in
+    each such period, with the period's first day in a column of that name.
+    Rows are then reduced to one per pond and period before they are shuffled.
     """
-    rows = _with_day(with_harvest_flags(log)).withColumn("_pos", F.struct("ts", "row_no"))
+    rows = _with_day(with_harvest_flags(log))
+    if last_of:
+        return _last_row_statuses(rows.withColumn(last_of, F.trunc("_day", last_of)), last_of)
+    rows = rows.withColumn("_pos", F.struct("ts", "row_no"))
     per_day = rows.groupBy(*CHUNK_KEY).agg(
         F.bool_or("partial").alias("_day_partial"), F.min(F.when(F.col("partial"), F.col("_pos"))).alias("_first_partial")
     )
@@ -202,13 +221,8 @@ def pond_cycles(log: DataFrame) -> DataFrame:
 
 def monthly_status_steps(log: DataFrame) -> DataFrame:
     """Each pond's months in which its month-end status differs from the one before (``prev_status``)."""
-    statuses = row_statuses(log).withColumn("month", F.trunc("ts", "month").cast("date"))
-    # One status per pond and month: the status after the month's last row.
-    pond_month = statuses.groupBy(*POND_KEY, "month").agg(
-        F.max(F.struct("ts", "row_no", "status"))["status"].alias("status")
-    )
     by_pond = Window.partitionBy(*POND_KEY).orderBy("month")
-    pond_month = pond_month.withColumn("prev_status", F.lag("status").over(by_pond))
+    pond_month = row_statuses(log, last_of="month").withColumn("prev_status", F.lag("status").over(by_pond))
     return pond_month.where(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
 
 
