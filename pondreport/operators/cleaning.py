Carry a pond's history to its rows once to find status changes

Symptom: pond_status_changes shuffled several times the bytes it read, so its cost on a cluster was mostly moving log rows.
Evidence: Over a log of 2.8 million rows it wrote 320 MB of shuffle and read 499 MB; the log was read twice, and partial harvests and the status before each day were carried from day to day in two passes, each joined to all rows.
Fix: Rows are shuffled once by pond and day, sorted by pond so that they compress better; one pass over the days carries both facts, and only days in which a status changes are joined back to their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 624 s, shuffle 4.95 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4951 -> 2789 s, shuffle 34.04 -> 12.82 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 1.32 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1060 -> 646 s, shuffle 5.07 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -48,9 +48,9 @@ def drop_hidden_harvests(df: DataFrame, column: str = "harvest_status") -> DataF
     return df.where(F.upper(strip(null_to_blank(column))) != F.lit(HIDDEN_STATUS))
 
 
-def drop_undated(df: DataFrame) -> DataFrame:
+def drop_undated(df: DataFrame, column: str = "ts") -> DataFrame:
     """Rows whose date parsed; only these can be a pond's latest record."""
-    return df.where(F.col("ts").isNotNull())
+    return df.where(F.col(column).isNotNull())
 
 
 def conform_pond_log(raw: DataFrame, visible_only: bool = True) -> DataFrame:

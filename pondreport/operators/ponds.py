@@ -121,71 +121,75 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_day", F.to_date("ts"))
 
 
-def _last_row_statuses(rows: DataFrame, period: str) -> DataFrame:
-    """Status of each pond after its last dated row in each ``period``, a column that is null in undated rows."""
-    # Of rows with equal time and number, one that is not full counts as the later one.
-    order = F.struct("ts", "row_no", (~F.col("effective_type").contains("full")).alias("open"), "effective_type")
-    # Rows without a whole key belong to no pond.
-    ends = rows.dropna(subset=POND_KEY).groupBy(*POND_KEY, period).agg(F.max(order).alias("_last"), F.bool_or("partial").alias("_partial"))
+def _with_history(status: str, has_partial: Column) -> Column:
+    """A pond's status found from some of its rows, once it is known whether the others mention a partial harvest."""
+    return F.when((F.col(status) == RUNNING_STATUS) & has_partial, F.lit(PARTIAL_STATUS)).otherwise(F.col(status))
+
+
+def _period_ends(rows: DataFrame, period: str) -> DataFrame:
+    """Status of each pond at the end of each ``period`` with dated rows, and at the end of the one before.
+
+    ``rows`` have the status that the rows of their period alone give, and the column ``period``,
+    null in undated rows.  ``steady`` tells whether that status is the same in all rows of the period.
+    """
+    ends = rows.groupBy(*POND_KEY, period).agg(
+        F.max(F.struct("ts", "row_no", "status"))["status"].alias("status"),
+        F.bool_or("partial").alias("partial"),
+        (F.min("status") == F.max("status")).alias("steady"),
+    )
     # Undated rows have no period and sort before every period.
-    so_far = Window.partitionBy(*POND_KEY).orderBy(F.col(period).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ends = ends.select(*POND_KEY, period, "_last.row_no", "_last.ts", "_last.effective_type", F.bool_or("_partial").over(so_far).alias("has_partial"))
-    return drop_undated(ends).withColumn("status", classify_status("effective_type", "has_partial"))
+    by_period = Window.partitionBy(*POND_KEY).orderBy(F.col(period).asc_nulls_first())
+    before = F.bool_or("partial").over(by_period.rowsBetween(Window.unboundedPreceding, -1))
+    ends = drop_undated(ends.withColumn("partial_before", F.coalesce(before, F.lit(False))), period)
+    ends = ends.withColumn("status", _with_history("status", F.col("partial_before") | F.col("partial")))
+    return ends.withColumn("prev_status", F.lag("status", 1, "").over(by_period))
 
 
-def row_statuses(log: DataFrame, last_of: str | None = None) -> DataFrame:
-    """Status of each pond after each of its dated visible rows, with its ``_day``.
+def row_statuses(log: DataFrame, last_of: str | None = None, changes_only: bool = False) -> DataFrame:
+    """Status of each pond after each of its dated visible rows, and after the row before (``prev_status``, '' if none).
 
     The status after a row uses that row as the latest record and the partial
-    history of rows ordered at or before it, plus every undated row.  That
-    history is carried from day to day over one row per pond and day; rows only
-    look up their own day, so the rows of a busy pond spread over many tasks.
+    history of rows ordered at or before it, plus every undated row.  Rows are
+    put in order within their day only; what came before is carried from day to
+    day over one row per pond and day, so the rows of a busy pond spread over
+    many tasks.
 
     With ``last_of`` ("month", for instance), only the last row of each pond in
-    each such period, with the period's first day in a column of that name.
-    Rows are then reduced to one per pond and period before they are shuffled.
+    each such period counts; the period's first day is in a column of that name.
+    The log is then reduced to one row per pond and period before it is shuffled.
+    With ``changes_only``, only rows after which the status is another one.
     """
-    rows = _with_day(with_harvest_flags(log))
+    # Rows without a whole key belong to no pond.
+    rows = _with_day(with_harvest_flags(log)).where(" and ".join(f"{c} is not null" for c in POND_KEY))
     if last_of:
-        return _last_row_statuses(rows.withColumn(last_of, F.trunc("_day", last_of)), last_of)
-    rows = rows.withColumn("_pos", F.struct("ts", "row_no"))
-    per_day = rows.groupBy(*CHUNK_KEY).agg(
-        F.bool_or("partial").alias("_day_partial"), F.min(F.when(F.col("partial"), F.col("_pos"))).alias("_first_partial")
-    )
-    # Undated rows have no day and sort before every day.
-    earlier = Window.partitionBy(*POND_KEY).orderBy(F.col("_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    history = per_day.withColumn("_partial_before", F.coalesce(F.bool_or("_day_partial").over(earlier), F.lit(False)))
-    joined = drop_undated(rows).join(history, CHUNK_KEY)
-    has_partial = F.col("_partial_before") | F.coalesce(F.col("_first_partial") <= F.col("_pos"), F.lit(False))
-    return joined.select(
-        *CHUNK_KEY, "row_no", "ts", "effective_type",
-        has_partial.alias("has_partial"),
-        classify_status("effective_type", has_partial).alias("status"),
-    )
+        rows = rows.withColumns({last_of: F.trunc("_day", last_of), "status": classify_status("effective_type", "partial")})
+        statuses = _period_ends(rows, last_of).select(*POND_KEY, last_of, "prev_status", "status")
+    else:
+        # Of undated rows only partial harvests count.  Rows of a pond that lie together take less room in the shuffle.
+        rows = rows.where(F.col("ts").isNotNull() | F.col("partial")).sortWithinPartitions(*POND_KEY)
+        in_day = Window.partitionBy(*CHUNK_KEY).orderBy("ts", "row_no")
+        rows = rows.withColumn("has_partial", F.bool_or("partial").over(in_day)).withColumn("status", classify_status("effective_type", "has_partial"))
+        days = _period_ends(rows, "_day")
+        if changes_only:
+            # Rows of other days find no day below, and so no change.
+            days = days.where(~F.col("steady") | (F.col("status") != F.col("prev_status")))
+        days = days.select(*CHUNK_KEY, "partial_before", F.col("prev_status").alias("_prev_day_status"))
+        rows = drop_undated(rows.withColumn("_prev_in_day", F.lag("status").over(in_day))).join(days, CHUNK_KEY, "left")
+        statuses = rows.select(
+            *CHUNK_KEY, "row_no", "ts", "effective_type",
+            (F.col("partial_before") | F.col("has_partial")).alias("has_partial"),
+            F.coalesce(_with_history("_prev_in_day", F.col("partial_before")), "_prev_day_status").alias("prev_status"),
+            _with_history("status", F.col("partial_before")).alias("status"),
+        )
+    return statuses.where(F.col("status") != F.col("prev_status")) if changes_only else statuses
 
 
 def pond_status_changes(log: DataFrame) -> DataFrame:
     """Rows of each pond where its status differs from the status after the previous row.
 
     The first dated row of each pond is always a change, with ``prev_status`` ''.
-    Order is resolved in two levels so that no task holds all rows of a busy
-    pond: a window over each (pond, day) finds the previous row inside the
-    day, and the status at the end of the pond's previous day (one row per
-    pond-day, windowed per pond) covers each day's first row.
     """
-    statuses = row_statuses(log)
-    in_day = Window.partitionBy(*CHUNK_KEY).orderBy("ts", "row_no")
-    statuses = statuses.withColumn("_prev_in_day", F.lag("status").over(in_day))
-    day_end = statuses.groupBy(*CHUNK_KEY).agg(F.max(F.struct("ts", "row_no", "status"))["status"].alias("_day_status"))
-    by_day = Window.partitionBy(*POND_KEY).orderBy("_day")
-    carried = day_end.select(*CHUNK_KEY, F.lag("_day_status").over(by_day).alias("_prev_day_status"))
-    joined = statuses.join(carried, CHUNK_KEY, "left")
-    prev = F.coalesce("_prev_in_day", "_prev_day_status", F.lit(""))
-    return (
-        joined.withColumn("prev_status", prev)
-        .where(F.col("status") != F.col("prev_status"))
-        .select(*POND_KEY, "row_no", "ts", "prev_status", "status")
-    )
+    return row_statuses(log, changes_only=True).select(*POND_KEY, "row_no", "ts", "prev_status", "status")
 
 
 def rows_with_cycle(log: DataFrame) -> DataFrame:
@@ -221,9 +225,8 @@ def pond_cycles(log: DataFrame) -> DataFrame:
 
 def monthly_status_steps(log: DataFrame) -> DataFrame:
     """Each pond's months in which its month-end status differs from the one before (``prev_status``)."""
-    by_pond = Window.partitionBy(*POND_KEY).orderBy("month")
-    pond_month = row_statuses(log, last_of="month").withColumn("prev_status", F.lag("status").over(by_pond))
-    return pond_month.where(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
+    steps = row_statuses(log, last_of="month", changes_only=True)
+    return steps.withColumn("prev_status", F.nullif("prev_status", F.lit("")))
 
 
 def _status_delta(status: str) -> Column:

@@ -50,3 +50,44 @@ def test_a_pond_has_one_row_a_month_when_farm_months_are_shuffled(spark):
     assert "_day" not in exchanged(months) and "Join" not in plan(months)
     found = sorted((r.farm, r.month.month) for r in months.collect())
     assert found == [("A1", 2), ("A1", 3), ("A1", 4), ("A2", 1), ("A2", 2)]
+
+
+def test_status_changes_over_odd_rows(spark):
+    # Rows that share their number and time have no order among themselves.
+    rows = [r for r in ODD_LOG if r[0] != 7] + [(11, "A1", "1", "2024-04-02", "", ""), (12, "A1", "2", "2024-02-01", "Full", ""), (13, "A1", "2", "2024-02-02", "", "")]
+    changes = ponds.pond_status_changes(log_of(spark, rows))
+    assert sorted((r.farm, r.pond, r.row_no, r.prev_status, r.status) for r in changes.collect()) == [
+        ("A1", "1", 1, "", "Running"),
+        ("A1", "1", 2, "Running", "Full H"),
+        ("A1", "1", 3, "Full H", "Partial H"),
+        ("A1", "2", 6, "", "Partial H"),
+        ("A1", "2", 12, "Partial H", "Full H"),
+        ("A1", "2", 13, "Full H", "Partial H"),
+        ("A2", "1", 8, "", "Full H"),
+    ]
+
+
+def test_log_rows_are_shuffled_once_to_find_status_changes(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = ponds.pond_status_changes(log_of(spark, ODD_LOG))
+        changes.collect()
+        ran = plan(changes).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The rows by pond and day, then a row for each day: by pond, and back to its rows.
+    reused = ran.count("ReusedExchange")
+    assert reused == 1 and ran.count(" Exchange hashpartitioning") - reused == 3
+
+
+def test_each_row_has_its_status_if_all_are_asked_for(spark):
+    log = log_of(spark, ODD_LOG)
+    every = ponds.row_statuses(log).where("farm = 'A1'").select("pond", "row_no", "has_partial", "prev_status", "status")
+    assert sorted(map(tuple, every.collect())) == [
+        ("1", 1, False, "", "Running"),
+        ("1", 2, False, "Running", "Full H"),
+        ("1", 3, True, "Full H", "Partial H"),
+        ("1", 4, True, "Partial H", "Partial H"),
+        ("2", 6, True, "", "Partial H"),
+    ]
