Count farms and ponds of each month from the same farm months

Symptom: monthly_running_farm_count shuffled about five times the bytes it read and went over each pond's months twice.
Evidence: Over a log of 2.8 million rows it first wrote 356 MB of shuffle and read 377 MB. Reducing the log to pond months, a change it shares with the farm months, left 64 MB written and 82 MB read, because ponds and farms were still counted in separate branches and joined.
Fix: Farm months now also hold how the number of ponds in each status changed, so that one pass over the pond months gives all counts of a month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 482 s, shuffle 5.05 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.26 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4264 -> 1749 s, shuffle 33.90 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.54 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 919 -> 521 s, shuffle 5.22 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.25 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -237,17 +237,16 @@ def _status_delta(status: str) -> Column:
 
 
 def farm_month_states(steps: DataFrame) -> DataFrame:
-    """Whether each farm runs at the end of each month in which one of its ponds changed status."""
-    # Farm-level deltas of (ponds, full ponds) per month.
+    """Whether each farm runs at the end of each month in which one of its ponds changed status,
+    and by how much its ponds, and those of each status, grew in number (``d_`` columns)."""
     farm_delta = steps.groupBy(*FARM_KEY, "month").agg(
         F.sum(F.col("prev_status").isNull().cast("int")).alias("d_ponds"),
         F.sum(_status_delta(FULL_STATUS)).alias("d_full"),
+        F.sum(_status_delta(PARTIAL_STATUS)).alias("d_partial"),
+        F.sum(_status_delta(RUNNING_STATUS)).alias("d_running_ponds"),
     )
     cum = Window.partitionBy(*FARM_KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return farm_delta.select(
-        *FARM_KEY, "month",
-        (F.sum("d_full").over(cum) < F.sum("d_ponds").over(cum)).alias("running"),
-    )
+    return farm_delta.withColumn("running", F.sum("d_full").over(cum) < F.sum("d_ponds").over(cum))
 
 
 def running_farm_months(log: DataFrame) -> DataFrame:
@@ -268,24 +267,18 @@ def monthly_status_counts(log: DataFrame) -> DataFrame:
     the (small) month axis.  Work stays proportional to the log, not to
     ponds times months.
     """
-    changed = monthly_status_steps(log)
-    farm_state = farm_month_states(changed)
+    farm_state = farm_month_states(monthly_status_steps(log))
     by_farm = Window.partitionBy(*FARM_KEY).orderBy("month")
     farm_state = farm_state.withColumn("prev_running", F.coalesce(F.lag("running").over(by_farm), F.lit(False)))
-    farm_running_delta = farm_state.groupBy("month").agg(
-        F.sum(F.col("running").cast("int") - F.col("prev_running").cast("int")).alias("d_running_farms")
-    )
-    pond_delta = changed.groupBy("month").agg(
-        F.sum(F.col("prev_status").isNull().cast("int")).alias("d_ponds"),
-        F.sum(_status_delta(FULL_STATUS)).alias("d_full"),
-        F.sum(_status_delta(PARTIAL_STATUS)).alias("d_partial"),
-        F.sum(_status_delta(RUNNING_STATUS)).alias("d_running_ponds"),
+    deltas = farm_state.groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("d_ponds", "d_full", "d_partial", "d_running_ponds")],
+        F.sum(F.col("running").cast("int") - F.col("prev_running").cast("int")).alias("d_running_farms"),
     )
     span = log.where(F.col("ts").isNotNull()).agg(
         F.trunc(F.min("ts"), "month").cast("date").alias("lo"), F.trunc(F.max("ts"), "month").cast("date").alias("hi")
     )
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    grid = months.join(pond_delta, "month", "left").join(farm_running_delta, "month", "left").na.fill(0)
+    grid = months.join(deltas, "month", "left").na.fill(0)
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return grid.select(
         "month",

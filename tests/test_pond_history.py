@@ -91,3 +91,15 @@ def test_each_row_has_its_status_if_all_are_asked_for(spark):
         ("1", 4, True, "Partial H", "Partial H"),
         ("2", 6, True, "", "Partial H"),
     ]
+
+
+def test_monthly_counts_sum_up_pond_months_once(spark):
+    counts = ponds.monthly_status_counts(log_of(spark, ODD_LOG))
+    exchanges = exchanged(counts)
+    assert "_day" not in exchanges and exchanges.count("pond#") == 2
+    assert [(r.month.month, *r[1:]) for r in sorted(counts.collect())] == [
+        (1, 2, 1, 0, 1, 1),
+        (2, 3, 1, 1, 1, 2),
+        (3, 3, 2, 1, 0, 1),
+        (4, 3, 1, 2, 0, 1),
+    ]
